@@ -74,6 +74,7 @@ DEFINITION_SCHEMA = T.StructType(
         T.StructField("source_path", T.StringType()),
         T.StructField("time_column", T.StringType()),
         T.StructField("commit_column", T.StringType()),
+        T.StructField("date_column", T.StringType()),
         T.StructField("target_schema", T.StringType()),
         T.StructField("generation", T.StringType()),
     ]
@@ -99,6 +100,39 @@ class TimeIntervalPipeline:
     commit_column: str | None = "committed_at"
     columns: tuple[str, ...] = TXN_COLUMNS
     transform: Callable[[DataFrame], DataFrame] | None = field(default=None, compare=False)
+    date_column: str | None = None
+
+
+SEQUENCE = "sequence"
+
+
+def sequence_pipeline(
+    name: str,
+    source: str,
+    target_relation: str,
+    sequence_column: str = "updated_at",
+    start: datetime | None = None,
+    date_column: str = "txn_ts",
+    columns: tuple[str, ...] = TXN_COLUMNS + ("updated_at",),
+    source_relation: str | None = None,
+) -> TimeIntervalPipeline:
+    """Declaration of a pipeline that advances on a monotonic column.
+
+    Each run appends every row with ``mark <= sequence < max + 1us``; the
+    target is still partitioned by the UTC date of ``date_column``.
+    """
+    return TimeIntervalPipeline(
+        name=name,
+        source=source,
+        target_relation=target_relation,
+        interval=SEQUENCE,
+        start_time=start,
+        source_relation=source_relation,
+        time_column=sequence_column,
+        commit_column=None,
+        columns=columns,
+        date_column=date_column,
+    )
 
 
 @dataclass(frozen=True)
@@ -170,7 +204,8 @@ class PipelineStore:
         if self.generation(pipeline.name):
             raise ValueError(f"pipeline {pipeline.name!r} already exists; reset it first")
         as_of = as_utc(as_of or datetime.now(timezone.utc))
-        interval_micros(pipeline.interval)
+        if pipeline.interval != SEQUENCE:
+            interval_micros(pipeline.interval)
         gen = uuid.uuid4().hex[:12]
         src = self.spark.read.parquet(pipeline.source).select(*pipeline.columns)
         if pipeline.transform is not None:
@@ -191,6 +226,7 @@ class PipelineStore:
             pipeline.source,
             pipeline.time_column,
             pipeline.commit_column,
+            pipeline.date_column or pipeline.time_column,
             target_schema.json(),
             gen,
         )
@@ -288,7 +324,7 @@ class PipelineStore:
         return rows
 
     def _write(self, d: dict, gen: str, batch: int, rows: DataFrame) -> int:
-        ts = d["time_column"]
+        ts = d["date_column"] or d["time_column"]
         obs = Observation(f"sync_{uuid.uuid4().hex[:8]}")
         out = (
             rows.withColumn(DATE_COLUMN, utc_date(F.col(ts)))
@@ -326,6 +362,8 @@ class PipelineStore:
         """
         as_of = as_utc(as_of or datetime.now(timezone.utc))
         d, gen = self._definition(name)
+        if d["time_interval"] == SEQUENCE:
+            return self._run_sequence(name, d, gen, as_of)
         step = interval_micros(d["time_interval"])
         st = self._state(name)
         retried = False
@@ -355,6 +393,30 @@ class PipelineStore:
         self._log(name, gen, [(batch, ledger.COMMIT, lo, hi, loaded, as_of)])
         return RunResult(name, batch, lo, hi, loaded, retried=retried)
 
+    def _run_sequence(self, name: str, d: dict, gen: str, as_of: datetime) -> RunResult:
+        """Append rows with ``mark <= seq <= max(seq)``; the new mark is max + 1us."""
+        st = self._state(name)
+        seq = F.col(d["time_column"])
+        retried = False
+        if st.open_intent:
+            batch, lo, hi, retried = st.top_batch, st.open_lo, st.open_hi, True
+        else:
+            lo = st.mark or (from_micros(d["start_us"]) if d["start_us"] is not None else None)
+            src = self._source(d, None)
+            if lo is not None:
+                src = src.where(seq >= ts_lit(lo))
+            top, first = src.agg(F.unix_micros(F.max(seq)), F.unix_micros(F.min(seq))).collect()[0]
+            if top is None:
+                return RunResult(name, None, lo, lo, 0, skipped=True)
+            lo = lo or from_micros(first)
+            hi = from_micros(top + 1)
+            batch = st.top_batch + 1
+            self._log(name, gen, [(batch, ledger.INTENT, lo, hi, None, as_of)])
+        rows = self._source(d, None).where((seq >= ts_lit(lo)) & (seq < ts_lit(hi)))
+        loaded = self._write(d, gen, batch, self._shape(d, rows))
+        self._log(name, gen, [(batch, ledger.COMMIT, lo, hi, loaded, as_of)])
+        return RunResult(name, batch, lo, hi, loaded, retried=retried)
+
     def begin(self, name: str, as_of: datetime) -> tuple[int, datetime, datetime]:
         """Record the intent of the next run and return its bounds.
 

@@ -15,7 +15,16 @@ from pyspark.sql import functions as F
 from tidemark.operators import reports as rep
 from tidemark.plans.pipeline import PipelineStore, TimeIntervalPipeline
 from tidemark.session import configure, new_workspace
-from tidemark.sources.tables import load, table_path
+from tidemark.sources.catalog import LinkedCatalog
+from tidemark.sources.tables import (
+    SOURCE_REQUIRED,
+    SOURCE_SCHEMA,
+    TXN_COLUMNS,
+    append_rows,
+    load,
+    read_table,
+    table_path,
+)
 
 UTC = timezone.utc
 PIPELINE = "transactions_sync"
@@ -190,11 +199,88 @@ def sync_reset(
 
 def linked_row_count(spark: SparkSession, root: str) -> DataFrame:
     """Row count of ``txn_source`` as a read-only linked reader sees it."""
-    from tidemark.sources.catalog import LinkedCatalog
-
     configure(spark)
     catalog = LinkedCatalog(spark, root, prefix="linked")
     return rep.row_count(spark.table(catalog.view_name("txn_source")))
 
 
 LINKED_ROW_COUNT_SQL = "SELECT count(*) AS row_count FROM txn_source"
+
+
+def live_insert(
+    spark: SparkSession,
+    source: str,
+    lake: str,
+    rows: list[tuple],
+    backfill_at: datetime,
+    k: int = 5,
+) -> DataFrame:
+    """Backfill, insert rows into the source, tick once, refresh, show the newest.
+
+    ``source`` is a writable source table folder and ``lake`` the store
+    root. The tick a minute after the backfill loads only the newly closed
+    window; the reader sees the new rows only after it refreshes.
+    """
+    configure(spark)
+    store = PipelineStore(spark, lake)
+    pipeline = TimeIntervalPipeline(PIPELINE, source, TARGET, "1 minute", source_relation="txn_source")
+    store.declare(pipeline, backfill_at)
+    reader = store.reader()
+    before = reader.table(TARGET).count()
+    append_rows(spark, source, rows, SOURCE_SCHEMA, SOURCE_REQUIRED)
+    store.run(PIPELINE, backfill_at + timedelta(minutes=1))
+    if reader.table(TARGET).count() != before:
+        raise RuntimeError("a reader that has not refreshed must keep its snapshot")
+    reader.refresh()
+    return rep.latest(reader.table(TARGET), k).select(*TXN_COLUMNS)
+
+
+def refresh_visibility(spark: SparkSession, root: str, table: str, rows: list[tuple]) -> DataFrame:
+    """Counts a linked reader returns before and after refreshing, across an append."""
+    configure(spark)
+    catalog = LinkedCatalog(spark, root)
+    catalog.table(table).count()
+    append_rows(spark, catalog.tables[table], rows, SOURCE_SCHEMA, SOURCE_REQUIRED)
+    before = catalog.table(table).count()
+    catalog.refresh(table)
+    after = catalog.table(table).count()
+    return spark.createDataFrame([(before, after)], "before_refresh bigint, after_refresh bigint")
+
+
+def walkthrough(
+    spark: SparkSession,
+    source: str,
+    customers: str,
+    lake: str,
+    rows: list[tuple],
+    as_of: datetime,
+) -> DataFrame:
+    """The whole flow: sync the source, load the dimension, link, refresh, report.
+
+    Returns one receipt row per step with the row count it produced.
+    """
+    from tidemark.jobs.tables import load_dimension
+
+    configure(spark)
+    store = PipelineStore(spark, f"{lake}/pipelines")
+    store.declare(TimeIntervalPipeline(PIPELINE, source, TARGET, "1 minute", source_relation="txn_source"), as_of)
+    load_dimension(read_table(spark, customers), f"{lake}/tables/customers")
+    append_rows(spark, source, rows, SOURCE_SCHEMA, SOURCE_REQUIRED)
+    store.run(PIPELINE, as_of + timedelta(minutes=1))
+    reader = store.reader()
+    dims = LinkedCatalog(spark, f"{lake}/tables")
+    txns = reader.table(TARGET)
+    steps = [
+        ("source_rows", read_table(spark, source)),
+        ("copy_rows", txns),
+        ("customers", dims.table("customers")),
+        ("daily_volume", rep.daily_volume(txns)),
+        ("top_merchants", rep.top_merchants(txns)),
+        ("customer_ltv", rep.customer_ltv(dims.table("customers"), txns)),
+        ("latest_transactions", rep.latest(txns)),
+    ]
+    out = None
+    for step, df in steps:
+        part = df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(step).alias("step"), "rows")
+        out = part if out is None else out.unionByName(part)
+    return out

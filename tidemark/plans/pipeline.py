@@ -544,6 +544,10 @@ class PipelineStore:
         df = df.where(F.col(BATCH_COLUMN) <= F.lit(committed))
         return df if with_partitions else df.select(*schema.fieldNames())
 
+    def reader(self) -> "StoreReader":
+        """A reader that sees each target as of its last refresh."""
+        return StoreReader(self)
+
     # ------------------------------------------------------------------ reset
     def reset(self, name: str) -> list[str]:
         """Drop a pipeline with its copy and progress.
@@ -565,3 +569,34 @@ class PipelineStore:
             else:
                 left.append(path)
         return left
+
+
+class StoreReader:
+    """Read-only views of every pipeline target in a store, by target name.
+
+    Opening (or refreshing) a view fixes both the file listing and the
+    committed batch it reads, so a reader keeps a consistent snapshot while
+    pipelines keep loading, until it refreshes.
+    """
+
+    def __init__(self, store: PipelineStore):
+        self.store = store
+        self.views: dict[str, str] = {}
+        self.refresh()
+
+    def refresh(self) -> list[str]:
+        """Discover targets (new ones appear, dropped ones vanish) and reopen them."""
+        spark = self.store.spark
+        current = {}
+        for name in self.store.pipeline_names():
+            d, _ = self.store._definition(name)
+            current[d["target_relation"]] = name
+        for gone in set(self.views) - set(current):
+            spark.catalog.dropTempView(gone)
+        for target, name in current.items():
+            self.store.read(name).createOrReplaceTempView(target)
+        self.views = current
+        return sorted(current)
+
+    def table(self, target: str) -> DataFrame:
+        return self.store.spark.table(target)

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-POSTED = F.col("status") == F.lit("POSTED")
+
+
+def _posted():
+    return F.col("status") == F.lit("POSTED")
 
 
 def _one_row_per_id(customers: DataFrame) -> DataFrame:
@@ -24,7 +27,7 @@ def customer_ltv_by_id(customers: DataFrame, txns: DataFrame) -> DataFrame:
     Repeated dimension rows are collapsed to one per id before the join, so
     they cannot double an amount; namesakes keep separate rows.
     """
-    per_id = txns.where(POSTED).groupBy("customer_id").agg(
+    per_id = txns.where(_posted()).groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("num_txns"), F.sum("amount_usd").alias("lifetime_txn_usd")
     )
     return _one_row_per_id(customers).join(per_id, "customer_id", "inner").select(
@@ -35,7 +38,7 @@ def customer_ltv_by_id(customers: DataFrame, txns: DataFrame) -> DataFrame:
 def customers_without_posted(customers: DataFrame, txns: DataFrame) -> DataFrame:
     """Dimension ids with no POSTED transaction, and their other rows."""
     per_id = txns.groupBy("customer_id").agg(
-        F.count(F.when(POSTED, 1)).alias("posted"), F.count(F.lit(1)).alias("other_txns")
+        F.count(F.when(_posted(), 1)).alias("posted"), F.count(F.lit(1)).alias("other_txns")
     )
     joined = _one_row_per_id(customers).join(per_id, "customer_id", "left")
     return joined.where(F.coalesce(F.col("posted"), F.lit(0)) == 0).select(

@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 from tidemark.functions.money import checked_decimal, sum_or_zero
 from tidemark.functions.timegrid import floor_to_grid, utc_date, utc_month
 
-ROWS = F.count(F.lit(1))
+
+
+def _rows():
+    return F.count(F.lit(1))
 
 
 def daily_volume(txns: DataFrame, k: int = 14) -> DataFrame:
@@ -24,7 +27,7 @@ def daily_volume(txns: DataFrame, k: int = 14) -> DataFrame:
     not fit raises an error.
     """
     per_day = txns.groupBy(utc_date(F.col("txn_ts")).alias("txn_date")).agg(
-        ROWS.alias("txns"), F.sum("amount_usd").alias("gross")
+        _rows().alias("txns"), F.sum("amount_usd").alias("gross")
     )
     top = per_day.orderBy(F.col("txn_date").desc()).limit(k)
     return top.select("txn_date", "txns", checked_decimal(F.col("gross"), 14).alias("gross_usd"))
@@ -32,7 +35,7 @@ def daily_volume(txns: DataFrame, k: int = 14) -> DataFrame:
 
 def top_merchants(txns: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` merchants with the largest gross amount; ties by merchant."""
-    per_merchant = txns.groupBy("merchant").agg(ROWS.alias("txns"), F.sum("amount_usd").alias("gross"))
+    per_merchant = txns.groupBy("merchant").agg(_rows().alias("txns"), F.sum("amount_usd").alias("gross"))
     top = per_merchant.orderBy(F.col("gross").desc(), F.col("merchant").asc()).limit(k)
     return top.select("merchant", "txns", checked_decimal(F.col("gross"), 14).alias("gross_usd"))
 
@@ -68,18 +71,18 @@ def latest(txns: DataFrame, k: int = 5) -> DataFrame:
 
 
 def row_count(df: DataFrame) -> DataFrame:
-    return df.agg(ROWS.alias("row_count"))
+    return df.agg(_rows().alias("row_count"))
 
 
 def reconcile(source: DataFrame, target: DataFrame) -> DataFrame:
     """One row with the source's and the copy's row counts."""
-    return source.agg(ROWS.alias("source_rows")).crossJoin(target.agg(ROWS.alias("target_rows")))
+    return source.agg(_rows().alias("source_rows")).crossJoin(target.agg(_rows().alias("target_rows")))
 
 
 def profile(txns: DataFrame, size_text: str) -> DataFrame:
     """Receipt of a table: row count, first and last UTC dates, stored size."""
     return txns.agg(
-        ROWS.alias("total_rows"),
+        _rows().alias("total_rows"),
         utc_date(F.min("txn_ts")).alias("earliest"),
         utc_date(F.max("txn_ts")).alias("latest"),
     ).withColumn("size_on_disk", F.lit(size_text))
@@ -88,13 +91,13 @@ def profile(txns: DataFrame, size_text: str) -> DataFrame:
 def monthly_volume(txns: DataFrame) -> DataFrame:
     posted = F.when(F.col("status") == F.lit("POSTED"), F.col("amount_usd"))
     return txns.groupBy(utc_month(F.col("txn_ts")).alias("month")).agg(
-        ROWS.alias("txns"), F.sum("amount_usd").alias("gross_usd"), sum_or_zero(posted).alias("posted_usd")
+        _rows().alias("txns"), F.sum("amount_usd").alias("gross_usd"), sum_or_zero(posted).alias("posted_usd")
     )
 
 
 def hourly_volume(txns: DataFrame) -> DataFrame:
     return txns.groupBy(floor_to_grid(F.col("txn_ts"), 3_600_000_000).alias("hour_start")).agg(
-        ROWS.alias("txns"),
+        _rows().alias("txns"),
         F.sum("amount_usd").alias("gross_usd"),
         F.countDistinct("customer_id").alias("customers"),
     )
@@ -102,7 +105,7 @@ def hourly_volume(txns: DataFrame) -> DataFrame:
 
 def category_volume(txns: DataFrame) -> DataFrame:
     out = txns.groupBy("category").agg(
-        ROWS.alias("txns"),
+        _rows().alias("txns"),
         F.sum("amount_usd").alias("gross_usd"),
         F.countDistinct("customer_id").alias("customers"),
     )
@@ -110,13 +113,13 @@ def category_volume(txns: DataFrame) -> DataFrame:
 
 
 def country_status_volume(txns: DataFrame) -> DataFrame:
-    return txns.groupBy("country", "status").agg(ROWS.alias("txns"), F.sum("amount_usd").alias("gross_usd"))
+    return txns.groupBy("country", "status").agg(_rows().alias("txns"), F.sum("amount_usd").alias("gross_usd"))
 
 
 def currency_mix(txns: DataFrame) -> DataFrame:
     """Rows and amount per currency code as recorded, and its share of rows."""
-    per_code = txns.groupBy("currency").agg(ROWS.alias("txns"), F.sum("amount_usd").alias("gross_usd"))
-    total = txns.agg(ROWS.alias("_all"))
+    per_code = txns.groupBy("currency").agg(_rows().alias("txns"), F.sum("amount_usd").alias("gross_usd"))
+    total = txns.agg(_rows().alias("_all"))
     return per_code.crossJoin(total).select(
         "currency", "txns", "gross_usd", (F.col("txns") / F.col("_all")).cast("double").alias("txn_share")
     )
@@ -124,13 +127,13 @@ def currency_mix(txns: DataFrame) -> DataFrame:
 
 def daily_status_volume(txns: DataFrame) -> DataFrame:
     return txns.groupBy(utc_date(F.col("txn_ts")).alias("txn_date"), "status").agg(
-        ROWS.alias("txns"), F.sum("amount_usd").alias("gross_usd")
+        _rows().alias("txns"), F.sum("amount_usd").alias("gross_usd")
     )
 
 
 def merchant_daily_volume(txns: DataFrame) -> DataFrame:
     return txns.groupBy("merchant", utc_date(F.col("txn_ts")).alias("txn_date")).agg(
-        ROWS.alias("txns"), F.sum("amount_usd").alias("gross_usd")
+        _rows().alias("txns"), F.sum("amount_usd").alias("gross_usd")
     )
 
 
@@ -140,7 +143,7 @@ def top_merchants_per_country(txns: DataFrame, k: int = 3) -> DataFrame:
     The ranking window runs over the per-(country, merchant) aggregate, not
     over raw rows, so its input is already collapsed.
     """
-    groups = txns.groupBy("country", "merchant").agg(ROWS.alias("txns"), F.sum("amount_usd").alias("gross_usd"))
+    groups = txns.groupBy("country", "merchant").agg(_rows().alias("txns"), F.sum("amount_usd").alias("gross_usd"))
     w = Window.partitionBy("country").orderBy(F.col("gross_usd").desc(), F.col("merchant").asc())
     ranked = groups.withColumn("rank", F.row_number().over(w).cast("int"))
     return ranked.where(F.col("rank") <= k).select("country", "rank", "merchant", "txns", "gross_usd")
@@ -151,7 +154,7 @@ def top_customers(txns: DataFrame, k: int = 100) -> DataFrame:
     per_id = (
         txns.where(F.col("status") == F.lit("POSTED"))
         .groupBy("customer_id")
-        .agg(ROWS.alias("txns"), F.sum("amount_usd").alias("gross_usd"))
+        .agg(_rows().alias("txns"), F.sum("amount_usd").alias("gross_usd"))
     )
     order = [F.col("gross_usd").desc(), F.col("customer_id").asc()]
     top = per_id.orderBy(*order).limit(k)
@@ -179,12 +182,12 @@ def duplicate_txn_report(txns: DataFrame) -> DataFrame:
     """
     cols = txns.columns
     by_id = txns.repartition("txn_id")
-    distinct_rows = by_id.groupBy(*cols).agg(ROWS.alias("n"))
+    distinct_rows = by_id.groupBy(*cols).agg(_rows().alias("n"))
     return (
         distinct_rows.groupBy("txn_id")
         .agg(
             F.sum("n").cast("long").alias("copies"),
-            ROWS.alias("distinct_rows"),
+            _rows().alias("distinct_rows"),
             F.min("committed_at").alias("first_committed_at"),
             F.max("committed_at").alias("last_committed_at"),
         )

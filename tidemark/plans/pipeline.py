@@ -47,6 +47,7 @@ from tidemark.functions.timegrid import (
 )
 from tidemark.plans import ledger
 from tidemark.sources import fs
+from tidemark.sources.catalog import read_only
 from tidemark.sources.tables import DATE_COLUMN, TXN_COLUMNS, create_empty
 
 BATCH_COLUMN = "sync_batch"
@@ -344,7 +345,13 @@ class PipelineStore:
             .option("partitionOverwriteMode", "dynamic")
             .parquet(self.target_path(d["target_relation"], gen))
         )
-        return int(obs.get.get("rows", 0))
+        try:
+            return int(obs.get["rows"])
+        except Exception:
+            # Adaptive execution may drop the observing node when the range is
+            # empty; the committed files are then counted instead.
+            written = self.spark.read.parquet(self.target_path(d["target_relation"], gen))
+            return written.where(F.col(BATCH_COLUMN) == F.lit(batch)).count()
 
     def run(
         self,
@@ -594,7 +601,7 @@ class StoreReader:
         for gone in set(self.views) - set(current):
             spark.catalog.dropTempView(gone)
         for target, name in current.items():
-            self.store.read(name).createOrReplaceTempView(target)
+            read_only(self.store.read(name)).createOrReplaceTempView(target)
         self.views = current
         return sorted(current)
 

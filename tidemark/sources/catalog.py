@@ -17,6 +17,11 @@ from tidemark.sources import fs
 _SUFFIX = ".parquet"
 
 
+def read_only(df: DataFrame) -> DataFrame:
+    """The rows of ``df`` as a query that cannot be written through."""
+    return df.select(*[F.col(f"`{c}`") for c in df.columns]).where(F.lit(True))
+
+
 def discover(spark: SparkSession, root: str) -> dict[str, str]:
     """``{table_name: path}`` for every table directly under ``root``."""
     found = {}
@@ -44,7 +49,10 @@ class LinkedCatalog:
         return f"{self.prefix}_{table}" if self.prefix else table
 
     def _open(self, table: str) -> None:
-        self.spark.read.parquet(self.tables[table]).createOrReplaceTempView(self.view_name(table))
+        df = self.spark.read.parquet(self.tables[table])
+        # A projection over the scan makes the view a query rather than the
+        # table itself, so INSERT through the view name is rejected.
+        read_only(df).createOrReplaceTempView(self.view_name(table))
 
     def discover(self) -> list[str]:
         """Register new tables, drop vanished ones; return the table names."""

@@ -123,3 +123,29 @@ def test_reader_keeps_snapshot_until_refresh(spark):
     assert reader.table("copy").count() == 3
     reader.refresh()
     assert reader.table("copy").count() == 6
+
+
+def test_interrupted_replay_is_completed_by_rerunning_it(spark):
+    rows = [txn(i, at(i * 0.5), committed=at(i * 0.5 + (i % 3))) for i in range(30)]
+    path = source_table(spark, rows)
+    clean, crashed = _store(spark), _store(spark)
+    for s in (clean, crashed):
+        s.declare(_pipe(path), at(2))
+    clean.replay("p", at(2), at(16))
+    # Simulate a crash after the intents and part of the data were written.
+    real_write = crashed._write
+
+    def failing_write(d, gen, batch, rows, replace=True):
+        real_write(d, gen, batch, rows.where(F.col("txn_id") % 2 == 0), replace)
+        raise RuntimeError("executor lost")
+
+    crashed._write = failing_write
+    with pytest.raises(RuntimeError):
+        crashed.replay("p", at(2), at(16))
+    crashed._write = real_write
+    assert ids(crashed.read("p")) == ids(clean.read("p").where(F.col("txn_ts") < at(2)))
+    with pytest.raises(RuntimeError):
+        crashed.run("p", at(17))
+    crashed.replay("p", at(2), at(16))
+    assert ids(crashed.read("p")) == ids(clean.read("p"))
+    assert _ledger(crashed) == _ledger(clean)

@@ -48,7 +48,7 @@ from tidemark.functions.timegrid import (
 from tidemark.plans import ledger
 from tidemark.sources import fs
 from tidemark.sources.catalog import read_only
-from tidemark.sources.tables import DATE_COLUMN, TXN_COLUMNS, create_empty
+from tidemark.sources.tables import DATE_COLUMN, TXN_COLUMNS
 
 BATCH_COLUMN = "sync_batch"
 
@@ -155,6 +155,7 @@ class _State:
     open_hi: datetime | None
     mark: datetime | None
     committed_batch: int
+    open_batches: int = 0
 
 
 class PipelineStore:
@@ -212,11 +213,9 @@ class PipelineStore:
         if pipeline.transform is not None:
             src = pipeline.transform(src)
         target_schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in src.schema.fields])
-        partitioned = T.StructType(
-            target_schema.fields + [T.StructField(DATE_COLUMN, T.DateType()), T.StructField(BATCH_COLUMN, T.LongType())]
-        )
         target = self.target_path(pipeline.target_relation, gen)
-        create_empty(self.spark, partitioned, target, (DATE_COLUMN, BATCH_COLUMN))
+        # An empty folder is an empty table: readers always pass the schema.
+        fs.mkdirs(self.spark, target)
         row = (
             pipeline.name,
             pipeline.source_relation or pipeline.source,
@@ -293,14 +292,20 @@ class PipelineStore:
         mark = from_micros(r["mark"]) if r["mark"] is not None else None
         if top == cb:
             return _State(top, False, None, None, mark, cb)
+        open_batches = (
+            runs.where((F.col("batch_id") > F.lit(cb)) & (F.col("event") == F.lit(ledger.INTENT)))
+            .select("batch_id")
+            .distinct()
+            .count()
+        )
         b = (
             runs.where((F.col("batch_id") == F.lit(top)) & (F.col("event") == F.lit(ledger.INTENT)))
             .agg(F.min(F.struct(F.unix_micros("range_lo").alias("lo"), F.unix_micros("range_hi").alias("hi"))).alias("b"))
             .collect()[0]["b"]
         )
         if b is None:
-            return _State(top, False, None, None, mark, cb)
-        return _State(top, True, from_micros(b["lo"]), from_micros(b["hi"]), mark, cb)
+            return _State(top, False, None, None, mark, cb, open_batches)
+        return _State(top, True, from_micros(b["lo"]), from_micros(b["hi"]), mark, cb, open_batches)
 
     def _log(self, name: str, gen: str, events: list[tuple]) -> None:
         rows = [(name, b, ev, lo, hi, n, at) for (b, ev, lo, hi, n, at) in events]
@@ -324,7 +329,7 @@ class PipelineStore:
             rows = transform(rows.select(*src_cols)).select(*cols)
         return rows
 
-    def _write(self, d: dict, gen: str, batch: int, rows: DataFrame) -> int:
+    def _write(self, d: dict, gen: str, batch: int, rows: DataFrame, replace: bool = True) -> int:
         ts = d["date_column"] or d["time_column"]
         obs = Observation(f"sync_{uuid.uuid4().hex[:8]}")
         out = (
@@ -336,15 +341,16 @@ class PipelineStore:
         # ones into evenly sized files; sorting by time clusters each file so
         # its min/max statistics skip it in range scans.
         out = out.hint("rebalance", DATE_COLUMN).sortWithinPartitions(DATE_COLUMN, ts)
-        # Dynamic overwrite replaces exactly the (date, batch) partitions this
-        # write produces: a retry swaps out whatever a failed attempt left,
-        # and earlier batches of the same day are never touched.
-        (
-            out.write.partitionBy(DATE_COLUMN, BATCH_COLUMN)
-            .mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .parquet(self.target_path(d["target_relation"], gen))
-        )
+        # A new batch owns (date, batch) partitions nobody has written, so it
+        # appends. A retry uses dynamic overwrite, which replaces exactly the
+        # partitions it produces: whatever a failed attempt left is swapped
+        # out and earlier batches of the same day are never touched.
+        writer = out.write.partitionBy(DATE_COLUMN, BATCH_COLUMN)
+        if replace:
+            writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        else:
+            writer = writer.mode("append")
+        writer.parquet(self.target_path(d["target_relation"], gen))
         try:
             return int(obs.get["rows"])
         except Exception:
@@ -373,6 +379,8 @@ class PipelineStore:
             return self._run_sequence(name, d, gen, as_of)
         step = interval_micros(d["time_interval"])
         st = self._state(name)
+        if st.open_batches > 1:
+            raise RuntimeError(f"an interrupted replay of {name!r} is open; rerun replay() with the same schedule")
         retried = False
         if st.open_intent:
             batch, lo, hi, retried = st.top_batch, st.open_lo, st.open_hi, True
@@ -396,7 +404,7 @@ class PipelineStore:
             self._log(name, gen, [(batch, ledger.INTENT, lo, hi, None, as_of)])
         ts = F.col(d["time_column"])
         rows = self._source(d, as_of).where((ts >= ts_lit(lo)) & (ts < ts_lit(hi)))
-        loaded = self._write(d, gen, batch, self._shape(d, rows))
+        loaded = self._write(d, gen, batch, self._shape(d, rows), replace=retried)
         self._log(name, gen, [(batch, ledger.COMMIT, lo, hi, loaded, as_of)])
         return RunResult(name, batch, lo, hi, loaded, retried=retried)
 
@@ -420,7 +428,7 @@ class PipelineStore:
             batch = st.top_batch + 1
             self._log(name, gen, [(batch, ledger.INTENT, lo, hi, None, as_of)])
         rows = self._source(d, None).where((seq >= ts_lit(lo)) & (seq < ts_lit(hi)))
-        loaded = self._write(d, gen, batch, self._shape(d, rows))
+        loaded = self._write(d, gen, batch, self._shape(d, rows), replace=retried)
         self._log(name, gen, [(batch, ledger.COMMIT, lo, hi, loaded, as_of)])
         return RunResult(name, batch, lo, hi, loaded, retried=retried)
 
@@ -472,8 +480,10 @@ class PipelineStore:
         st = self._state(name)
         if st.mark is None:
             raise ValueError("replay needs a backfilled pipeline")
-        if st.open_intent:
+        resuming = st.open_batches > 1
+        if st.open_intent and not resuming:
             raise ValueError("the last run is not committed; call run() to finish it first")
+        base = st.committed_batch if resuming else st.top_batch
         step = interval_micros(d["time_interval"])
         e = int(every.total_seconds() * 1_000_000)
         late = int(lateness.total_seconds() * 1_000_000)
@@ -495,12 +505,14 @@ class PipelineStore:
         # One row per tick that closes a window: bounded by the schedule's
         # length, not by the data, so numbering it in one ordered pass is cheap.
         batches = changes.select(
-            (F.lit(st.top_batch) + F.row_number().over(Window.orderBy("h"))).cast("long").alias("batch_id"),
+            (F.lit(base) + F.row_number().over(Window.orderBy("h"))).cast("long").alias("batch_id"),
             "t",
             "h",
             F.greatest(F.col("hp"), F.lit(mark)).alias("lo"),
         )
         last_batch = int(batches.agg(F.max("batch_id")).collect()[0][0])
+        if resuming and last_batch != st.top_batch:
+            raise ValueError("an interrupted replay must be rerun with the same schedule")
         runs_path = self._runs_path(name, gen)
 
         def events(df: DataFrame, event: str, rows_col) -> DataFrame:
@@ -514,7 +526,8 @@ class PipelineStore:
                 F.timestamp_micros("t").alias("logged_at"),
             )
 
-        events(batches, ledger.INTENT, F.lit(None)).coalesce(1).write.mode("append").parquet(runs_path)
+        if not resuming:
+            events(batches, ledger.INTENT, F.lit(None)).coalesce(1).write.mode("append").parquet(runs_path)
 
         ts_us = F.unix_micros(F.col(d["time_column"]))
         x = floor_c(ts_us) + F.lit(step) + F.lit(late)
@@ -524,7 +537,7 @@ class PipelineStore:
         rows = src.where((ts >= ts_lit(from_micros(mark))) & (ts < ts_lit(from_micros(h_last))))
         if d["commit_column"]:
             rows = rows.where(F.unix_micros(F.col(d["commit_column"])) <= tick_us)
-        self._write(d, gen, last_batch, self._shape(d, rows))
+        self._write(d, gen, last_batch, self._shape(d, rows), replace=resuming)
 
         written = self.spark.read.parquet(self.target_path(d["target_relation"], gen)).where(
             F.col(BATCH_COLUMN) == F.lit(last_batch)
@@ -536,7 +549,7 @@ class PipelineStore:
         events(committed, ledger.COMMIT, F.coalesce(F.col("n"), F.lit(0))).coalesce(1).write.mode("append").parquet(
             runs_path
         )
-        return last_batch - st.top_batch
+        return last_batch - base
 
     # ---------------------------------------------------------------- readers
     def read(self, name: str, with_partitions: bool = False) -> DataFrame:

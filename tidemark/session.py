@@ -18,10 +18,19 @@ SESSION_SETTINGS = {
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the session settings the library depends on (idempotent)."""
+    """Apply the session settings the library depends on (idempotent).
+
+    Listing a partitioned table's folders runs as a Spark job once there are
+    many of them; it is capped at the cluster's parallelism so a table with
+    thousands of date folders is listed by that many tasks, not one per folder.
+    """
     for key, value in SESSION_SETTINGS.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
+    listing = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    cores = str(spark.sparkContext.defaultParallelism)
+    if spark.conf.get(listing, None) != cores:
+        spark.conf.set(listing, cores)
     return spark
 
 

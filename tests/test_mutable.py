@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 import pytest
 from pyspark.sql import functions as F
@@ -95,3 +95,13 @@ def test_diff_classifies_keys(spark):
     source = mutable_rows(spark, [mrow(1, at(0)), mrow(2, at(0)), mrow(3, at(0))])
     got = {r["txn_id"]: (r["change"], r["target_copies"]) for r in mut.diff(target, source).collect()}
     assert got == {1: ("same", 1), 2: ("update", 2), 3: ("insert", 0), 4: ("delete", 1)}
+
+
+def test_keyed_sequence_sync_advances_mark(spark):
+    path = _copy(spark, [mrow(1, at(10, D1), updated=at(0, D1))])
+    source = mutable_rows(spark, [mrow(1, at(10, D1), updated=at(5, D2), merchant="New"), mrow(2, at(0, D2), updated=at(5, D2))])
+    mark = maintain.merge_since(spark, path, source, mark=at(0, D2))
+    assert mark == at(5, D2) + timedelta(microseconds=1)
+    copy = read_partitioned(spark, path, MUTABLE_SCHEMA)
+    assert ids(copy) == [1, 2] and copy.where(F.col("txn_id") == 1).collect()[0]["merchant"] == "New"
+    assert maintain.merge_since(spark, path, source) == mark

@@ -128,3 +128,12 @@ def ts_lit(ts: datetime | None) -> Column:
     if ts is None:
         return F.lit(None).cast("timestamp")
     return F.timestamp_micros(F.lit(to_micros(ts)))
+
+
+def with_window(df, ts_col: str, interval: str, prefix: str = "window"):
+    """Add the tumbling window ``[start, end)`` of ``interval`` holding each row."""
+    step = interval_micros(interval)
+    start = floor_to_grid(F.col(ts_col), step)
+    return df.withColumn(f"{prefix}_start", start).withColumn(
+        f"{prefix}_end", F.timestamp_micros(F.unix_micros(start) + F.lit(step))
+    )

@@ -20,21 +20,16 @@ from tidemark.functions.timegrid import (
     interval_micros,
     seconds_between,
     ts_lit,
+    with_window,
 )
 
 
 def window_load_sizes(txns: DataFrame, interval: str = "1 hour") -> DataFrame:
     """Rows and amount per non-empty window ``[w, w + interval)``."""
-    step = interval_micros(interval)
-    start = floor_to_grid(F.col("txn_ts"), step)
-    per_window = txns.groupBy(start.alias("window_start")).agg(
-        F.count(F.lit(1)).alias("rows"), F.sum("amount_usd").alias("gross_usd")
-    )
-    return per_window.select(
-        "window_start",
-        F.timestamp_micros(F.unix_micros("window_start") + F.lit(step)).alias("window_end"),
-        "rows",
-        "gross_usd",
+    return (
+        with_window(txns, "txn_ts", interval)
+        .groupBy("window_start", "window_end")
+        .agg(F.count(F.lit(1)).alias("rows"), F.sum("amount_usd").alias("gross_usd"))
     )
 
 

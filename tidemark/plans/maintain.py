@@ -113,3 +113,39 @@ def apply_change_log(spark: SparkSession, path: str, log: DataFrame, schema: T.S
     ).write.mode("append").parquet(f"{path}/{APPLIED_LOG}")
     result["max_seq"] = top
     return result
+
+
+SEQUENCE_MARKS = "_sequence_marks"
+
+
+def merge_since(
+    spark: SparkSession,
+    path: str,
+    source: DataFrame,
+    mark: datetime | None = None,
+    seq: str = "updated_at",
+    key: str = "txn_id",
+    schema: T.StructType = MUTABLE_SCHEMA,
+) -> datetime | None:
+    """A keyed sequence sync: upsert every source row changed since the mark.
+
+    Rows with ``mark <= seq`` are merged by ``key``; the new mark, recorded
+    beside the table, is the greatest ``seq`` plus one microsecond, so rows
+    sharing that instant are not read again. With no newer rows the mark
+    stays. Without ``mark`` the last recorded one is used.
+    """
+    from tidemark.functions.timegrid import from_micros
+    from tidemark.sources import fs
+
+    marks = f"{path}/{SEQUENCE_MARKS}"
+    if mark is None and fs.exists(spark, marks):
+        last = spark.read.parquet(marks).agg(F.unix_micros(F.max("mark"))).collect()[0][0]
+        mark = from_micros(last) if last is not None else None
+    changes = source if mark is None else source.where(F.col(seq) >= ts_lit(mark))
+    top = changes.agg(F.unix_micros(F.max(seq))).collect()[0][0]
+    if top is None:
+        return mark
+    merge_into(spark, path, changes, key, seq, schema)
+    new_mark = from_micros(top + 1)
+    spark.createDataFrame([(new_mark,)], "mark timestamp").coalesce(1).write.mode("append").parquet(marks)
+    return new_mark

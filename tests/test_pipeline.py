@@ -149,3 +149,20 @@ def test_interrupted_replay_is_completed_by_rerunning_it(spark):
     crashed.replay("p", at(2), at(16))
     assert ids(crashed.read("p")) == ids(clean.read("p"))
     assert _ledger(crashed) == _ledger(clean)
+
+
+def test_state_is_rebuilt_when_a_writer_died_before_updating_it(spark):
+    from tidemark.sources import fs
+
+    path = source_table(spark, [txn(i, at(i)) for i in range(10)])
+    store = _store(spark)
+    store.declare(_pipe(path), at(4))
+    gen = store.generation("p")
+    state_file = store._state_path("p", gen)
+    stale = fs.read_text(spark, state_file)
+    store.run("p", at(6))
+    fs.write_text(spark, state_file, stale)  # as if the last state update was lost
+    fresh = PipelineStore(spark, store.root)
+    result = fresh.run("p", at(8))
+    assert (result.range_lo, result.range_hi) == (at(6), at(8))
+    assert ids(fresh.read("p")) == list(range(8))

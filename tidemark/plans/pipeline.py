@@ -149,6 +149,8 @@ class RunResult:
 
 @dataclass(frozen=True)
 class _State:
+    """What a run needs from the ledger, kept in a small file beside it."""
+
     top_batch: int
     open_intent: bool
     open_lo: datetime | None
@@ -156,6 +158,40 @@ class _State:
     mark: datetime | None
     committed_batch: int
     open_batches: int = 0
+    seq: int = 0
+
+    def to_json(self) -> str:
+        def us(t):
+            return to_micros(t) if t is not None else None
+
+        return json.dumps(
+            [self.top_batch, self.open_intent, us(self.open_lo), us(self.open_hi), us(self.mark),
+             self.committed_batch, self.open_batches, self.seq]
+        )
+
+    @staticmethod
+    def from_json(text: str) -> "_State":
+        top, is_open, lo, hi, mark, cb, n_open, seq = json.loads(text)
+
+        def t(v):
+            return from_micros(v) if v is not None else None
+
+        return _State(top, is_open, t(lo), t(hi), t(mark), cb, n_open, seq)
+
+    def after(self, batch: int, event: str, lo: datetime | None, hi: datetime | None) -> "_State":
+        """The state once one more event of ``batch`` is in the ledger."""
+        if event == ledger.INTENT:
+            top = max(self.top_batch, batch)
+            n_open = self.open_batches + (1 if batch > self.committed_batch else 0)
+            if batch == top:
+                return _State(top, True, lo, hi, self.mark, self.committed_batch, n_open, self.seq)
+            return _State(top, self.open_intent, self.open_lo, self.open_hi, self.mark, self.committed_batch, n_open, self.seq)
+        cb = max(self.committed_batch, batch)
+        mark = max(self.mark, hi) if self.mark is not None and hi is not None else (hi or self.mark)
+        if cb >= self.top_batch:
+            return _State(max(self.top_batch, cb), False, None, None, mark, cb, 0, self.seq)
+        n_open = max(self.open_batches - 1, 0)
+        return _State(self.top_batch, self.open_intent, self.open_lo, self.open_hi, mark, cb, n_open, self.seq)
 
 
 class PipelineStore:
@@ -267,7 +303,7 @@ class PipelineStore:
         paths = [p for p in paths if fs.exists(self.spark, p)]
         if not paths:
             return self.spark.createDataFrame([], RUNS_SCHEMA)
-        return self.spark.read.schema(RUNS_SCHEMA).parquet(*paths)
+        return self.spark.read.schema(RUNS_SCHEMA).parquet(*paths).select(*RUNS_SCHEMA.fieldNames())
 
     def status(self, name: str | None = None) -> DataFrame:
         """``pipeline_name, source_relation, time_interval, last_processed_time``."""
@@ -277,8 +313,33 @@ class PipelineStore:
         return ledger.run_history(self.runs(name))
 
     # ------------------------------------------------------------------ state
+    def _state_path(self, name: str, gen: str) -> str:
+        return f"{self._gen_dir(name, gen)}/STATE"
+
+    def _event_dir(self, name: str, gen: str, seq: int) -> str:
+        return f"{self._runs_path(name, gen)}/seq={seq:012d}"
+
     def _state(self, name: str) -> _State:
-        """Mark, highest batch and any open intent, from one pass over the ledger."""
+        """The ledger's state: read from the state file, checked for newer events.
+
+        Each ledger write goes to the next numbered folder and then updates
+        the state file. If a writer died in between, the next numbered
+        folder exists and the state is rebuilt from the whole ledger; a run
+        otherwise costs one small read, however long the ledger is.
+        """
+        gen = self.generation(name)
+        text = fs.read_text(self.spark, self._state_path(name, gen))
+        if text:
+            st = _State.from_json(text)
+            if not fs.exists(self.spark, self._event_dir(name, gen, st.seq + 1)):
+                return st
+        st = self._scan_state(name, gen)
+        fs.write_text(self.spark, self._state_path(name, gen), st.to_json())
+        return st
+
+    def _scan_state(self, name: str, gen: str) -> _State:
+        seqs = [int(n.split("=", 1)[1]) for n, d in fs.list_dir(self.spark, self._runs_path(name, gen)) if d and n.startswith("seq=")]
+        seq = max(seqs, default=0)
         runs = self.runs(name)
         is_commit = F.col("event") == F.lit(ledger.COMMIT)
         r = runs.agg(
@@ -287,11 +348,11 @@ class PipelineStore:
             F.unix_micros(F.max(F.when(is_commit, F.col("range_hi")))).alias("mark"),
         ).collect()[0]
         if r["top"] is None:
-            return _State(0, False, None, None, None, 0)
+            return _State(0, False, None, None, None, 0, 0, seq)
         top, cb = int(r["top"]), int(r["cb"] or 0)
         mark = from_micros(r["mark"]) if r["mark"] is not None else None
         if top == cb:
-            return _State(top, False, None, None, mark, cb)
+            return _State(top, False, None, None, mark, cb, 0, seq)
         open_batches = (
             runs.where((F.col("batch_id") > F.lit(cb)) & (F.col("event") == F.lit(ledger.INTENT)))
             .select("batch_id")
@@ -304,12 +365,24 @@ class PipelineStore:
             .collect()[0]["b"]
         )
         if b is None:
-            return _State(top, False, None, None, mark, cb, open_batches)
-        return _State(top, True, from_micros(b["lo"]), from_micros(b["hi"]), mark, cb, open_batches)
-
-    def _log(self, name: str, gen: str, events: list[tuple]) -> None:
+            return _State(top, False, None, None, mark, cb, open_batches, seq)
+        return _State(top, True, from_micros(b["lo"]), from_micros(b["hi"]), mark, cb, open_batches, seq)
+
+    def _append_events(self, name: str, gen: str, st: _State, events: DataFrame, new_state: _State) -> _State:
+        """Write events to the next numbered ledger folder, then the state file."""
+        seq = st.seq + 1
+        events.coalesce(1).write.mode("overwrite").parquet(self._event_dir(name, gen, seq))
+        final = _State(**{**new_state.__dict__, "seq": seq})
+        fs.write_text(self.spark, self._state_path(name, gen), final.to_json())
+        return final
+
+    def _log(self, name: str, gen: str, events: list[tuple], st: _State | None = None) -> _State:
+        st = st or self._state(name)
         rows = [(name, b, ev, lo, hi, n, at) for (b, ev, lo, hi, n, at) in events]
-        self.spark.createDataFrame(rows, RUNS_SCHEMA).coalesce(1).write.mode("append").parquet(self._runs_path(name, gen))
+        new = st
+        for b, ev, lo, hi, _, _ in events:
+            new = new.after(b, ev, lo, hi)
+        return self._append_events(name, gen, st, self.spark.createDataFrame(rows, RUNS_SCHEMA), new)
 
     # ------------------------------------------------------------------- runs
     def _source(self, d: dict, clock: datetime | None) -> DataFrame:
@@ -510,10 +583,10 @@ class PipelineStore:
             "h",
             F.greatest(F.col("hp"), F.lit(mark)).alias("lo"),
         )
-        last_batch = int(batches.agg(F.max("batch_id")).collect()[0][0])
+        last = batches.orderBy(F.col("batch_id").desc()).limit(1).collect()[0]
+        last_batch, last_lo, last_hi = int(last["batch_id"]), from_micros(last["lo"]), from_micros(last["h"])
         if resuming and last_batch != st.top_batch:
             raise ValueError("an interrupted replay must be rerun with the same schedule")
-        runs_path = self._runs_path(name, gen)
 
         def events(df: DataFrame, event: str, rows_col) -> DataFrame:
             return df.select(
@@ -527,7 +600,10 @@ class PipelineStore:
             )
 
         if not resuming:
-            events(batches, ledger.INTENT, F.lit(None)).coalesce(1).write.mode("append").parquet(runs_path)
+            opened = _State(
+                last_batch, True, last_lo, last_hi, st.mark, st.committed_batch, last_batch - base, st.seq
+            )
+            st = self._append_events(name, gen, st, events(batches, ledger.INTENT, F.lit(None)), opened)
 
         ts_us = F.unix_micros(F.col(d["time_column"]))
         x = floor_c(ts_us) + F.lit(step) + F.lit(late)
@@ -546,9 +622,8 @@ class PipelineStore:
         wt = wx + F.pmod(-wx, F.lit(e))
         counts = written.groupBy(floor_c(wt - F.lit(late)).alias("h")).agg(F.count(F.lit(1)).alias("n"))
         committed = batches.join(counts, "h", "left")
-        events(committed, ledger.COMMIT, F.coalesce(F.col("n"), F.lit(0))).coalesce(1).write.mode("append").parquet(
-            runs_path
-        )
+        done = _State(last_batch, False, None, None, last_hi, last_batch, 0, st.seq)
+        self._append_events(name, gen, st, events(committed, ledger.COMMIT, F.coalesce(F.col("n"), F.lit(0))), done)
         return last_batch - base
 
     # ---------------------------------------------------------------- readers

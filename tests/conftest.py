@@ -62,7 +62,7 @@ def _norm(v):
     if isinstance(v, date):
         return ("d", v.isoformat())
     if isinstance(v, Decimal):
-        return ("n", str(v.quantize(Decimal("0.01"))) if v == v.to_integral_value() or True else str(v))
+        return ("n", str(v.quantize(Decimal("0.01"))))
     if isinstance(v, float):
         return ("f", None if math.isnan(v) else round(v, 6))
     if isinstance(v, (list, tuple)):

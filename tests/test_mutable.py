@@ -105,3 +105,12 @@ def test_keyed_sequence_sync_advances_mark(spark):
     copy = read_partitioned(spark, path, MUTABLE_SCHEMA)
     assert ids(copy) == [1, 2] and copy.where(F.col("txn_id") == 1).collect()[0]["merchant"] == "New"
     assert maintain.merge_since(spark, path, source) == mark
+
+
+def test_change_to_a_row_without_time_empties_the_null_partition(spark):
+    path = _copy(spark, [mrow(1, None), mrow(2, at(0, D1))])
+    log = changes_frame(spark, [change(1, "U", 1, at(5, D2), at(0, D3))])
+    maintain.apply_change_log(spark, path, log)
+    copy = read_partitioned(spark, path, MUTABLE_SCHEMA, with_date=True)
+    assert copy.where(F.col("txn_date").isNull()).count() == 0
+    assert ids(copy) == [1, 2]

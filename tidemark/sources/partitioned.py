@@ -7,8 +7,8 @@ affected dates, stage it as a table in the shared folder (which also cuts
 the lineage back to the table being replaced), and then swap it in:
 
 * dates with rows are replaced by Spark's dynamic partition overwrite;
-* dates left with no rows are emptied by a static ``INSERT OVERWRITE`` of
-  that partition with no rows.
+* dates left with no rows (the NULL date included) are emptied by a static
+  ``INSERT OVERWRITE`` of that partition with no rows.
 
 Each step only depends on the staged table, so a failed swap is finished by
 running it again, and other dates are never read or written.
@@ -70,14 +70,14 @@ def replace_dates(
         .partitionBy(DATE_COLUMN)
         .parquet(path)
     )
-    emptied = [d for d in affected if d not in kept and d is not None]
+    emptied = [d for d in affected if d not in kept]
     if emptied:
         _empty_partitions(spark, path, schema, emptied)
     fs.delete(spark, stage)
     return {"replaced": len(kept), "emptied": len(emptied)}
 
 
-def _empty_partitions(spark: SparkSession, path: str, schema: T.StructType, dates: list[date]) -> None:
+def _empty_partitions(spark: SparkSession, path: str, schema: T.StructType, dates: list[date | None]) -> None:
     """Remove every row of the given date partitions (static overwrite, no rows)."""
     name = f"tidemark_rewrite_{uuid.uuid4().hex[:12]}"
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
@@ -88,10 +88,8 @@ def _empty_partitions(spark: SparkSession, path: str, schema: T.StructType, date
     try:
         nulls = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema.fields)
         for d in dates:
-            spark.sql(
-                f"INSERT OVERWRITE TABLE {name} PARTITION ({DATE_COLUMN} = DATE'{d.isoformat()}') "
-                f"SELECT {nulls} WHERE false"
-            )
+            value = "NULL" if d is None else f"DATE'{d.isoformat()}'"
+            spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({DATE_COLUMN} = {value}) SELECT {nulls} WHERE false")
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 

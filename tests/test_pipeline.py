@@ -166,3 +166,16 @@ def test_state_is_rebuilt_when_a_writer_died_before_updating_it(spark):
     result = fresh.run("p", at(8))
     assert (result.range_lo, result.range_hi) == (at(6), at(8))
     assert ids(fresh.read("p")) == list(range(8))
+
+
+def test_repair_loads_rows_committed_after_their_window(spark):
+    rows = [txn(i, at(i), committed=at(i + (5 if i % 4 == 0 else 0.1))) for i in range(30)]
+    store = _store(spark)
+    store.declare(_pipe(source_table(spark, rows)), at(10))
+    store.replay("p", at(10), at(25))
+    loaded = set(ids(store.read("p")))
+    assert 12 not in loaded and 13 in loaded  # row 12 committed five minutes after its window
+    first = store.repair("p", at(40))
+    assert ids(store.read("p")) == list(range(25))
+    assert first.rows_loaded == 25 - len(loaded)
+    assert store.repair("p", at(41)).rows_loaded == 0

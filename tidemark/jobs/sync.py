@@ -143,6 +143,28 @@ def sync_incremental(
     return store.read(PIPELINE)
 
 
+LATE_ROW_REPAIR_SQL = f"""
+WITH s AS (SELECT min(txn_ts) AS st FROM txn_source WHERE committed_at <= TIMESTAMPTZ '2025-12-01 00:00:00+00')
+SELECT {_COPY_COLUMNS} FROM txn_source, s
+WHERE txn_ts >= s.st AND txn_ts < TIMESTAMPTZ '2026-01-01 00:00:00+00'
+  AND committed_at <= TIMESTAMPTZ '2026-01-01 00:00:00+00'
+"""
+
+
+def late_row_repair(
+    spark: SparkSession,
+    root: str,
+    first_tick: datetime = datetime(2025, 12, 1, tzinfo=UTC),
+    last_tick: datetime = datetime(2026, 1, 1, tzinfo=UTC),
+) -> DataFrame:
+    """Incremental sync, then one repair run that loads every late row it missed."""
+    store = _store(spark, "late_row_repair")
+    store.declare(_pipeline(root, "1 minute"), first_tick)
+    store.replay(PIPELINE, first_tick, last_tick)
+    store.repair(PIPELINE, last_tick)
+    return store.read(PIPELINE)
+
+
 SYNC_INFLIGHT_GUARD_SQL = _incremental_sql(60_000_000, 600_000_000, "2025-12-01 00:00:00+00", "2026-01-01 00:00:00+00")
 
 

@@ -626,6 +626,63 @@ class PipelineStore:
         self._append_events(name, gen, st, events(committed, ledger.COMMIT, F.coalesce(F.col("n"), F.lit(0))), done)
         return last_batch - base
 
+    # Window tables up to this many rows are broadcast; larger ones are joined
+    # by a shuffle. Their size is fixed by the time span, not by the data.
+    BROADCAST_WINDOWS = 2_000_000
+
+    def repair(self, name: str, as_of: datetime | None = None) -> RunResult:
+        """Load rows that committed after their window had been loaded.
+
+        The ledger says when each window was loaded (the latest commit
+        covering it, earlier repairs included); every row below the mark
+        that is visible now but committed after that moment is appended as
+        one repair batch, so the copy again holds every visible row of
+        ``[start, mark)`` exactly once.
+        """
+        as_of = as_utc(as_of or datetime.now(timezone.utc))
+        d, gen = self._definition(name)
+        st = self._state(name)
+        if st.open_intent:
+            raise ValueError("the last run is not committed; call run() to finish it first")
+        if st.mark is None or d["time_interval"] == SEQUENCE:
+            return RunResult(name, None, None, None, 0, skipped=True)
+        step = interval_micros(d["time_interval"])
+        commits = self.runs(name).where(F.col("event") == F.lit(ledger.COMMIT))
+        span = commits.agg(F.unix_micros(F.min("range_lo")), F.unix_micros(F.max("range_hi"))).collect()[0]
+        lo_us, hi_us = span[0], span[1]
+        windows = (
+            commits.where(F.col("range_hi") > F.col("range_lo"))
+            .select(
+                F.explode(
+                    F.sequence(
+                        F.unix_micros("range_lo") - F.pmod(F.unix_micros("range_lo"), F.lit(step)),
+                        F.unix_micros("range_hi") - F.lit(1),
+                        F.lit(step),
+                    )
+                ).alias("w"),
+                F.unix_micros("logged_at").alias("at"),
+            )
+            .groupBy("w")
+            .agg(F.max("at").alias("loaded_at"))
+        )
+        if (hi_us - lo_us) // step + 1 <= self.BROADCAST_WINDOWS:
+            windows = F.broadcast(windows)
+        ts = F.col(d["time_column"])
+        rows = self._source(d, as_of).where((ts >= ts_lit(from_micros(lo_us))) & (ts < ts_lit(from_micros(hi_us))))
+        w_us = F.unix_micros(ts) - F.pmod(F.unix_micros(ts), F.lit(step))
+        missed = (
+            rows.withColumn("w", w_us)
+            .join(windows, "w", "inner")
+            .where(F.unix_micros(F.col(d["commit_column"])) > F.col("loaded_at"))
+            .drop("w", "loaded_at")
+        )
+        lo, hi = from_micros(lo_us), from_micros(hi_us)
+        batch = st.top_batch + 1
+        st = self._log(name, gen, [(batch, ledger.INTENT, lo, hi, None, as_of)], st)
+        loaded = self._write(d, gen, batch, self._shape(d, missed), replace=False)
+        self._log(name, gen, [(batch, ledger.COMMIT, lo, hi, loaded, as_of)], st)
+        return RunResult(name, batch, lo, hi, loaded)
+
     # ---------------------------------------------------------------- readers
     def read(self, name: str, with_partitions: bool = False) -> DataFrame:
         """Committed rows of a pipeline's target; uncommitted batches hidden."""

@@ -114,3 +114,11 @@ def test_change_to_a_row_without_time_empties_the_null_partition(spark):
     copy = read_partitioned(spark, path, MUTABLE_SCHEMA, with_date=True)
     assert copy.where(F.col("txn_date").isNull()).count() == 0
     assert ids(copy) == [1, 2]
+
+
+def test_merge_tie_with_nulls_is_still_an_error(spark):
+    path = _copy(spark, [mrow(1, at(10, D1))])
+    a = mrow(1, at(1, D1), updated=at(0, D3), merchant=None)
+    b = mrow(1, at(1, D1), updated=at(0, D3), merchant="B")
+    with pytest.raises(Exception):
+        maintain.merge_into(spark, path, mutable_rows(spark, [a, b]))

@@ -24,16 +24,21 @@ def latest_change_per_key(changes: DataFrame, key: str, order_by: str) -> DataFr
     """One row per key: the row with the greatest ``order_by``.
 
     Two different rows sharing a key's greatest ``order_by`` make the job
-    fail rather than pick one silently.
+    fail rather than pick one silently. Both steps are aggregates with
+    map-side combine, so a key holding many changes is never gathered into
+    one task.
     """
-    w = Window.partitionBy(key)
-    top = F.max(order_by).over(w)
-    ranked = changes.withColumn("_top", top).where(F.col(order_by) == F.col("_top")).dropDuplicates()
-    ranked = ranked.withColumn("_n", F.count(F.lit(1)).over(w))
-    checked = ranked.withColumn(
+    cols = changes.columns
+    tops = changes.groupBy(key).agg(F.max(order_by).alias("_top"))
+    at_top = changes.join(tops, key).where(F.col(order_by) == F.col("_top")).select(*cols)
+    per_key = at_top.groupBy(key).agg(
+        F.countDistinct(F.struct(*[F.col(c) for c in cols if c != key])).alias("_n"),
+        F.max(F.struct(*[c for c in cols if c != key])).alias("_row"),
+    )
+    checked = per_key.withColumn(
         "_ok", F.when(F.col("_n") > 1, F.raise_error(F.lit(f"two changes share the latest {order_by} of one {key}")))
     )
-    return checked.where(F.col("_ok").isNull()).drop("_top", "_n", "_ok")
+    return checked.where(F.col("_ok").isNull()).select(key, "_row.*").select(*cols)
 
 
 def upsert(target: DataFrame, changes: DataFrame, key: str = "txn_id") -> DataFrame:
@@ -108,9 +113,10 @@ def change_problems(log: DataFrame) -> DataFrame:
 
     Checks in order: an op other than I, U or D; another row with the same
     ``seq`` that differs; an insert or update with part of its image missing.
+    Copies per ``seq`` are counted by an aggregate and joined back.
     """
     rows = log.distinct()
-    copies = F.count(F.lit(1)).over(Window.partitionBy("seq"))
+    copies = rows.groupBy("seq").agg(F.count(F.lit(1)).alias("_copies"))
     missing = None
     for c in IMAGE_COLUMNS:
         missing = F.col(c).isNull() if missing is None else (missing | F.col(c).isNull())
@@ -119,7 +125,8 @@ def change_problems(log: DataFrame) -> DataFrame:
         .when(F.col("_copies") > 1, F.lit("conflicting_seq"))
         .when(F.col("op").isin("I", "U") & missing, F.lit("missing_image"))
     )
-    return rows.withColumn("_copies", copies).withColumn("reason", reason).drop("_copies")
+    joined = rows.join(copies, rows["seq"].eqNullSafe(copies["seq"]), "left").drop(copies["seq"])
+    return joined.withColumn("reason", reason).drop("_copies")
 
 
 def change_stats(log: DataFrame) -> DataFrame:
@@ -137,11 +144,17 @@ def _same(a: Column, b: Column) -> Column:
 def diff(target: DataFrame, source: DataFrame, key: str = "txn_id") -> DataFrame:
     """Classify each key as insert, delete, update or same.
 
-    One full outer join on the key; every copy row is compared with the
-    source row (NULLs equal), then reduced per key by an aggregate.
+    Copy rows are first reduced to distinct rows with their counts (repeats
+    of a key collapse map-side), then joined to the source by key and
+    compared column by column (NULLs equal), then reduced per key.
     """
     cols = [c for c in source.columns if c != key]
-    t = target.where(F.col(key).isNotNull()).select(key, *[F.col(c).alias(f"t_{c}") for c in cols], F.lit(1).alias("_in_t"))
+    t = (
+        target.where(F.col(key).isNotNull())
+        .groupBy(key, *cols)
+        .agg(F.count(F.lit(1)).alias("_copies"))
+        .select(key, *[F.col(c).alias(f"t_{c}") for c in cols], "_copies")
+    )
     s = source.select(key, *[F.col(c).alias(f"s_{c}") for c in cols], F.lit(1).alias("_in_s"))
     j = t.join(s, key, "full_outer")
     same = None
@@ -149,9 +162,9 @@ def diff(target: DataFrame, source: DataFrame, key: str = "txn_id") -> DataFrame
         eq = _same(F.col(f"t_{c}"), F.col(f"s_{c}"))
         same = eq if same is None else (same & eq)
     per_key = j.groupBy(key).agg(
-        F.count("_in_t").alias("target_copies"),
+        F.coalesce(F.sum("_copies"), F.lit(0)).cast("long").alias("target_copies"),
         F.max("_in_s").alias("in_source"),
-        F.max(F.when(F.col("_in_t").isNotNull() & ~same, 1)).alias("differs"),
+        F.max(F.when(F.col("_copies").isNotNull() & ~same, 1)).alias("differs"),
     )
     change = (
         F.when(F.col("target_copies") == 0, F.lit("insert"))

@@ -177,12 +177,12 @@ def latest_per_customer(txns: DataFrame) -> DataFrame:
 def duplicate_txn_report(txns: DataFrame) -> DataFrame:
     """Transaction ids stored more than once, and how many distinct rows.
 
-    One shuffle by ``txn_id``: the following aggregations group by keys that
-    include ``txn_id``, so they reuse that partitioning.
+    Two aggregates, both combined map-side: identical copies collapse per
+    full row first (hashed on every column, so one id with many different
+    rows still spreads out), then rows collapse per id.
     """
     cols = txns.columns
-    by_id = txns.repartition("txn_id")
-    distinct_rows = by_id.groupBy(*cols).agg(_rows().alias("n"))
+    distinct_rows = txns.groupBy(*cols).agg(_rows().alias("n"))
     return (
         distinct_rows.groupBy("txn_id")
         .agg(

@@ -122,3 +122,12 @@ def test_merge_tie_with_nulls_is_still_an_error(spark):
     b = mrow(1, at(1, D1), updated=at(0, D3), merchant="B")
     with pytest.raises(Exception):
         maintain.merge_into(spark, path, mutable_rows(spark, [a, b]))
+
+
+def test_version_history_of_a_hot_key_split_across_partitions(spark):
+    # One key holds every change, so it spans all range partitions.
+    rows = [change(i, "U" if i % 7 else "D", 42, at(i), at(i)) for i in range(1, 301)]
+    hist = mut.version_history(changes_frame(spark, rows), partitions=6)
+    got = {r["seq"]: r["valid_to"] for r in hist.collect()}
+    expected = {i: at(i + 1).replace(tzinfo=None) if i < 300 else None for i in range(1, 301) if i % 7}
+    assert got == expected

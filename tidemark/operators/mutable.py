@@ -89,17 +89,26 @@ def state_as_of(target: DataFrame, log: DataFrame, instant: datetime) -> DataFra
     return apply_changes(target, log.where(F.col("changed_at") < ts_lit(instant)))
 
 
-def version_history(log: DataFrame) -> DataFrame:
+def version_history(log: DataFrame, partitions: int | None = None) -> DataFrame:
     """Row versions with validity intervals, from valid changes.
 
     Each insert or update opens a version that the key's next valid change
-    (of any op) closes; deletes open none. The window is partitioned by key,
-    so each task orders only the few changes of its keys.
+    (of any op) closes; deletes open none. Changes are range-partitioned by
+    (key, seq), so even a key holding a large share of the log is split
+    across tasks: each task closes versions within its range, and the first
+    change of each key in the next range closes the last version before it.
     """
     valid = valid_changes(log)
-    w = Window.partitionBy("txn_id").orderBy("seq")
-    nxt = valid.withColumn("valid_to", F.lead("changed_at").over(w))
-    return nxt.where(F.col("op") != F.lit("D")).select(
+    n = partitions or int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = valid.repartitionByRange(n, "txn_id", "seq").withColumn("_pid", F.spark_partition_id())
+    w = Window.partitionBy("_pid", "txn_id").orderBy("seq")
+    local = ranged.withColumn("_next", F.lead("changed_at").over(w))
+    firsts = ranged.groupBy("_pid", "txn_id").agg(F.min(F.struct("seq", "changed_at")).alias("_f"))
+    carry = firsts.select((F.col("_pid") - 1).alias("_pid"), "txn_id", F.col("_f.changed_at").alias("_carry"))
+    closed = local.join(carry, ["_pid", "txn_id"], "left").withColumn(
+        "valid_to", F.coalesce(F.col("_next"), F.col("_carry"))
+    )
+    return closed.where(F.col("op") != F.lit("D")).select(
         "seq",
         *TXN_COLUMNS,
         F.col("changed_at").alias("valid_from"),

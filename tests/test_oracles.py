@@ -25,7 +25,7 @@ REPORTS = _pairs(
 LEDGER = _pairs(
     ledger,
     ["sync_status", "sync_run_history", "sync_next_window", "stalled_syncs", "ledger_gaps_overlaps", "failed_runs",
-     "rows_loaded_by_day"],
+     "rows_loaded_by_day", "commit_delay_by_pipeline"],
 )
 MUTABLE = _pairs(
     mutable,

@@ -167,3 +167,21 @@ FROM c GROUP BY 1, 2
 def rows_loaded_by_day(spark: SparkSession, root: str) -> DataFrame:
     """Commits and rows written per sync and UTC day, from the ledger."""
     return ledger.rows_loaded_by_day(_tables(spark, root)[1])
+
+
+COMMIT_DELAY_BY_PIPELINE_SQL = f"""
+WITH c AS (SELECT pipeline_name, batch_id, min(logged_at) AS first_at, max(range_hi) AS hi
+           FROM sync_runs WHERE event = 'commit' GROUP BY 1, 2),
+d AS (SELECT pipeline_name, (epoch_us(first_at) - epoch_us(hi)) / 1e6 AS delay FROM c)
+SELECT p.pipeline_name, p.time_interval, count(d.delay) AS commits,
+       avg(d.delay) AS avg_delay_seconds, max(d.delay) AS max_delay_seconds,
+       count(*) FILTER (WHERE d.delay >= ({_STEP}) / 1e6) AS slow_commits
+FROM sync_pipelines p LEFT JOIN d USING (pipeline_name)
+GROUP BY p.pipeline_name, p.time_interval
+"""
+
+
+def commit_delay_by_pipeline(spark: SparkSession, root: str) -> DataFrame:
+    """Per sync: commits, mean and greatest delay after window close, and slow commits."""
+    pipelines, runs = _tables(spark, root)
+    return ledger.commit_delays(pipelines, runs)

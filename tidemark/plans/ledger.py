@@ -227,3 +227,40 @@ def rows_loaded_by_day(runs: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.coalesce(F.col("c.rows"), F.lit(0))), F.lit(0)).cast("long").alias("rows_loaded"),
         F.count(F.when(F.col("c.rows") == 0, 1)).alias("empty_runs"),
     )
+
+
+def commit_delays(pipelines: DataFrame, runs: DataFrame) -> DataFrame:
+    """How long after its window closed each pipeline committed it.
+
+    Per declared pipeline: committed batches, mean and greatest delay from a
+    batch's ``range_hi`` to its first commit, and how many took at least one
+    interval, which is the lateness a reader of that pipeline must allow for.
+    """
+    first_commit = (
+        runs.where(F.col("event") == F.lit(COMMIT))
+        .groupBy("pipeline_name", "batch_id")
+        .agg(F.min("logged_at").alias("at"), F.max("range_hi").alias("hi"))
+    )
+    delay = (F.unix_micros("at") - F.unix_micros("hi")) / F.lit(1_000_000.0)
+    step = interval_micros_expr(F.col("time_interval")) / F.lit(1_000_000.0)
+    per_pipe = first_commit.groupBy("pipeline_name").agg(
+        F.count(F.lit(1)).alias("commits"),
+        F.avg(delay).alias("avg_delay_seconds"),
+        F.max(delay).alias("max_delay_seconds"),
+    )
+    slow = first_commit.join(pipelines.select("pipeline_name", step.alias("step")), "pipeline_name").groupBy(
+        "pipeline_name"
+    ).agg(F.count(F.when(delay >= F.col("step"), 1)).alias("slow_commits"))
+    return (
+        pipelines.select("pipeline_name", "time_interval")
+        .join(per_pipe, "pipeline_name", "left")
+        .join(slow, "pipeline_name", "left")
+        .select(
+            "pipeline_name",
+            "time_interval",
+            F.coalesce(F.col("commits"), F.lit(0)).cast("long").alias("commits"),
+            "avg_delay_seconds",
+            "max_delay_seconds",
+            F.coalesce(F.col("slow_commits"), F.lit(0)).cast("long").alias("slow_commits"),
+        )
+    )

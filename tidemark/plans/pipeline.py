@@ -222,7 +222,9 @@ class PipelineStore:
 
     def generation(self, name: str) -> str | None:
         text = fs.read_text(self.spark, f"{self._pipe_dir(name)}/CURRENT")
-        return text.strip() or None if text is not None else None
+        if text is None:
+            return None
+        return text.strip() or None
 
     def pipeline_names(self) -> list[str]:
         return sorted(n for n, is_dir in fs.list_dir(self.spark, f"{self.root}/_sync") if is_dir and self.generation(n))

@@ -124,10 +124,13 @@ def test_merge_tie_with_nulls_is_still_an_error(spark):
         maintain.merge_into(spark, path, mutable_rows(spark, [a, b]))
 
 
-def test_version_history_of_a_hot_key_split_across_partitions(spark):
-    # One key holds every change, so it spans all range partitions.
-    rows = [change(i, "U" if i % 7 else "D", 42, at(i), at(i)) for i in range(1, 301)]
-    hist = mut.version_history(changes_frame(spark, rows), partitions=6)
-    got = {r["seq"]: r["valid_to"] for r in hist.collect()}
-    expected = {i: at(i + 1).replace(tzinfo=None) if i < 300 else None for i in range(1, 301) if i % 7}
+def test_version_history_of_a_hot_key_split_across_chunks(spark):
+    # One key holds every change, so it spans many chunks; one chunk has no change of it.
+    rows = [change(i, "U" if i % 7 else "D", 42, at(i), at(i)) for i in range(1, 301) if not 120 <= i < 180]
+    rows += [change(i, "U", 43, at(i), at(i)) for i in range(120, 180)]
+    hist = mut.version_history(changes_frame(spark, rows), chunk=50)
+    got = {r["seq"]: r["valid_to"] for r in hist.where("txn_id = 42").collect()}
+    kept = [i for i in range(1, 301) if not 120 <= i < 180]
+    following = dict(zip(kept, kept[1:] + [None]))
+    expected = {i: (at(following[i]).replace(tzinfo=None) if following[i] else None) for i in kept if i % 7}
     assert got == expected

@@ -51,8 +51,14 @@ def upsert(target: DataFrame, changes: DataFrame, key: str = "txn_id") -> DataFr
 
 
 def valid_changes(log: DataFrame) -> DataFrame:
-    """Changes with a known op, one row per ``seq`` (repeats are copies)."""
-    return log.where(F.col("op").isin(*VALID_OPS)).dropDuplicates(["seq"])
+    """Changes with a known op, one row per ``seq`` (repeats are copies).
+
+    If copies of a ``seq`` differ, the greatest row is kept, so every
+    evaluation of the log makes the same choice.
+    """
+    others = [c for c in log.columns if c != "seq"]
+    one = log.where(F.col("op").isin(*VALID_OPS)).groupBy("seq").agg(F.max(F.struct(*others)).alias("_c"))
+    return one.select("seq", *[F.col(f"_c.{c}").alias(c) for c in others]).select(*log.columns)
 
 
 def final_change_per_key(log: DataFrame) -> DataFrame:
@@ -89,23 +95,25 @@ def state_as_of(target: DataFrame, log: DataFrame, instant: datetime) -> DataFra
     return apply_changes(target, log.where(F.col("changed_at") < ts_lit(instant)))
 
 
-def version_history(log: DataFrame, partitions: int | None = None) -> DataFrame:
+def version_history(log: DataFrame, chunk: int = 1_000_000) -> DataFrame:
     """Row versions with validity intervals, from valid changes.
 
     Each insert or update opens a version that the key's next valid change
-    (of any op) closes; deletes open none. Changes are range-partitioned by
-    (key, seq), so even a key holding a large share of the log is split
-    across tasks: each task closes versions within its range, and the first
-    change of each key in the next range closes the last version before it.
+    (of any op) closes; deletes open none. Changes are grouped by key and by
+    fixed-width ``seq`` chunks; since ``seq`` values are unique, no group
+    holds more than ``chunk`` rows however many changes one key has. A
+    version is closed by the next change in its group or, for a group's last
+    change, by the first change of the key's next non-empty chunk.
     """
-    valid = valid_changes(log)
-    n = partitions or int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = valid.repartitionByRange(n, "txn_id", "seq").withColumn("_pid", F.spark_partition_id())
-    w = Window.partitionBy("_pid", "txn_id").orderBy("seq")
-    local = ranged.withColumn("_next", F.lead("changed_at").over(w))
-    firsts = ranged.groupBy("_pid", "txn_id").agg(F.min(F.struct("seq", "changed_at")).alias("_f"))
-    carry = firsts.select((F.col("_pid") - 1).alias("_pid"), "txn_id", F.col("_f.changed_at").alias("_carry"))
-    closed = local.join(carry, ["_pid", "txn_id"], "left").withColumn(
+    valid = valid_changes(log).withColumn("_chunk", F.floor(F.col("seq") / F.lit(chunk)))
+    local = valid.withColumn("_next", F.lead("changed_at").over(Window.partitionBy("txn_id", "_chunk").orderBy("seq")))
+    firsts = valid.groupBy("txn_id", "_chunk").agg(F.min(F.struct("seq", "changed_at")).alias("_f"))
+    carry = firsts.select(
+        "txn_id",
+        "_chunk",
+        F.lead("_f.changed_at").over(Window.partitionBy("txn_id").orderBy("_chunk")).alias("_carry"),
+    )
+    closed = local.join(carry, ["txn_id", "_chunk"], "left").withColumn(
         "valid_to", F.coalesce(F.col("_next"), F.col("_carry"))
     )
     return closed.where(F.col("op") != F.lit("D")).select(

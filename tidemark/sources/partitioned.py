@@ -64,6 +64,9 @@ def replace_dates(
     full = T.StructType(schema.fields + [T.StructField(DATE_COLUMN, T.DateType())])
     staged = spark.read.schema(full).parquet(stage)
     kept = set(_date_list(staged))
+    stray = kept - set(affected)
+    if stray:
+        raise ValueError(f"rows for dates outside the rewrite: {sorted(map(str, stray))[:5]}")
     (
         staged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

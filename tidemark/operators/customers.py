@@ -12,11 +12,11 @@ def _posted():
 
 
 def _one_row_per_id(customers: DataFrame) -> DataFrame:
-    """One (name, country) per non-null customer id; any of its rows."""
+    """One (name, country) per non-null customer id: the least of its rows."""
     return (
         customers.where(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
-        .agg(F.first(F.struct(F.col("name").alias("customer_name"), "country")).alias("c"))
+        .agg(F.min(F.struct(F.col("name").alias("customer_name"), "country")).alias("c"))
         .select("customer_id", "c.customer_name", "c.country")
     )
 

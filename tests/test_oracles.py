@@ -17,7 +17,8 @@ REPORTS = _pairs(
     [
         "daily_volume", "top_merchants", "customer_ltv", "latest_transactions", "monthly_volume",
         "hourly_volume", "category_volume", "country_status_volume", "currency_mix", "daily_status_volume",
-        "merchant_daily_volume", "top_merchants_per_country", "top_customers", "duplicate_txn_report", "latest_per_customer",
+        "merchant_daily_volume", "top_merchants_per_country", "top_customers", "duplicate_txn_report", "latest_per_customer", "customer_ltv_by_id",
+        "customers_without_posted",
         "orphan_customer_txns", "namesake_customers", "source_range_scan", "window_load_sizes",
         "window_batch_counts", "freshness_by_interval", "missed_late_rows",
     ],

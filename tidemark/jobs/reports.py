@@ -225,7 +225,8 @@ CUSTOMER_LTV_BY_ID_SQL = """
 SELECT t.customer_id, c.name AS customer_name, c.country, t.num_txns, t.lifetime_txn_usd
 FROM (SELECT customer_id, count(*) AS num_txns, CAST(sum(amount_usd) AS DECIMAL(20,2)) AS lifetime_txn_usd
       FROM txn_source WHERE status = 'POSTED' GROUP BY customer_id) t
-JOIN (SELECT customer_id, any_value(name) AS name, any_value(country) AS country
+JOIN (SELECT customer_id, min({"a": name IS NOT NULL, "n": name, "b": country IS NOT NULL, "c": country}).n AS name,
+             min({"a": name IS NOT NULL, "n": name, "b": country IS NOT NULL, "c": country}).c AS country
       FROM shop_customers WHERE customer_id IS NOT NULL GROUP BY customer_id) c USING (customer_id)
 """
 
@@ -237,7 +238,8 @@ def customer_ltv_by_id(spark: SparkSession, root: str) -> DataFrame:
 
 CUSTOMERS_WITHOUT_POSTED_SQL = """
 SELECT c.customer_id, c.name AS customer_name, c.country, coalesce(o.n, 0) AS other_txns
-FROM (SELECT customer_id, any_value(name) AS name, any_value(country) AS country
+FROM (SELECT customer_id, min({"a": name IS NOT NULL, "n": name, "b": country IS NOT NULL, "c": country}).n AS name,
+             min({"a": name IS NOT NULL, "n": name, "b": country IS NOT NULL, "c": country}).c AS country
       FROM shop_customers WHERE customer_id IS NOT NULL GROUP BY customer_id) c
 LEFT JOIN (SELECT customer_id, count(*) AS n FROM txn_source GROUP BY customer_id) o USING (customer_id)
 WHERE NOT EXISTS (SELECT 1 FROM txn_source t WHERE t.customer_id = c.customer_id AND t.status = 'POSTED')

@@ -35,7 +35,7 @@ MUTABLE = _pairs(
 )
 SYNC = _pairs(
     sync,
-    ["sync_backfill", "backfill_daily_volume", "reconcile_counts", "sync_incremental", "sync_inflight_guard",
+    ["sync_backfill", "backfill_daily_volume", "reconcile_counts", "reconcile_by_day", "sync_incremental", "sync_inflight_guard",
      "sync_catch_up", "sync_reset", "linked_row_count", "late_row_repair"],
 )
 TABLES = _pairs(

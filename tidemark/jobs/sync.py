@@ -108,6 +108,23 @@ def reconcile_counts(spark: SparkSession, root: str) -> DataFrame:
     return rep.reconcile(load(spark, root, "txn_source"), copy)
 
 
+RECONCILE_BY_DAY_SQL = """
+WITH v AS (SELECT * FROM txn_source WHERE committed_at <= TIMESTAMPTZ '2026-01-01 00:00:00+00'),
+c AS (SELECT * FROM v WHERE txn_ts >= (SELECT min(txn_ts) FROM v) AND txn_ts < TIMESTAMPTZ '2026-01-01 00:00:00+00'),
+s AS (SELECT CAST(timezone('UTC', txn_ts) AS DATE) AS txn_date, count(*) AS n FROM txn_source GROUP BY 1),
+t AS (SELECT CAST(timezone('UTC', txn_ts) AS DATE) AS txn_date, count(*) AS n FROM c GROUP BY 1)
+SELECT txn_date, coalesce(s.n, 0) AS source_rows, coalesce(t.n, 0) AS target_rows,
+       coalesce(s.n, 0) - coalesce(t.n, 0) AS missing_rows
+FROM s FULL OUTER JOIN t USING (txn_date)
+"""
+
+
+def reconcile_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC date, rows of the source and of its backfilled copy as written."""
+    _, copy = backfilled_copy(spark, root)
+    return rep.reconcile_by_day(load(spark, root, "txn_source"), copy)
+
+
 def _incremental_sql(interval_us: int, late_us: int, t0: str, t1: str) -> str:
     floor_t0 = f"((epoch_us(TIMESTAMPTZ '{t0}') - {late_us}) // {interval_us}) * {interval_us}"
     floor_t1 = f"((epoch_us(TIMESTAMPTZ '{t1}') - {late_us}) // {interval_us}) * {interval_us}"

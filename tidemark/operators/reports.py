@@ -79,6 +79,21 @@ def reconcile(source: DataFrame, target: DataFrame) -> DataFrame:
     return source.agg(_rows().alias("source_rows")).crossJoin(target.agg(_rows().alias("target_rows")))
 
 
+def reconcile_by_day(source: DataFrame, target: DataFrame) -> DataFrame:
+    """Rows per UTC date in the source and in its copy, and the difference.
+
+    Both sides are reduced to one row per date before the full outer join,
+    so the join handles a few hundred rows per year of data.
+    """
+    day = utc_date(F.col("txn_ts")).alias("txn_date")
+    s = source.groupBy(day).agg(_rows().alias("source_rows"))
+    t = target.groupBy(utc_date(F.col("txn_ts")).alias("txn_date")).agg(_rows().alias("target_rows"))
+    j = s.join(t, "txn_date", "full_outer")
+    src_n = F.coalesce(F.col("source_rows"), F.lit(0)).cast("long")
+    tgt_n = F.coalesce(F.col("target_rows"), F.lit(0)).cast("long")
+    return j.select("txn_date", src_n.alias("source_rows"), tgt_n.alias("target_rows"), (src_n - tgt_n).alias("missing_rows"))
+
+
 def profile(txns: DataFrame, size_text: str) -> DataFrame:
     """Receipt of a table: row count, first and last UTC dates, stored size."""
     return txns.agg(

@@ -31,12 +31,14 @@ def latest_change_per_key(changes: DataFrame, key: str, order_by: str) -> DataFr
     cols = changes.columns
     tops = changes.groupBy(key).agg(F.max(order_by).alias("_top"))
     at_top = changes.join(tops, key).where(F.col(order_by) == F.col("_top")).select(*cols)
-    per_key = at_top.groupBy(key).agg(
-        F.countDistinct(F.struct(*[F.col(c) for c in cols if c != key])).alias("_n"),
-        F.max(F.struct(*[c for c in cols if c != key])).alias("_row"),
-    )
+    row = F.struct(*[c for c in cols if c != key])
+    per_key = at_top.groupBy(key).agg(F.max(row).alias("_row"), F.min(row).alias("_low"))
     checked = per_key.withColumn(
-        "_ok", F.when(F.col("_n") > 1, F.raise_error(F.lit(f"two changes share the latest {order_by} of one {key}")))
+        "_ok",
+        F.when(
+            ~F.col("_row").eqNullSafe(F.col("_low")),
+            F.raise_error(F.lit(f"two changes share the latest {order_by} of one {key}")),
+        ),
     )
     return checked.where(F.col("_ok").isNull()).select(key, "_row.*").select(*cols)
 

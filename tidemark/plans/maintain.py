@@ -6,7 +6,7 @@ Three strategies for sources that update and delete rows:
 * :func:`reload_recent` - replace the last N days with the source's rows;
 * :func:`apply_change_log` - apply a log of inserts, updates and deletes.
 
-Each computes the affected dates (only partition names reach the driver),
+Each computes the affected dates (only partition names reach the Spark driver),
 builds those dates' new content from the copy and the changes, and swaps it
 in with :func:`tidemark.sources.partitioned.replace_dates`.
 """

@@ -179,3 +179,16 @@ def test_repair_loads_rows_committed_after_their_window(spark):
     assert ids(store.read("p")) == list(range(25))
     assert first.rows_loaded == 25 - len(loaded)
     assert store.repair("p", at(41)).rows_loaded == 0
+
+
+def test_replay_with_ticks_coarser_than_windows_equals_live_runs(spark):
+    rows = [txn(i, at(i * 0.6), committed=at(i * 0.6 + (i % 5) * 0.7)) for i in range(50)]
+    path = source_table(spark, rows)
+    live, replayed = _store(spark), _store(spark)
+    for s in (live, replayed):
+        s.declare(_pipe(path, "5 minutes"), at(5))
+    for minute in range(6, 31, 2):
+        live.run("p", at(minute))
+    replayed.replay("p", at(5), at(30), every=timedelta(minutes=2))
+    assert ids(live.read("p")) == ids(replayed.read("p"))
+    assert _ledger(live) == _ledger(replayed)

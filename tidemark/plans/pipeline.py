@@ -572,21 +572,34 @@ class PipelineStore:
         def floor_c(c):
             return c - F.pmod(c, F.lit(step))
 
-        t = F.col("id") * F.lit(e)
-        ticks = self.spark.range(k_first, k_last + 1).select(
-            t.alias("t"), floor_c(t - F.lit(late)).alias("h"), floor_c(t - F.lit(e) - F.lit(late)).alias("hp")
-        )
-        changes = ticks.where((F.col("h") > F.col("hp")) & (F.col("h") > F.lit(mark)))
-        # One row per tick that closes a window: bounded by the schedule's
-        # length, not by the data, so numbering it in one ordered pass is cheap.
-        batches = changes.select(
-            (F.lit(base) + F.row_number().over(Window.orderBy("h"))).cast("long").alias("batch_id"),
-            "t",
-            "h",
-            F.greatest(F.col("hp"), F.lit(mark)).alias("lo"),
-        )
-        last = batches.orderBy(F.col("batch_id").desc()).limit(1).collect()[0]
-        last_batch, last_lo, last_hi = int(last["batch_id"]), from_micros(last["lo"]), from_micros(last["h"])
+        if step % e == 0 and late % e == 0 and mark % step == 0:
+            # Ticks are at least as fine as windows and aligned with them, so
+            # window i after the mark closes at the tick mark + i*step + late.
+            n = (h_last - mark) // step
+            h = F.lit(mark) + F.col("id") * F.lit(step)
+            batches = self.spark.range(1, n + 1).select(
+                (F.lit(base) + F.col("id")).cast("long").alias("batch_id"),
+                (h + F.lit(late)).alias("t"),
+                h.alias("h"),
+                (h - F.lit(step)).alias("lo"),
+            )
+            last_batch, last_lo, last_hi = base + n, from_micros(h_last - step), from_micros(h_last)
+        else:
+            t = F.col("id") * F.lit(e)
+            ticks = self.spark.range(k_first, k_last + 1).select(
+                t.alias("t"), floor_c(t - F.lit(late)).alias("h"), floor_c(t - F.lit(e) - F.lit(late)).alias("hp")
+            )
+            changes = ticks.where((F.col("h") > F.col("hp")) & (F.col("h") > F.lit(mark)))
+            # One row per tick that closes a window: bounded by the schedule's
+            # length, not by the data, so numbering it in one ordered pass is cheap.
+            batches = changes.select(
+                (F.lit(base) + F.row_number().over(Window.orderBy("h"))).cast("long").alias("batch_id"),
+                "t",
+                "h",
+                F.greatest(F.col("hp"), F.lit(mark)).alias("lo"),
+            )
+            last = batches.orderBy(F.col("batch_id").desc()).limit(1).collect()[0]
+            last_batch, last_lo, last_hi = int(last["batch_id"]), from_micros(last["lo"]), from_micros(last["h"])
         if resuming and last_batch != st.top_batch:
             raise ValueError("an interrupted replay must be rerun with the same schedule")
 

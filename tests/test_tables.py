@@ -78,3 +78,16 @@ def test_clustered_table_prunes_dates_and_pushes_time_filter(spark):
     plan = scan._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "PushedFilters" in plan and "txn_ts" in plan
     assert scan.count() == 2
+
+
+def test_refresh_visibility_and_live_insert_flows(spark):
+    from tidemark.jobs import sync
+
+    root = new_workspace(spark, "test_refresh")
+    path = source_table(spark, [txn(i, at(i)) for i in range(5)])
+    spark.read.parquet(path).write.parquet(f"{root}/txn_source")
+    counts = sync.refresh_visibility(spark, root, "txn_source", [txn(100, at(50)), txn(101, at(51))]).collect()[0]
+    assert (counts["before_refresh"], counts["after_refresh"]) == (5, 7)
+    lake = new_workspace(spark, "test_live")
+    latest = sync.live_insert(spark, f"{root}/txn_source", lake, [txn(200, at(60.5))], at(60))
+    assert [r["txn_id"] for r in latest.collect()] == [200, 101, 100, 4, 3]

@@ -91,3 +91,13 @@ def test_refresh_visibility_and_live_insert_flows(spark):
     lake = new_workspace(spark, "test_live")
     latest = sync.live_insert(spark, f"{root}/txn_source", lake, [txn(200, at(60.5))], at(60))
     assert [r["txn_id"] for r in latest.collect()] == [200, 101, 100, 4, 3]
+
+
+def test_append_frame_matches_columns_by_name(spark):
+    from tidemark.sources.tables import append_frame
+
+    path = source_table(spark, [txn(1, at(0))])
+    extra = spark.createDataFrame([txn(2, at(1))], SOURCE_SCHEMA)
+    shuffled = extra.select(*reversed(extra.columns))  # same columns, another order
+    append_frame(shuffled, path, SOURCE_SCHEMA, SOURCE_REQUIRED)
+    assert sorted(r["txn_id"] for r in read_table(spark, path).collect()) == [1, 2]

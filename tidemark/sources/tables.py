@@ -133,11 +133,6 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
     writer.parquet(path)
 
 
-def create_empty(spark: SparkSession, schema: T.StructType, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Create an empty table folder for ``schema`` (a shadow of a source)."""
-    write_table(spark.createDataFrame([], schema), path, partition_by)
-
-
 def with_date(df: DataFrame, ts_col: str = "txn_ts", name: str = DATE_COLUMN) -> DataFrame:
     """Add the UTC calendar date of ``ts_col``, the partition column of copies."""
     return df.withColumn(name, utc_date(F.col(ts_col)))
@@ -192,6 +187,3 @@ def readable_size(n: int) -> str:
         value /= 1024
     return f"{n} bytes"
 
-
-def ts_column(name: str) -> Column:
-    return F.col(name).cast("timestamp")

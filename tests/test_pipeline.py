@@ -136,7 +136,7 @@ def test_interrupted_replay_is_completed_by_rerunning_it(spark):
     real_write = crashed._write
 
     def failing_write(d, gen, batch, rows, replace=True):
-        real_write(d, gen, batch, rows.where(F.col("txn_id") % 2 == 0), replace)
+        real_write(d, gen, batch, rows.where(F.col("txn_ts") < at(9)), replace)
         raise RuntimeError("executor lost")
 
     crashed._write = failing_write

@@ -31,7 +31,7 @@ def test_copy_equals_source_below_mark(spark, steps, interval):
         if crash:
             batch, lo, hi = store.begin("p", clock)
             part = store.source("p", clock).where((F.col("txn_ts") >= lo) & (F.col("txn_ts") < hi))
-            store.write_batch("p", batch, part.where(F.col("txn_id") % 3 == 0))
+            store.write_batch("p", batch, part.where(F.col("txn_ts") < lo + (hi - lo) / 2))
             clock = clock + timedelta(minutes=1)
         store.run("p", clock)
     mark = store.status("p").collect()[0]["last_processed_time"]

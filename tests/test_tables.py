@@ -101,3 +101,17 @@ def test_append_frame_matches_columns_by_name(spark):
     shuffled = extra.select(*reversed(extra.columns))  # same columns, another order
     append_frame(shuffled, path, SOURCE_SCHEMA, SOURCE_REQUIRED)
     assert sorted(r["txn_id"] for r in read_table(spark, path).collect()) == [1, 2]
+
+
+def test_analyze_stores_column_statistics_in_the_catalog(spark):
+    from tidemark.jobs.tables import analyze
+
+    path = source_table(spark, [txn(i, at(i)) for i in range(7)])
+    analyze(spark, path, "tidemark_stats_probe")
+    try:
+        desc = {r[0]: r[1] for r in spark.sql("DESCRIBE TABLE EXTENDED tidemark_stats_probe txn_id").collect()}
+        assert desc["min"] == "0" and desc["max"] == "6" and desc["num_nulls"] == "0"
+        table = {r[0]: r[1] for r in spark.sql("DESCRIBE TABLE EXTENDED tidemark_stats_probe").collect()}
+        assert "7 rows" in table["Statistics"]
+    finally:
+        spark.sql("DROP TABLE IF EXISTS tidemark_stats_probe")

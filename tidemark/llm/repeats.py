@@ -110,6 +110,13 @@ class Hashed:
         return _mixed((self.sums[n:] - self.sums[:-n]) * _INVERSE[: len(self.sums) - n])
 
 
+def gram_hashes(values: np.ndarray, n: int) -> np.ndarray:
+    """A hash of each ``n`` neighbouring values, for sequences of any length."""
+    last = len(values) - n + 1
+    parts = [Hashed(values[lo : min(lo + CHUNK, last) + n - 1]).grams(n) for lo in range(0, max(last, 0), CHUNK)]
+    return np.concatenate(parts) if parts else np.zeros(0, U64)
+
+
 def stretches(unit: Unit, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
     """Triggers, context hashes, first windows, places of the trigger after them, and numbers of windows."""
     last = len(symbols) - unit.length + 1
@@ -278,7 +285,8 @@ def find_repeats(docs: DataFrame, bodies: DataFrame, unit: Unit, keep_first: boo
     hash of the text where rows share an id, then an earlier place.
     """
     seen = identified(docs).select("doc", "text").mapInArrow(_scan(unit), "gram long, context long, doc long, at long, lead int, windows int")
-    shared = seen.groupBy("gram").count().where("count > 1").select("gram")
+    # Counts are saved before they are joined, so that Spark can split the join of a very common trigger.
+    shared = saved(seen.groupBy("gram").count().where("count > 1").select("gram"), "repeats-shared")
     near = saved(seen.join(shared, "gram", "left_semi"), "repeats-near")
     first = F.min(F.struct("doc", "at", "lead", "windows")).alias("first")
     contexts = saved(near.groupBy("gram", "context").agg(F.count("*").alias("n"), first), "repeats-contexts")
@@ -288,7 +296,7 @@ def find_repeats(docs: DataFrame, bodies: DataFrame, unit: Unit, keep_first: boo
         whole = whole.where("doc != first.doc or at != first.at")
     whole = whole.select("doc", "at", "windows")
 
-    variants = contexts.groupBy("gram").agg(F.count("*").alias("variants")).where("variants > 1")
+    variants = saved(contexts.groupBy("gram").agg(F.count("*").alias("variants")).where("variants > 1"), "repeats-variants")
     asked = contexts.join(variants, "gram").select("gram", "first.*", (F.col("variants") > CROWD).alias("crowded"))
     asked = asked.groupBy("doc").agg(F.collect_list(F.struct("gram", "at", "lead", "windows", "crowded")).alias("asked"))
     cells = bodies.join(asked, "doc").select("doc", "body", "asked")
@@ -298,7 +306,7 @@ def find_repeats(docs: DataFrame, bodies: DataFrame, unit: Unit, keep_first: boo
     partly = grouped.mapInArrow(_compare(unit, keep_first), "doc long, at long, windows int")
     crowd = cells.where("symbols is null").select("gram", "doc", "at", "windows")
     firsts = crowd.groupBy("gram").agg(F.count("*").alias("n"), F.min(F.struct("doc", "at")).alias("first")).where("n > 1")
-    crowded = crowd.join(firsts, "gram")
+    crowded = crowd.join(saved(firsts, "repeats-firsts"), "gram")
     if keep_first:
         crowded = crowded.where("doc != first.doc or at != first.at")
     return whole.unionByName(partly).unionByName(crowded.select("doc", "at", "windows"))

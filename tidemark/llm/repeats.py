@@ -285,6 +285,7 @@ def find_repeats(docs: DataFrame, bodies: DataFrame, unit: Unit, keep_first: boo
     hash of the text where rows share an id, then an earlier place.
     """
     seen = identified(docs).select("doc", "text").mapInArrow(_scan(unit), "gram long, context long, doc long, at long, lead int, windows int")
+    seen = saved(seen, "repeats-seen")  # read twice, and scanning texts costs most
     # Counts are saved before they are joined, so that Spark can split the join of a very common trigger.
     shared = saved(seen.groupBy("gram").count().where("count > 1").select("gram"), "repeats-shared")
     near = saved(seen.join(shared, "gram", "left_semi"), "repeats-near")

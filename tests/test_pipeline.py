@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import at, ids, mrow, source_table, txn, write
+from tidemark.plans import ledger
 from tidemark.plans.pipeline import PipelineStore, TimeIntervalPipeline, sequence_pipeline
 from tidemark.session import new_workspace
 from tidemark.sources.tables import MUTABLE_SCHEMA, SOURCE_SCHEMA
@@ -135,8 +136,8 @@ def test_interrupted_replay_is_completed_by_rerunning_it(spark):
     # Simulate a crash after the intents and part of the data were written.
     real_write = crashed._write
 
-    def failing_write(d, gen, batch, rows, replace=True):
-        real_write(d, gen, batch, rows.where(F.col("txn_ts") < at(9)), replace)
+    def failing_write(d, gen, batch, rows):
+        real_write(d, gen, batch, rows.where(F.col("txn_ts") < at(9)))
         raise RuntimeError("executor lost")
 
     crashed._write = failing_write
@@ -192,3 +193,57 @@ def test_replay_with_ticks_coarser_than_windows_equals_live_runs(spark):
     replayed.replay("p", at(5), at(30), every=timedelta(minutes=2))
     assert ids(live.read("p")) == ids(replayed.read("p"))
     assert _ledger(live) == _ledger(replayed)
+
+
+@pytest.mark.parametrize("written", [False, True])
+def test_interrupted_repair_is_done_again_in_place(spark, monkeypatch, written):
+    rows = [txn(i, at(i), committed=at(i + (5 if i % 4 == 0 else 0.1))) for i in range(30)]
+    store = _store(spark)
+    store.declare(_pipe(source_table(spark, rows)), at(10))
+    store.replay("p", at(10), at(25))
+    write_rows = store._write
+
+    def crash(*args):
+        if written:
+            write_rows(*args)
+        raise OSError("stopped for the test")
+
+    monkeypatch.setattr(store, "_write", crash)
+    with pytest.raises(OSError, match="stopped"):
+        store.repair("p", at(40))
+    fresh = PipelineStore(spark, store.root)
+    fresh.run("p", at(40))
+    assert ids(fresh.read("p")) == list(range(30))
+    assert ledger.gaps_and_overlaps(fresh.runs()).count() == 0
+
+
+def test_overlapping_runs_load_their_window_once(spark, monkeypatch):
+    store = _store(spark)
+    store.declare(_pipe(source_table(spark, [txn(i, at(i)) for i in range(20)])), at(10))
+    write_rows, other = store._write, PipelineStore(spark, store.root)
+
+    def slow(*args):
+        other.run("p", at(15))  # the next tick starts while this run has not written yet
+        return write_rows(*args)
+
+    monkeypatch.setattr(store, "_write", slow)
+    store.run("p", at(15))
+    assert ids(store.read("p")) == list(range(15))
+    assert len(_ledger(store)) == 2
+    other.run("p", at(18))
+    assert ids(other.read("p")) == list(range(18))
+
+
+def test_a_new_process_needs_the_transform(spark):
+    path = source_table(spark, [txn(i, at(i)) for i in range(20)])
+    def even(df):
+        return df.where("txn_id % 2 = 0")
+
+    store = _store(spark)
+    store.declare(TimeIntervalPipeline("p", path, "copy", "1 minute", transform=even), at(10))
+    fresh = PipelineStore(spark, store.root)
+    with pytest.raises(RuntimeError, match="use_transform"):
+        fresh.run("p", at(15))
+    fresh.use_transform("p", even)
+    fresh.run("p", at(15))
+    assert ids(fresh.read("p")) == [0, 2, 4, 6, 8, 10, 12, 14]

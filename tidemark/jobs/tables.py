@@ -65,15 +65,17 @@ SELECT * FROM (VALUES
 def write_if_complete(df: DataFrame, path: str, required) -> tuple[DataFrame, bool]:
     """Count NULLs per required column, then write only if there are none.
 
-    The write itself also checks every row (a NULL fails its task), so a
-    row arriving between the count and the write still cannot get in; a
-    failed write publishes no file and leaves the destination as it was.
+    The rows are first written beside the destination, where a NULL fails its
+    task, so a row arriving after the count cannot get in. Only a complete
+    table replaces the destination; a failed write leaves it as it was.
     """
     counts = null_counts(df, list(required))
     rows = counts.collect()
     if any(r["null_rows"] for r in rows):
         return counts, False
-    require_not_null(df, list(required), table=path).write.mode("overwrite").parquet(path)
+    staged = f"{new_workspace(df.sparkSession, 'staged')}/table"
+    require_not_null(df, list(required), table=path).write.parquet(staged)
+    df.sparkSession.read.schema(df.schema).parquet(staged).write.mode("overwrite").parquet(path)
     return counts, True
 
 

@@ -23,24 +23,20 @@ IMAGE_COLUMNS = TXN_COLUMNS[1:]
 def latest_change_per_key(changes: DataFrame, key: str, order_by: str) -> DataFrame:
     """One row per key: the row with the greatest ``order_by``.
 
-    Two different rows sharing a key's greatest ``order_by`` make the job
-    fail rather than pick one silently. Both steps are aggregates with
-    map-side combine, so a key holding many changes is never gathered into
-    one task.
+    Two rows sharing a key's greatest ``order_by`` make the job fail rather
+    than pick one silently, and so does a change without a key or order. The
+    steps are aggregates with map-side combine, so a key holding many changes
+    is never gathered into one task.
     """
     cols = changes.columns
-    tops = changes.groupBy(key).agg(F.max(order_by).alias("_top"))
-    at_top = changes.join(tops, key).where(F.col(order_by) == F.col("_top")).select(*cols)
+    usable = F.col(key).isNotNull() & F.col(order_by).isNotNull()
+    known = changes.withColumn(key, F.when(usable, F.col(key)).otherwise(F.raise_error(F.lit(f"a change has no {key} or {order_by}"))))
+    tops = known.groupBy(key).agg(F.max(order_by).alias("_top"))
+    at_top = known.join(tops, key).where(F.col(order_by) == F.col("_top")).select(*cols)
     row = F.struct(*[c for c in cols if c != key])
-    per_key = at_top.groupBy(key).agg(F.max(row).alias("_row"), F.min(row).alias("_low"))
-    checked = per_key.withColumn(
-        "_ok",
-        F.when(
-            ~F.col("_row").eqNullSafe(F.col("_low")),
-            F.raise_error(F.lit(f"two changes share the latest {order_by} of one {key}")),
-        ),
-    )
-    return checked.where(F.col("_ok").isNull()).select(key, "_row.*").select(*cols)
+    per_key = at_top.groupBy(key).agg(F.max(row).alias("_row"), F.count(F.lit(1)).alias("_n"))
+    tie = F.raise_error(F.lit(f"two changes share the latest {order_by} of one {key}"))
+    return per_key.where(F.when(F.col("_n") > 1, tie.cast("boolean")).otherwise(F.lit(True))).select(key, "_row.*").select(*cols)
 
 
 def upsert(target: DataFrame, changes: DataFrame, key: str = "txn_id") -> DataFrame:

@@ -19,8 +19,8 @@ from tidemark.functions.timegrid import utc_date, utc_text
 DISTINCT_RSD = 0.01
 # Quantile accuracy: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
-# Columns whose estimated distinct count is at most this get an exact count.
-EXACT_DISTINCT_LIMIT = 200
+# Registers (as a power of two) of the sketches behind column statistics; small counts come out exact.
+DISTINCT_REGISTERS = 14
 
 
 def approx_daily_customers(txns: DataFrame) -> DataFrame:
@@ -67,9 +67,8 @@ def _as_text(col, dtype: T.DataType):
 def column_statistics(df: DataFrame) -> DataFrame:
     """Nulls, bounds and distinct counts of every column, in one scan.
 
-    Distinct counts come from HyperLogLog++; columns whose estimate is small
-    are counted exactly in a second, equally bounded pass (their sets are
-    small by construction), so low-cardinality columns are exact.
+    Distinct counts come from sketches of fixed size, which hold a few hundred
+    values exactly and estimate beyond that.
     """
     fields = df.schema.fields
     aggs = []
@@ -79,16 +78,11 @@ def column_statistics(df: DataFrame) -> DataFrame:
             F.count(F.when(c.isNull(), 1)).alias(f"n{i}"),
             _as_text(F.min(c), f.dataType).alias(f"lo{i}"),
             _as_text(F.max(c), f.dataType).alias(f"hi{i}"),
-            F.approx_count_distinct(c, DISTINCT_RSD).alias(f"d{i}"),
+            F.hll_sketch_estimate(F.hll_sketch_agg(c.cast("string"), DISTINCT_REGISTERS)).alias(f"d{i}"),
         ]
     wide = df.agg(*aggs).collect()[0]
-    small = [i for i, _ in enumerate(fields) if wide[f"d{i}"] <= EXACT_DISTINCT_LIMIT]
-    exact = {}
-    if small:
-        row = df.agg(*[F.size(F.collect_set(F.col(f"`{fields[i].name}`"))).alias(f"e{i}") for i in small]).collect()[0]
-        exact = {i: row[f"e{i}"] for i in small}
     rows = [
-        (f.name, int(wide[f"n{i}"]), wide[f"lo{i}"], wide[f"hi{i}"], int(exact.get(i, wide[f"d{i}"])))
+        (f.name, int(wide[f"n{i}"]), wide[f"lo{i}"], wide[f"hi{i}"], int(wide[f"d{i}"]))
         for i, f in enumerate(fields)
     ]
     schema = "column_name string, null_count bigint, min_value string, max_value string, distinct_count bigint"

@@ -62,7 +62,7 @@ def window_batch_counts(txns: DataFrame, intervals=STANDARD_INTERVALS) -> DataFr
         "time_interval",
         "windows",
         "rows",
-        (F.col("rows") / F.col("windows")).cast("double").alias("rows_per_window"),
+        F.try_divide("rows", "windows").cast("double").alias("rows_per_window"),
         "max_rows",
     )
 

@@ -22,6 +22,10 @@ from tidemark.functions.timegrid import interval_micros_expr, to_micros
 
 INTENT = "intent"
 COMMIT = "commit"
+# A repair adds late rows below the mark: it covers no range of its own, so its
+# events are kept apart from those of window loads.
+REPAIR = "repair"
+REPAIRED = "repaired"
 
 
 def _events(runs: DataFrame) -> DataFrame:

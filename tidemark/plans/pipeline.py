@@ -159,6 +159,7 @@ class _State:
     committed_batch: int
     open_batches: int = 0
     seq: int = 0
+    repairing: bool = False  # the open intent is a repair
 
     def to_json(self) -> str:
         def us(t):
@@ -166,25 +167,25 @@ class _State:
 
         return json.dumps(
             [self.top_batch, self.open_intent, us(self.open_lo), us(self.open_hi), us(self.mark),
-             self.committed_batch, self.open_batches, self.seq]
+             self.committed_batch, self.open_batches, self.seq, self.repairing]
         )
 
     @staticmethod
     def from_json(text: str) -> "_State":
-        top, is_open, lo, hi, mark, cb, n_open, seq = json.loads(text)
+        top, is_open, lo, hi, mark, cb, n_open, seq, repairing = json.loads(text)
 
         def t(v):
             return from_micros(v) if v is not None else None
 
-        return _State(top, is_open, t(lo), t(hi), t(mark), cb, n_open, seq)
+        return _State(top, is_open, t(lo), t(hi), t(mark), cb, n_open, seq, repairing)
 
     def after(self, batch: int, event: str, lo: datetime | None, hi: datetime | None) -> "_State":
         """The state once one more event of ``batch`` is in the ledger."""
-        if event == ledger.INTENT:
+        if event in (ledger.INTENT, ledger.REPAIR):
             top = max(self.top_batch, batch)
             n_open = self.open_batches + (1 if batch > self.committed_batch else 0)
             if batch == top:
-                return _State(top, True, lo, hi, self.mark, self.committed_batch, n_open, self.seq)
+                return _State(top, True, lo, hi, self.mark, self.committed_batch, n_open, self.seq, event == ledger.REPAIR)
             return _State(top, self.open_intent, self.open_lo, self.open_hi, self.mark, self.committed_batch, n_open, self.seq)
         cb = max(self.committed_batch, batch)
         mark = max(self.mark, hi) if self.mark is not None and hi is not None else (hi or self.mark)
@@ -274,9 +275,22 @@ class PipelineStore:
         self._created.update({self._gen_dir(pipeline.name, gen), target})
         if pipeline.transform is not None:
             self._transforms[pipeline.name] = pipeline.transform
+            fs.write_text(self.spark, self._transform_mark(pipeline.name, gen), "declared with a transform")
         fs.write_text(self.spark, f"{self._pipe_dir(pipeline.name)}/CURRENT", gen)
         return self.run(pipeline.name, as_of, lateness=lateness)
 
+    def _transform_mark(self, name: str, gen: str) -> str:
+        return f"{self._gen_dir(name, gen)}/TRANSFORM"
+
+    def use_transform(self, name: str, transform: Callable[[DataFrame], DataFrame]) -> None:
+        """Give this process the transform that a pipeline was declared with.
+
+        A function cannot be kept with the pipeline's files, so a new process
+        passes it again; until then runs of the pipeline fail rather than
+        copy untransformed rows.
+        """
+        self._transforms[name] = transform
+
     def _definition(self, name: str) -> tuple[dict, str]:
         gen = self.generation(name)
         if not gen:
@@ -343,7 +357,7 @@ class PipelineStore:
         seqs = [int(n.split("=", 1)[1]) for n, d in fs.list_dir(self.spark, self._runs_path(name, gen)) if d and n.startswith("seq=")]
         seq = max(seqs, default=0)
         runs = self.runs(name)
-        is_commit = F.col("event") == F.lit(ledger.COMMIT)
+        is_commit = F.col("event").isin(ledger.COMMIT, ledger.REPAIRED)
         r = runs.agg(
             F.max("batch_id").alias("top"),
             F.max(F.when(is_commit, F.col("batch_id"))).alias("cb"),
@@ -356,19 +370,27 @@ class PipelineStore:
         if top == cb:
             return _State(top, False, None, None, mark, cb, 0, seq)
         open_batches = (
-            runs.where((F.col("batch_id") > F.lit(cb)) & (F.col("event") == F.lit(ledger.INTENT)))
+            runs.where((F.col("batch_id") > F.lit(cb)) & F.col("event").isin(ledger.INTENT, ledger.REPAIR))
             .select("batch_id")
             .distinct()
             .count()
         )
         b = (
-            runs.where((F.col("batch_id") == F.lit(top)) & (F.col("event") == F.lit(ledger.INTENT)))
-            .agg(F.min(F.struct(F.unix_micros("range_lo").alias("lo"), F.unix_micros("range_hi").alias("hi"))).alias("b"))
+            runs.where((F.col("batch_id") == F.lit(top)) & F.col("event").isin(ledger.INTENT, ledger.REPAIR))
+            .agg(
+                F.min(
+                    F.struct(
+                        F.unix_micros("range_lo").alias("lo"),
+                        F.unix_micros("range_hi").alias("hi"),
+                        (F.col("event") == F.lit(ledger.REPAIR)).alias("repair"),
+                    )
+                ).alias("b")
+            )
             .collect()[0]["b"]
         )
         if b is None:
             return _State(top, False, None, None, mark, cb, open_batches, seq)
-        return _State(top, True, from_micros(b["lo"]), from_micros(b["hi"]), mark, cb, open_batches, seq)
+        return _State(top, True, from_micros(b["lo"]), from_micros(b["hi"]), mark, cb, open_batches, seq, b["repair"])
 
     def _append_events(self, name: str, gen: str, st: _State, events: DataFrame, new_state: _State) -> _State:
         """Write events to the next numbered ledger folder, then the state file."""
@@ -381,6 +403,8 @@ class PipelineStore:
     def _log(self, name: str, gen: str, events: list[tuple], st: _State | None = None) -> _State:
         st = st or self._state(name)
         rows = [(name, b, ev, lo, hi, n, at) for (b, ev, lo, hi, n, at) in events]
+        if events[-1][1] in (ledger.COMMIT, ledger.REPAIRED) and events[-1][0] <= st.committed_batch:
+            return st  # an overlapping run has committed this batch
         new = st
         for b, ev, lo, hi, _, _ in events:
             new = new.after(b, ev, lo, hi)
@@ -397,6 +421,8 @@ class PipelineStore:
         schema = T.StructType.fromJson(json.loads(d["target_schema"]))
         cols = [f.name for f in schema.fields]
         transform = self._transforms.get(d["pipeline_name"])
+        if transform is None and fs.exists(self.spark, self._transform_mark(d["pipeline_name"], d["generation"])):
+            raise RuntimeError(f"pipeline {d['pipeline_name']!r} has a transform; pass it to use_transform() first")
         if transform is None:
             rows = rows.select(*cols)
         else:
@@ -404,7 +430,7 @@ class PipelineStore:
             rows = transform(rows.select(*src_cols)).select(*cols)
         return rows
 
-    def _write(self, d: dict, gen: str, batch: int, rows: DataFrame, replace: bool = True) -> int:
+    def _write(self, d: dict, gen: str, batch: int, rows: DataFrame) -> int:
         ts = d["date_column"] or d["time_column"]
         obs = Observation(f"sync_{uuid.uuid4().hex[:8]}")
         out = (
@@ -416,15 +442,11 @@ class PipelineStore:
         # ones into evenly sized files; sorting by time clusters each file so
         # its min/max statistics skip it in range scans.
         out = out.hint("rebalance", DATE_COLUMN).sortWithinPartitions(DATE_COLUMN, ts)
-        # A new batch owns (date, batch) partitions nobody has written, so it
-        # appends. A retry uses dynamic overwrite, which replaces exactly the
-        # partitions it produces: whatever a failed attempt left is swapped
-        # out and earlier batches of the same day are never touched.
-        writer = out.write.partitionBy(DATE_COLUMN, BATCH_COLUMN)
-        if replace:
-            writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        else:
-            writer = writer.mode("append")
+        # Dynamic overwrite replaces exactly the (date, batch) partitions it
+        # produces. Whatever a failed attempt left is swapped out, and if two
+        # runs overlap on one batch, the last to finish replaces the other's
+        # copy of the same range, so its rows are there once.
+        writer = out.write.partitionBy(DATE_COLUMN, BATCH_COLUMN).mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.target_path(d["target_relation"], gen))
         try:
             return int(obs.get["rows"])
@@ -456,6 +478,9 @@ class PipelineStore:
         st = self._state(name)
         if st.open_batches > 1:
             raise RuntimeError(f"an interrupted replay of {name!r} is open; rerun replay() with the same schedule")
+        if st.repairing:
+            self.repair(name, as_of)
+            st = self._state(name)
         retried = False
         if st.open_intent:
             batch, lo, hi, retried = st.top_batch, st.open_lo, st.open_hi, True
@@ -479,7 +504,7 @@ class PipelineStore:
             self._log(name, gen, [(batch, ledger.INTENT, lo, hi, None, as_of)])
         ts = F.col(d["time_column"])
         rows = self._source(d, as_of).where((ts >= ts_lit(lo)) & (ts < ts_lit(hi)))
-        loaded = self._write(d, gen, batch, self._shape(d, rows), replace=retried)
+        loaded = self._write(d, gen, batch, self._shape(d, rows))
         self._log(name, gen, [(batch, ledger.COMMIT, lo, hi, loaded, as_of)])
         return RunResult(name, batch, lo, hi, loaded, retried=retried)
 
@@ -503,7 +528,7 @@ class PipelineStore:
             batch = st.top_batch + 1
             self._log(name, gen, [(batch, ledger.INTENT, lo, hi, None, as_of)])
         rows = self._source(d, None).where((seq >= ts_lit(lo)) & (seq < ts_lit(hi)))
-        loaded = self._write(d, gen, batch, self._shape(d, rows), replace=retried)
+        loaded = self._write(d, gen, batch, self._shape(d, rows))
         self._log(name, gen, [(batch, ledger.COMMIT, lo, hi, loaded, as_of)])
         return RunResult(name, batch, lo, hi, loaded, retried=retried)
 
@@ -515,6 +540,9 @@ class PipelineStore:
         """
         d, gen = self._definition(name)
         st = self._state(name)
+        if st.repairing:
+            self.repair(name, as_of)
+            st = self._state(name)
         if st.open_intent:
             return st.top_batch, st.open_lo, st.open_hi
         lo = st.mark
@@ -628,7 +656,7 @@ class PipelineStore:
         rows = src.where((ts >= ts_lit(from_micros(mark))) & (ts < ts_lit(from_micros(h_last))))
         if d["commit_column"]:
             rows = rows.where(F.unix_micros(F.col(d["commit_column"])) <= tick_us)
-        self._write(d, gen, last_batch, self._shape(d, rows), replace=resuming)
+        self._write(d, gen, last_batch, self._shape(d, rows))
 
         written = self.spark.read.parquet(self.target_path(d["target_relation"], gen)).where(
             F.col(BATCH_COLUMN) == F.lit(last_batch)
@@ -641,10 +669,6 @@ class PipelineStore:
         self._append_events(name, gen, st, events(committed, ledger.COMMIT, F.coalesce(F.col("n"), F.lit(0))), done)
         return last_batch - base
 
-    # Window tables up to this many rows are broadcast; larger ones are joined
-    # by a shuffle. Their size is fixed by the time span, not by the data.
-    BROADCAST_WINDOWS = 2_000_000
-
     def repair(self, name: str, as_of: datetime | None = None) -> RunResult:
         """Load rows that committed after their window had been loaded.
 
@@ -652,17 +676,18 @@ class PipelineStore:
         covering it, earlier repairs included); every row below the mark
         that is visible now but committed after that moment is appended as
         one repair batch, so the copy again holds every visible row of
-        ``[start, mark)`` exactly once.
+        ``[start, mark)`` exactly once. A repair that was interrupted is done
+        again in place, by this method or by the next :meth:`run`.
         """
         as_of = as_utc(as_of or datetime.now(timezone.utc))
         d, gen = self._definition(name)
         st = self._state(name)
-        if st.open_intent:
+        if st.open_intent and not st.repairing:
             raise ValueError("the last run is not committed; call run() to finish it first")
         if st.mark is None or d["time_interval"] == SEQUENCE:
             return RunResult(name, None, None, None, 0, skipped=True)
         step = interval_micros(d["time_interval"])
-        commits = self.runs(name).where(F.col("event") == F.lit(ledger.COMMIT))
+        commits = self.runs(name).where(F.col("event").isin(ledger.COMMIT, ledger.REPAIRED))
         span = commits.agg(F.unix_micros(F.min("range_lo")), F.unix_micros(F.max("range_hi"))).collect()[0]
         lo_us, hi_us = span[0], span[1]
         windows = (
@@ -680,8 +705,6 @@ class PipelineStore:
             .groupBy("w")
             .agg(F.max("at").alias("loaded_at"))
         )
-        if (hi_us - lo_us) // step + 1 <= self.BROADCAST_WINDOWS:
-            windows = F.broadcast(windows)
         ts = F.col(d["time_column"])
         rows = self._source(d, as_of).where((ts >= ts_lit(from_micros(lo_us))) & (ts < ts_lit(from_micros(hi_us))))
         w_us = F.unix_micros(ts) - F.pmod(F.unix_micros(ts), F.lit(step))
@@ -692,11 +715,12 @@ class PipelineStore:
             .drop("w", "loaded_at")
         )
         lo, hi = from_micros(lo_us), from_micros(hi_us)
-        batch = st.top_batch + 1
-        st = self._log(name, gen, [(batch, ledger.INTENT, lo, hi, None, as_of)], st)
-        loaded = self._write(d, gen, batch, self._shape(d, missed), replace=False)
-        self._log(name, gen, [(batch, ledger.COMMIT, lo, hi, loaded, as_of)], st)
-        return RunResult(name, batch, lo, hi, loaded)
+        retried, batch = st.repairing, st.top_batch if st.repairing else st.top_batch + 1
+        if not retried:
+            self._log(name, gen, [(batch, ledger.REPAIR, lo, hi, None, as_of)], st)
+        loaded = self._write(d, gen, batch, self._shape(d, missed))
+        self._log(name, gen, [(batch, ledger.REPAIRED, lo, hi, loaded, as_of)])
+        return RunResult(name, batch, lo, hi, loaded, retried=retried)
 
     # ---------------------------------------------------------------- readers
     def read(self, name: str, with_partitions: bool = False) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import DAY, at, change, changes_frame, ids, mrow, mutable_rows
+from tidemark.jobs.mutable import split_changes
 from tidemark.operators import mutable as mut
 from tidemark.plans import maintain
 from tidemark.session import new_workspace
@@ -134,3 +135,17 @@ def test_version_history_of_a_hot_key_split_across_chunks(spark):
     following = dict(zip(kept, kept[1:] + [None]))
     expected = {i: (at(following[i]).replace(tzinfo=None) if following[i] else None) for i in kept if i % 7}
     assert got == expected
+
+
+def test_changes_that_pass_validation_keep_their_repeats(spark):
+    log = changes_frame(spark, [change(1, "I", 1, at(0), at(1)), change(1, "I", 1, at(0), at(1)), change(2, "X", 2, at(0), at(2)), change(3, "D", 1, None, at(3))])
+    passed, quarantine = split_changes(log, new_workspace(spark, "test_split"))
+    assert sorted(r.seq for r in passed.collect()) == [1, 1, 3]
+    assert [(r.seq, r.reason) for r in quarantine.collect()] == [(2, "unknown_op")]
+
+
+def test_diff_tells_apart_where_a_null_stands(spark):
+    target = spark.createDataFrame([(1, None, "x"), (2, "a", "b"), (2, "a", "b"), (3, "a", "b")], "txn_id long, p string, q string")
+    source = spark.createDataFrame([(1, "x", None), (2, "a", "b"), (4, "a", "b")], "txn_id long, p string, q string")
+    got = {r.txn_id: (r.change, r.target_copies) for r in mut.diff(target, source).collect()}
+    assert got == {1: ("update", 1), 2: ("same", 2), 3: ("delete", 1), 4: ("insert", 0)}

@@ -19,7 +19,7 @@ REPORTS = _pairs(
         "hourly_volume", "category_volume", "country_status_volume", "currency_mix", "daily_status_volume",
         "merchant_daily_volume", "top_merchants_per_country", "top_customers", "duplicate_txn_report", "latest_per_customer", "customer_ltv_by_id",
         "customers_without_posted",
-        "orphan_customer_txns", "namesake_customers", "source_range_scan", "window_load_sizes",
+        "signup_cohort_retention", "orphan_customer_txns", "namesake_customers", "source_range_scan", "window_load_sizes",
         "window_batch_counts", "freshness_by_interval", "missed_late_rows",
     ],
 )
@@ -31,7 +31,7 @@ LEDGER = _pairs(
 MUTABLE = _pairs(
     mutable,
     ["merge_upsert", "rolling_reload", "cdc_apply", "state_as_of", "version_history", "validate_change_log",
-     "target_source_diff", "cdc_change_stats", "sequence_sync"],
+     "target_source_diff", "cdc_change_stats", "pending_settlement_times", "sequence_sync"],
 )
 SYNC = _pairs(
     sync,

@@ -24,6 +24,16 @@ def test_stream_copy_survives_restart_without_loss_or_repeats(spark):
     assert ids(spark.read.parquet(f"{ws}/out")) == [1, 1, 2, 3]
 
 
+def test_a_backlog_is_copied_in_batches_of_limited_size(spark):
+    ws = new_workspace(spark, "test_backlog")
+    schema = nullable(SOURCE_SCHEMA)
+    for i in range(3):
+        _land(spark, [txn(i, at(i))], schema, f"{ws}/in")
+    query = st.stream_copy(spark, f"{ws}/in", schema, f"{ws}/out", f"{ws}/ckpt", files_per_batch=1)
+    assert [p.numInputRows for p in query.recentProgress if p.numInputRows] == [1, 1, 1]
+    assert ids(spark.read.parquet(f"{ws}/out")) == [0, 1, 2]
+
+
 def test_stream_totals_count_late_rows(spark):
     ws = new_workspace(spark, "test_totals")
     schema = nullable(SOURCE_SCHEMA)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -53,6 +55,14 @@ def test_discovery_sees_added_and_removed_tables_and_refuses_writes(spark):
     assert catalog.discover() == ["a"]
 
 
+def test_a_linked_table_without_files_has_no_rows(spark):
+    root = new_workspace(spark, "test_link_empty")
+    spark.range(3).write.parquet(f"{root}/a")
+    Path(root.removeprefix("file:"), "empty").mkdir()
+    catalog = LinkedCatalog(spark, root, prefix="t_link_empty")
+    assert {r["table_name"]: r["row_count"] for r in catalog.row_counts().collect()} == {"a": 3, "empty": 0}
+
+
 def test_compaction_leaves_at_most_n_files_per_date_and_same_rows(spark):
     rows = [mrow(i, at(i * 97)) for i in range(200)] + [mrow(999, None)]
     path = f"{new_workspace(spark, 'test_compact')}/copy"

@@ -136,14 +136,22 @@ SELECT * FROM r WHERE reason IS NOT NULL
 def validate_change_log(spark: SparkSession, root: str) -> DataFrame:
     """Quarantine change-log rows that cannot be applied, with the reason.
 
-    The quarantine is written as a table; the rows that pass are what an
-    apply step would read next.
+    The quarantine and the rows that pass are written as two tables; an apply
+    step reads the second.
     """
     configure(spark)
-    checked = mut.change_problems(load(spark, root, "txn_changes"))
-    quarantine = f"{new_workspace(spark, 'validate_change_log')}/quarantine"
-    checked.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine)
-    return spark.read.parquet(quarantine).select("seq", "txn_id", "op", "reason")
+    folder = new_workspace(spark, "validate_change_log")
+    return split_changes(load(spark, root, "txn_changes"), folder)[1].select("seq", "txn_id", "op", "reason")
+
+
+def split_changes(log: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Write ``log`` as ``passed``, unchanged, and ``quarantine``, distinct rows with a reason; return both."""
+    spark, quarantine, passed = log.sparkSession, f"{folder}/quarantine", f"{folder}/passed"
+    mut.change_problems(log).where(F.col("reason").isNotNull()).write.parquet(quarantine)
+    held = spark.read.parquet(quarantine)
+    same = [log[c].eqNullSafe(held[c]) for c in log.columns]
+    log.join(held, same, "left_anti").write.parquet(passed)
+    return spark.read.parquet(passed), held
 
 
 TARGET_SOURCE_DIFF_SQL = """
@@ -185,6 +193,28 @@ def cdc_change_stats(spark: SparkSession, root: str) -> DataFrame:
     return mut.change_stats(load(spark, root, "txn_changes"))
 
 
+PENDING_SETTLEMENT_TIMES_SQL = """
+WITH v AS (SELECT DISTINCT ON (seq) * FROM txn_changes WHERE op IN ('I', 'U', 'D')),
+m AS (SELECT *, coalesce(op IN ('I', 'U') AND status = 'PENDING', false) AS pending FROM v),
+s AS (SELECT *, pending AND NOT coalesce(lag(pending) OVER (PARTITION BY txn_id ORDER BY seq), false) AS begins FROM m),
+e AS (SELECT b.category, b.changed_at,
+             (SELECT min(x.seq) FROM s x WHERE x.txn_id = b.txn_id AND x.seq > b.seq AND NOT x.pending) AS end_seq
+      FROM s b WHERE b.begins),
+o AS (SELECT e.category, CASE WHEN end_seq IS NULL THEN 'OPEN' WHEN v.op = 'D' THEN 'DELETED' ELSE v.status END AS outcome,
+             epoch_us(v.changed_at) - epoch_us(e.changed_at) AS us
+      FROM e LEFT JOIN v ON v.seq = e.end_seq)
+SELECT category, outcome, count(*) AS spells, sum(us) / count(us) / 3600000000.0::DOUBLE AS mean_hours,
+       max(us) / 3600000000.0::DOUBLE AS max_hours
+FROM o GROUP BY 1, 2
+"""
+
+
+def pending_settlement_times(spark: SparkSession, root: str) -> DataFrame:
+    """How long transactions stay pending, and how that ends."""
+    configure(spark)
+    return mut.pending_times(load(spark, root, "txn_changes"))
+
+
 SEQUENCE_SYNC_SQL = f"""
 SELECT {_COLS} FROM txn_mutable WHERE updated_at >= TIMESTAMPTZ '2025-12-17 00:00:00+00'
 """

@@ -251,6 +251,24 @@ def customers_without_posted(spark: SparkSession, root: str) -> DataFrame:
     return cust.customers_without_posted(load(spark, root, "shop_customers"), _src(spark, root))
 
 
+SIGNUP_COHORT_RETENTION_SQL = """
+WITH c AS (SELECT customer_id, CAST(date_trunc('month', min(signup_date)) AS DATE) AS cohort_month
+           FROM shop_customers WHERE customer_id IS NOT NULL AND signup_date IS NOT NULL GROUP BY 1),
+p AS (SELECT customer_id, CAST(date_trunc('month', timezone('UTC', txn_ts)) AS DATE) AS txn_month, amount_usd
+      FROM txn_source WHERE status = 'POSTED'),
+s AS (SELECT cohort_month, count(*) AS cohort_size FROM c GROUP BY 1)
+SELECT cohort_month, txn_month, cohort_size, count(DISTINCT customer_id) AS active_customers,
+       CAST(sum(amount_usd) AS DECIMAL(20,2)) AS posted_usd, count(DISTINCT customer_id) / cohort_size AS retention
+FROM p JOIN c USING (customer_id) JOIN s USING (cohort_month)
+WHERE txn_month >= cohort_month GROUP BY 1, 2, 3
+"""
+
+
+def signup_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """How many customers of each sign-up month pay in later months, and how much."""
+    return cust.signup_retention(load(spark, root, "shop_customers"), _src(spark, root))
+
+
 ORPHAN_CUSTOMER_TXNS_SQL = """
 SELECT customer_id, count(*) AS txns, CAST(sum(amount_usd) AS DECIMAL(20,2)) AS gross_usd,
        timezone('UTC', min(txn_ts)) AS first_ts, timezone('UTC', max(txn_ts)) AS last_ts

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.timegrid import utc_month
 
 
 def _posted():
@@ -73,3 +74,25 @@ def namesake_customers(customers: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list("customer_id")).alias("customer_ids"), F.count(F.lit(1)).alias("ids")
     )
     return grouped.where(F.col("ids") >= 2)
+
+
+def signup_retention(customers: DataFrame, txns: DataFrame) -> DataFrame:
+    """Per sign-up month and payment month, the customers who paid and what they spent.
+
+    Payments collapse to one row per customer and month before the join.
+    """
+    joined = (
+        customers.where("customer_id is not null and signup_date is not null")
+        .groupBy("customer_id")
+        .agg(F.trunc(F.min("signup_date"), "month").alias("cohort_month"))
+    )
+    sizes = joined.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    paid = txns.where("status = 'POSTED'").groupBy("customer_id", utc_month(F.col("txn_ts")).alias("txn_month")).agg(F.sum("amount_usd").alias("usd"))
+    active = (
+        paid.join(joined, "customer_id")
+        .where("txn_month >= cohort_month")
+        .groupBy("cohort_month", "txn_month")
+        .agg(F.count(F.lit(1)).alias("active_customers"), F.sum("usd").cast("decimal(20,2)").alias("posted_usd"))
+    )
+    retention = (F.col("active_customers") / F.col("cohort_size")).alias("retention")
+    return active.join(sizes, "cohort_month").select("cohort_month", "txn_month", "cohort_size", "active_customers", "posted_usd", retention)

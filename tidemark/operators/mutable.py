@@ -13,7 +13,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.timegrid import ts_lit, utc_date
+from tidemark.functions.hashing import row_hash
+from tidemark.functions.timegrid import micros, ts_lit, utc_date
 from tidemark.sources.tables import DATE_COLUMN, MUTABLE_COLUMNS, TXN_COLUMNS
 
 VALID_OPS = ("I", "U", "D")
@@ -152,44 +153,51 @@ def change_stats(log: DataFrame) -> DataFrame:
     )
 
 
-def _same(a: Column, b: Column) -> Column:
-    return a.eqNullSafe(b)
-
-
 def diff(target: DataFrame, source: DataFrame, key: str = "txn_id") -> DataFrame:
     """Classify each key as insert, delete, update or same.
 
-    Copy rows are first reduced to distinct rows with their counts (repeats
-    of a key collapse map-side), then joined to the source by key and
-    compared column by column (NULLs equal), then reduced per key.
+    Both sides are reduced to keys and row hashes and aggregated together: all
+    rows of a key are the same if its least and greatest hashes are. Only that
+    is shuffled, once, after each task has combined its own rows.
     """
-    cols = [c for c in source.columns if c != key]
-    t = (
-        target.where(F.col(key).isNotNull())
-        .groupBy(key, *cols)
-        .agg(F.count(F.lit(1)).alias("_copies"))
-        .select(key, *[F.col(c).alias(f"t_{c}") for c in cols], "_copies")
-    )
-    s = source.select(key, *[F.col(c).alias(f"s_{c}") for c in cols], F.lit(1).alias("_in_s"))
-    j = t.join(s, key, "full_outer")
-    same = None
-    for c in cols:
-        eq = _same(F.col(f"t_{c}"), F.col(f"s_{c}"))
-        same = eq if same is None else (same & eq)
-    per_key = j.groupBy(key).agg(
-        F.coalesce(F.sum("_copies"), F.lit(0)).cast("long").alias("target_copies"),
-        F.max("_in_s").alias("in_source"),
-        F.max(F.when(F.col("_copies").isNotNull() & ~same, 1)).alias("differs"),
+    cols = [f for f in source.schema if f.name != key]
+    alike = target.where(F.col(key).isNotNull()).select(key, *[F.col(f.name).cast(f.dataType) for f in cols])
+    row = row_hash([f.name for f in cols]).alias("row")
+    both = alike.select(key, row, F.lit(1).alias("copy")).unionByName(source.select(key, row, F.lit(0).alias("copy")))
+    per_key = both.groupBy(key).agg(
+        F.sum("copy").cast("long").alias("target_copies"),
+        F.min("copy").alias("missing"),
+        (F.min("row") != F.max("row")).alias("differs"),
     )
     change = (
         F.when(F.col("target_copies") == 0, F.lit("insert"))
-        .when(F.col("in_source").isNull(), F.lit("delete"))
-        .when(F.col("differs") == 1, F.lit("update"))
+        .when(F.col("missing") == 1, F.lit("delete"))
+        .when(F.col("differs"), F.lit("update"))
         .otherwise(F.lit("same"))
     )
     return per_key.select(key, change.alias("change"), "target_copies")
 
 
+def pending_times(log: DataFrame) -> DataFrame:
+    """How long transactions stay pending, per category and outcome.
+
+    A spell is a run of consecutive pending changes of one key. Only changes
+    that begin or end a spell are kept, so the next one left is a spell's end.
+    """
+    valid = log.where(F.col("op").isin(*VALID_OPS)).dropDuplicates(["seq"])
+    pending = F.coalesce(F.col("op").isin("I", "U") & (F.col("status") == "PENDING"), F.lit(False))
+    by_seq = Window.partitionBy("txn_id").orderBy("seq")
+    marked = valid.select("txn_id", "seq", "op", "category", "status", "changed_at", pending.alias("pending"))
+    turns = marked.withColumn("before", F.lag("pending", 1, False).over(by_seq)).where("pending != before")
+    ended = turns.withColumn("end", F.lead(F.struct("op", "status", "changed_at")).over(by_seq)).where("pending")
+    outcome = F.when(F.col("end").isNull(), "OPEN").when(F.col("end.op") == "D", "DELETED").otherwise(F.col("end.status"))
+    spells = ended.select("category", outcome.alias("outcome"), (micros(F.col("end.changed_at")) - micros(F.col("changed_at"))).alias("us"))
+    hour = F.lit(3_600_000_000.0)
+    return spells.groupBy("category", "outcome").agg(
+        F.count(F.lit(1)).alias("spells"), (F.sum("us") / F.count("us") / hour).alias("mean_hours"), (F.max("us") / hour).alias("max_hours")
+    )
+
+
 def affected_dates(*frames: DataFrame) -> DataFrame:
     """Distinct UTC dates (of ``txn_ts``) appearing in any of the frames."""
     out = None

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.hashing import row_hash
 from tidemark.functions.money import checked_decimal, sum_or_zero
 from tidemark.functions.timegrid import floor_to_grid, utc_date, utc_month
 
@@ -192,19 +193,20 @@ def latest_per_customer(txns: DataFrame) -> DataFrame:
 def duplicate_txn_report(txns: DataFrame) -> DataFrame:
     """Transaction ids stored more than once, and how many distinct rows.
 
-    Two aggregates, both combined map-side: identical copies collapse per
-    full row first (hashed on every column, so one id with many different
-    rows still spreads out), then rows collapse per id.
+    Rows are told apart by a hash, so only ids, hashes and commit times are
+    shuffled. Copies collapse per id and hash first, so that one id with many
+    different rows still spreads out, then per id.
     """
-    cols = txns.columns
-    distinct_rows = txns.groupBy(*cols).agg(_rows().alias("n"))
+    distinct_rows = txns.groupBy("txn_id", row_hash(txns.columns).alias("row")).agg(
+        _rows().alias("n"), F.min("committed_at").alias("first"), F.max("committed_at").alias("last")
+    )
     return (
         distinct_rows.groupBy("txn_id")
         .agg(
             F.sum("n").cast("long").alias("copies"),
             _rows().alias("distinct_rows"),
-            F.min("committed_at").alias("first_committed_at"),
-            F.max("committed_at").alias("last_committed_at"),
+            F.min("first").alias("first_committed_at"),
+            F.max("last").alias("last_committed_at"),
         )
         .where(F.col("copies") > 1)
     )

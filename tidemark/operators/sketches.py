@@ -21,6 +21,8 @@ DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10_000
 # Registers (as a power of two) of the sketches behind column statistics; small counts come out exact.
 DISTINCT_REGISTERS = 14
+# Values that a frequent-items sketch follows; counts are off by a few rows in this many at most.
+TRACKED_ITEMS = 20_000
 
 
 def approx_daily_customers(txns: DataFrame) -> DataFrame:
@@ -40,20 +42,15 @@ def approx_amount_quantiles(txns: DataFrame, quantiles=(0.5, 0.9, 0.99)) -> Data
 
 
 def heavy_merchants(txns: DataFrame, share: float = 0.01) -> DataFrame:
-    """Merchants holding at least ``share`` of all rows, with their counts.
+    """Merchants holding at least ``share`` of all rows, with approximate counts.
 
-    Counting is one aggregation with map-side combine: each task emits one
-    partial count per merchant it saw, so memory is bounded by the number of
-    merchants, not rows, and the hottest merchant costs one row per task.
-    The counts are exact, which is within any approximation tolerance.
+    One pass with a frequent-items sketch of fixed size per task, however many
+    merchants there are. Counts are exact while the sketch holds them all.
     """
-    per_merchant = txns.groupBy("merchant").agg(F.count(F.lit(1)).alias("txns"))
-    total = txns.agg(F.count(F.lit(1)).alias("_n"))
-    return (
-        per_merchant.crossJoin(total)
-        .where(F.col("txns") >= F.lit(share) * F.col("_n"))
-        .select("merchant", "txns")
-    )
+    listed = int(2 / share)
+    found = txns.agg(F.expr(f"approx_top_k(merchant, {listed}, {TRACKED_ITEMS})").alias("top"), F.count(F.lit(1)).alias("n"))
+    each = found.select(F.explode("top").alias("m"), "n").where(F.col("m.count") >= F.lit(share) * F.col("n"))
+    return each.select(F.col("m.item").alias("merchant"), F.col("m.count").alias("txns"))
 
 
 def _as_text(col, dtype: T.DataType):

@@ -9,6 +9,7 @@ over DataFrames cannot be written through (Spark rejects INSERT into them).
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,7 +50,12 @@ class LinkedCatalog:
         return f"{self.prefix}_{table}" if self.prefix else table
 
     def _open(self, table: str) -> None:
-        df = self.spark.read.parquet(self.tables[table])
+        try:
+            df = self.spark.read.parquet(self.tables[table])
+        except AnalysisException as e:
+            if e.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            df = self.spark.createDataFrame([], "`_none` int")  # a table without files has no columns yet
         # A projection over the scan makes the view a query rather than the
         # table itself, so INSERT through the view name is rejected.
         read_only(df).createOrReplaceTempView(self.view_name(table))

@@ -28,9 +28,9 @@ def read_stream(spark: SparkSession, folder: str, schema: T.StructType, files_pe
     return reader.parquet(folder)
 
 
-def _run(writer, once: bool = True):
-    """Start a query; with ``once``, process what has arrived and stop."""
-    query = writer.trigger(availableNow=True).start() if once else writer.start()
+def _run(writer, once: bool = True, every: str = "0 seconds"):
+    """Start a query; with ``once``, process what has arrived and stop, else look for more ``every`` so often."""
+    query = writer.trigger(availableNow=True).start() if once else writer.trigger(processingTime=every).start()
     if once:
         query.awaitTermination()
         if query.exception():
@@ -38,13 +38,25 @@ def _run(writer, once: bool = True):
     return query
 
 
-def stream_copy(spark: SparkSession, landing: str, schema: T.StructType, target: str, checkpoint: str, once: bool = True):
+def stream_copy(
+    spark: SparkSession,
+    landing: str,
+    schema: T.StructType,
+    target: str,
+    checkpoint: str,
+    once: bool = True,
+    every: str = "0 seconds",
+    files_per_batch: int | None = None,
+):
     """Append every arriving row to a table partitioned by UTC date.
 
+    ``every`` is the pace of a continuous copy; ``files_per_batch`` bounds the
+    micro-batches in which a backlog is worked off.
+
     The file sink commits each micro-batch through its metadata log, so a
     replayed batch is never added twice; late rows are copied like any other.
     """
-    rows = read_stream(spark, landing, schema).select(*TXN_COLUMNS).withColumn(DATE_COLUMN, utc_date(F.col("txn_ts")))
+    rows = read_stream(spark, landing, schema, files_per_batch).select(*TXN_COLUMNS).withColumn(DATE_COLUMN, utc_date(F.col("txn_ts")))
     writer = (
         rows.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
@@ -52,7 +64,7 @@ def stream_copy(spark: SparkSession, landing: str, schema: T.StructType, target:
         .partitionBy(DATE_COLUMN)
         .outputMode("append")
     )
-    return _run(writer, once)
+    return _run(writer, once, every)
 
 
 def _publish_totals(path: str) -> Callable[[DataFrame, int], None]:

@@ -26,7 +26,10 @@ TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json
 
 def test_items_match_brute_force(spark):
     r = random.Random(1)
-    word = lambda: r.choice("abcdefgh") + str(r.randrange(300))
+
+    def word():
+        return r.choice("abcdefgh") + str(r.randrange(300))
+
     items = [(i, " ".join(word() for _ in range(r.randrange(3, 70)))) for i in range(40)] + [(40, None), (41, " ")]
     docs = []
     for i in range(200):
@@ -37,7 +40,10 @@ def test_items_match_brute_force(spark):
             body[len(body) // 3 : len(body) // 3] = part[cut:]
         docs.append((i, " ".join(body)))
     docs += [docs[1], (None, items[5][1]), (300, None)]
-    sets = lambda t: {tuple(w[i : i + 5]) for w in [(t or "").lower().split()] for i in range(max(1, len(w) - 4))} - {()}
+
+    def sets(t):
+        return {tuple(w[i : i + 5]) for w in [(t or "").lower().split()] for i in range(max(1, len(w) - 4))} - {()}
+
     want = Counter()
     for doc, text in docs:
         own = sets(text)
@@ -55,7 +61,10 @@ def test_items_match_brute_force(spark):
 def test_secrets_are_told_from_numbers_and_redacted(spark):
     # Credentials here are random strings made up for the test.
     r = random.Random(2)
-    hexes = lambda n: "a" + "".join(r.choice("0123456789abcdef") for _ in range(n - 1))
+
+    def hexes(n):
+        return "a" + "".join(r.choice("0123456789abcdef") for _ in range(n - 1))
+
     docs, real = [], {}
     for i in range(300):
         value = hexes(24) if i % 2 else str(r.randrange(10**17, 10**18))

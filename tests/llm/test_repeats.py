@@ -18,7 +18,10 @@ SCHEMA = "doc_id long, text string, runs string, body string"
 def corpus(seed: int) -> list[tuple]:
     """Made-up texts with shared passages, near copies, exact copies and odd rows."""
     r = random.Random(seed)
-    words = lambda n: [r.choice("a b cc dd é fff ggg hhhh".split()) + str(r.randrange(40)) for _ in range(n)]
+
+    def words(n):
+        return [r.choice("a b cc dd é fff ggg hhhh".split()) + str(r.randrange(40)) for _ in range(n)]
+
     passage = words(60)
     out = [(0, None), (1, ""), (2, "x"), (3, "one two " * 40), (4, "a" * 700), (5, " \n\t ")]
     for i in range(6, 60):

@@ -230,8 +230,11 @@ def repeated_windows(unit: Unit, keep_first: bool, gram, doc, at, lead, windows,
     cut = [x * unit.width for x in lead.tolist()]
     own = [contexts[i] for i in order]
     right = _tree(unit, group, [x[c : c + unit.length * unit.width] for x, c in zip(own, cut, strict=True)], unit.length)
-    # Symbols are reversed as whole symbols, so that the one next to the trigger comes first.
-    flip = lambda x: np.frombuffer(x, f"V{unit.width}")[::-1].tobytes()
+
+    def flip(x):
+        """Whole symbols in reverse, so that the one next to the trigger comes first."""
+        return np.frombuffer(x, f"V{unit.width}")[::-1].tobytes()
+
     left = _tree(unit, group, [flip(x[:c]) for x, c in zip(own, cut, strict=True)], unit.offsets)
     found = np.zeros((len(own), unit.offsets + 1), np.int8)
     for offset in range(unit.offsets):

@@ -63,7 +63,10 @@ def lexical_features(urls: DataFrame, labelled: DataFrame) -> DataFrame:
     known = pages.join(blocked, "suffix", "left").withColumn("suffix_blocked", F.coalesce("suffix_blocked", F.lit(0.5)))
     url = F.coalesce("url", F.lit(""))
     length = F.length(url)
-    count = lambda text, pattern: F.regexp_count(text, F.lit(pattern)).cast("double")
+
+    def count(text, pattern):
+        return F.regexp_count(text, F.lit(pattern)).cast("double")
+
     return urls.withColumns(
         {
             "suffix": suffix,

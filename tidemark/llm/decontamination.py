@@ -105,7 +105,7 @@ def find_items(docs: DataFrame, benchmark: DataFrame, length: int = 5, share: fl
     """
     spark, source, out = docs.sparkSession, docs.select(F.col("doc_id").cast("long"), "text"), None
     for block in _blocks(benchmark):
-        shared = spark.sparkContext.broadcast(block)
+        shared = spark.sparkContext.broadcast(ItemIndex(block, length))
         part = source.mapInArrow(_search(shared, length, share), "doc_id long, item_id long, containment double")
         out = part if out is None else out.unionByName(part)
     return out if out is not None else spark.createDataFrame([], "doc_id long, item_id long, containment double")
@@ -113,7 +113,7 @@ def find_items(docs: DataFrame, benchmark: DataFrame, length: int = 5, share: fl
 
 def _search(shared, length: int, share: float):
     def run(batches):
-        index = ItemIndex(shared.value, length)
+        index = shared.value
         for batch in batches:
             out = []
             for lo in range(0, batch.num_rows, 500):

@@ -10,6 +10,7 @@ Fingerprints are then compared with the ones at home at each anchor.
 
 from __future__ import annotations
 
+from functools import cache
 from itertools import combinations, repeat
 
 import numpy as np
@@ -18,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import identified, rows, saved, texts
+from tidemark.llm.common import NO_ID, identified, rows, saved, texts
 from tidemark.llm.components import components
 
 U64 = np.uint64
@@ -78,6 +79,12 @@ class Golay:
         return row, words[row] ^ errors[start[coset[row]] + nth]
 
 
+@cache
+def golay(reach: int) -> Golay:
+    """This process's tables for a reach."""
+    return Golay(reach)
+
+
 def anchors(code: Golay, prints: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray]:
     """Every anchor within the radius plus ``reach`` of each fingerprint, with the fingerprint's row; reach 0: its home."""
     first, second = ((prints >> U64(s)).astype(np.int64) & 0x7FFFFF for s in (0, LENGTH))
@@ -96,7 +103,7 @@ _PLACED = pa.schema([("anchor", pa.int64()), ("print", pa.int64())])
 
 def _placed(prints: DataFrame, reach: int) -> DataFrame:
     def run(batches):
-        code = Golay(reach)
+        code = golay(reach)
         for batch in batches:
             for lo in range(0, batch.num_rows, 2_000):
                 own = batch.column("print").slice(lo, 2_000).to_numpy(zero_copy_only=False)
@@ -179,9 +186,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2) -> Dat
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2) -> DataFrame:
     """``docs`` with one document left of each group that ``near_duplicates`` finds; columns stay as they are."""
-    heads = near_duplicates(docs, shingle, distance).where("head").select("doc_id", "body").distinct()
-    heads = heads.toDF("_head_id", "_head_body")
-    body = F.coalesce(F.xxhash64(docs["text"]), F.lit(0))
-    kept = docs.withColumn("_body", body).join(heads, F.col("doc_id").eqNullSafe(F.col("_head_id")) & (F.col("_body") == F.col("_head_body")))
-    one = F.row_number().over(Window.partitionBy("_head_id", "_head_body").orderBy("_head_body"))
-    return kept.withColumn("_copy", one).where("_copy = 1").select(*docs.columns)
+    place = [F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc"), F.coalesce(F.xxhash64("text"), F.lit(0)).alias("body")]
+    heads = near_duplicates(docs, shingle, distance).where("head").select(place[0], "body").distinct()
+    # Repeated rows are dropped first: Spark does so before the one shuffle of the texts, which the join then shares.
+    copy = F.row_number().over(Window.partitionBy("doc", "body").orderBy("body"))
+    unique = docs.select(F.struct("*").alias("row"), *place).withColumn("copy", copy).where("copy = 1")
+    return unique.join(heads, ["doc", "body"], "left_semi").select("row.*")

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import DAY, at, mrow, mutable_rows, source_table, txn
-from tidemark.jobs.tables import cluster_by_time, write_if_complete
+from tidemark.jobs.tables import cluster_by_time, load_dimension, write_if_complete
 from tidemark.session import new_workspace
 from tidemark.sources import fs
 from tidemark.sources.catalog import LinkedCatalog
@@ -125,3 +125,13 @@ def test_analyze_stores_column_statistics_in_the_catalog(spark):
         assert "7 rows" in table["Statistics"]
     finally:
         spark.sql("DROP TABLE IF EXISTS tidemark_stats_probe")
+
+
+def test_loading_a_dimension_again_replaces_it(spark):
+    path = f"{new_workspace(spark, 'dimension')}/customers"
+    rows = spark.createDataFrame(
+        [(1, " Ann ", None, None, "us"), (1, " Ann ", None, None, "us"), (None, None, None, None, None)],
+        "customer_id long, name string, email string, signup_date date, country string",
+    )
+    load_dimension(rows, path)
+    assert sorted(load_dimension(rows, path).collect(), key=str) == sorted(rows.collect(), key=str)

@@ -40,12 +40,10 @@ def load_dimension(df: DataFrame, path: str) -> DataFrame:
 
 
 def load_customer_dimension(spark: SparkSession, root: str) -> DataFrame:
-    """Load ``shop_customers`` into a typed dimension table (twice: idempotent)."""
+    """Load ``shop_customers`` into a typed dimension table."""
     configure(spark)
     path = f"{new_workspace(spark, 'dimension')}/shop_customers"
-    rows = load(spark, root, "shop_customers")
-    load_dimension(rows, path)
-    return load_dimension(rows, path)
+    return load_dimension(load(spark, root, "shop_customers"), path)
 
 
 REQUIRED_COLUMNS_CHECK_SQL = """

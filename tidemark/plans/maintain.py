@@ -13,20 +13,37 @@ in with :func:`tidemark.sources.partitioned.replace_dates`.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.functions.timegrid import as_utc, ts_lit, utc_date
+from tidemark.functions.timegrid import as_utc, from_micros, ts_lit, utc_date
 from tidemark.operators import mutable as mut
+from tidemark.session import new_workspace
+from tidemark.sources import fs
 from tidemark.sources.partitioned import read_partitioned, replace_dates
 from tidemark.sources.tables import DATE_COLUMN, MUTABLE_SCHEMA
 
 
+@contextmanager
+def _computed_once(df: DataFrame) -> Iterator[DataFrame]:
+    """``df`` as a table in the shared folder, removed afterwards: a rewrite reads its changes several times."""
+    spark, path = df.sparkSession, new_workspace(df.sparkSession, "changes")
+    try:
+        df.write.parquet(path)
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        fs.delete(spark, path)
+
+
 def _affected(target: DataFrame, keys: DataFrame, new_rows: DataFrame, key: str) -> list:
-    old = target.join(keys, key, "left_semi").select(DATE_COLUMN)
+    """Dates that hold a row of ``keys`` or will; only the keys' range is read from the copy."""
+    least, greatest = keys.agg(F.min(key), F.max(key)).first()
+    old = target.where(F.col(key).between(least, greatest)).join(keys, key, "left_semi").select(DATE_COLUMN)
     new = new_rows.select(utc_date(F.col("txn_ts")).alias(DATE_COLUMN))
     return [r[0] for r in old.unionByName(new).distinct().collect()]
 
@@ -53,13 +70,13 @@ def merge_into(
     that key as a whole; unmatched changes are inserted; nothing is deleted.
     A row whose time moved to another day ends up once, on the new day.
     """
-    latest = mut.latest_change_per_key(changes, key, order_by).select(*schema.fieldNames())
-    target = read_partitioned(spark, path, schema, with_date=True)
-    dates = _affected(target, latest.select(key), latest, key)
-    if not dates:
-        return {"replaced": 0, "emptied": 0}
-    current = target.where(_in_dates(dates)).select(*schema.fieldNames())
-    return replace_dates(spark, path, schema, mut.upsert(current, latest, key), dates)
+    with _computed_once(mut.latest_change_per_key(changes, key, order_by).select(*schema.fieldNames())) as latest:
+        target = read_partitioned(spark, path, schema, with_date=True)
+        dates = _affected(target, latest.select(key), latest, key)
+        if not dates:
+            return {"replaced": 0, "emptied": 0}
+        current = target.where(_in_dates(dates)).select(*schema.fieldNames())
+        return replace_dates(spark, path, schema, mut.upsert(current, latest, key), dates)
 
 
 def reload_recent(
@@ -98,16 +115,16 @@ def apply_change_log(spark: SparkSession, path: str, log: DataFrame, schema: T.S
     second application changes nothing. The greatest applied ``seq`` is
     recorded beside the table.
     """
-    final = mut.final_change_per_key(log)
-    target = read_partitioned(spark, path, schema, with_date=True)
-    new_images = mut.images(final)
-    dates = _affected(target, final.select("txn_id"), new_images, "txn_id")
-    result = {"replaced": 0, "emptied": 0}
-    if dates:
-        current = target.where(_in_dates(dates)).select(*schema.fieldNames())
-        rows = current.join(final.select("txn_id"), "txn_id", "left_anti").unionByName(new_images)
-        result = replace_dates(spark, path, schema, rows, dates)
-    top = final.agg(F.max("seq")).collect()[0][0]
+    with _computed_once(mut.final_change_per_key(log)) as final:
+        target = read_partitioned(spark, path, schema, with_date=True)
+        new_images = mut.images(final)
+        dates = _affected(target, final.select("txn_id"), new_images, "txn_id")
+        result = {"replaced": 0, "emptied": 0}
+        if dates:
+            current = target.where(_in_dates(dates)).select(*schema.fieldNames())
+            rows = current.join(final.select("txn_id"), "txn_id", "left_anti").unionByName(new_images)
+            result = replace_dates(spark, path, schema, rows, dates)
+        top = final.agg(F.max("seq")).first()[0]
     spark.createDataFrame([(top, datetime.now(timezone.utc))], "max_seq bigint, applied_at timestamp").coalesce(
         1
     ).write.mode("append").parquet(f"{path}/{APPLIED_LOG}")
@@ -134,9 +151,6 @@ def merge_since(
     sharing that instant are not read again. With no newer rows the mark
     stays. Without ``mark`` the last recorded one is used.
     """
-    from tidemark.functions.timegrid import from_micros
-    from tidemark.sources import fs
-
     marks = f"{path}/{SEQUENCE_MARKS}"
     if mark is None and fs.exists(spark, marks):
         last = spark.read.parquet(marks).agg(F.unix_micros(F.max("mark"))).collect()[0][0]

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import rows, texts
+from tidemark.llm.common import rows, saved, texts
 
 # Documents that a model is fitted on at most, and the longest text among them, in characters.
 TRAINING_DOCS, TRAINING_CHARS = 1_200, 20_000
@@ -228,4 +228,6 @@ def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
 def drop_unidentified(docs: DataFrame, model: LanguageModel | None, least: float = 0.0) -> DataFrame:
     """``docs`` without those that have no language or a score under ``least``."""
     rejected = identify(docs, model).where((F.col("lang_pred") == "und") | (F.col("score") < least)).select(F.col("key").alias("_key")).distinct()
+    # Saved, so that Spark knows the size before it chooses whether to shuffle the texts.
+    rejected = saved(rejected, "language-rejected")
     return docs.join(rejected, F.xxhash64("doc_id", "text") == F.col("_key"), "left_anti")

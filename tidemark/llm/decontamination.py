@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import rows, texts
+from tidemark.llm.common import rows, saved, texts
 from tidemark.llm.repeats import gram_hashes
 
 U64 = np.uint64
@@ -139,4 +139,6 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, length: int = 5, sh
     key = F.xxhash64("doc_id", "text")
     marked = docs.select(key.alias("doc_id"), "text")
     found = find_items(marked, benchmark, length, share).select(F.col("doc_id").alias("_key")).distinct()
+    # Saved, so that Spark knows the size before it chooses whether to shuffle the texts.
+    found = saved(found, "decontamination-found")
     return docs.join(found, key == F.col("_key"), "left_anti")

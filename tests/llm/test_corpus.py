@@ -81,6 +81,19 @@ def test_secrets_are_told_from_numbers_and_redacted(spark):
     assert find_secrets(frame.limit(0)).count() == 0
 
 
+def test_secrets_without_labels_of_both_kinds(spark):
+    # Numbers and credentials here are random strings made up for the test.
+    r = random.Random(3)
+    numbers = [(i, f"the order number {r.randrange(10**17, 10**18)} and after", "src/a") for i in range(50)]
+    schema = "doc_id long, text string, source string"
+    assert find_secrets(spark.createDataFrame(numbers, schema)).count() == 0
+    # A password whose format settles nothing is found among numbers all the same.
+    mixed = spark.createDataFrame([*numbers, (50, "log in with password=xK9vQ2mZr7Lw and go on", "src/a")], schema)
+    assert [x.doc_id for x in find_secrets(mixed).collect()] == [50]
+    real = [(i, f"the words before password=a{r.getrandbits(92):023x} and after", "src/a") for i in range(50)]
+    assert find_secrets(spark.createDataFrame(real, schema)).count() == 50
+
+
 def plain_counts(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     lines = [x for x in (text or "").split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]

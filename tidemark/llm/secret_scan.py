@@ -8,14 +8,17 @@ words beside it. It is fitted on labelled findings.
 
 from __future__ import annotations
 
+import random
 import re
+import string
+import uuid
 from collections import Counter
 
 import pyarrow as pa
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.common import rows, saved
@@ -95,8 +98,8 @@ def fit(labelled: DataFrame, trees: int = 20, depth: int = 6, seed: int = 5) ->
     return RandomForestClassifier(labelCol="secret", numTrees=trees, maxDepth=depth, seed=seed).fit(sample)
 
 
-def labelled_by_format(found: DataFrame) -> DataFrame:
-    """Findings whose format alone settles what they are, as labels where nobody has reviewed any.
+def settled_by_format() -> Column:
+    """1 for a finding whose format alone shows a secret, 0 where it shows none, else NULL.
 
     Access-key ids and assigned random strings are secrets. Numbers, ids in
     groups and strings made of words are not.
@@ -104,7 +107,37 @@ def labelled_by_format(found: DataFrame) -> DataFrame:
     value = F.col("value")
     real = value.rlike("^(AKIA|ASIA)[0-9A-Z]{16}$") | value.rlike("^gh[pousr]_[0-9A-Za-z]{30,}$") | ((F.col("assigned") == 1) & value.rlike("^[0-9a-f]{16,}$") & value.rlike("[a-f]"))
     false = value.rlike("^[0-9+/_-]+$") | value.rlike("^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$") | (F.col("dictionary") > 0.5)
-    return found.withColumn("secret", F.when(real, 1).when(false, 0)).where("secret is not null")
+    return F.when(real, 1).when(false, 0)
+
+
+def labelled_by_format(found: DataFrame) -> DataFrame:
+    """Findings that their format settles, as labels where nobody has reviewed any."""
+    return found.withColumn("secret", settled_by_format()).where("secret is not null")
+
+
+def examples(words: frozenset[str], each: int = 300, seed: int = 11) -> list[tuple[int, str]]:
+    """Numbered texts with one generated finding each: secrets under odd numbers, false positives under even ones.
+
+    Numbers and strings made of ``words`` are false also where they are assigned
+    to a name such as ``token``.
+    """
+    draw, known = random.Random(seed), sorted(words)
+
+    def chars(kinds: str, least: int, most: int) -> str:
+        return "".join(draw.choices(kinds, k=draw.randint(least, most)))
+
+    out = []
+    for i in range(each):
+        key = draw.choice(["AKIA" + chars(string.ascii_uppercase + string.digits, 16, 16), "ghp_" + chars(string.ascii_letters + string.digits, 36, 36)])
+        password = chars(draw.choice(["0123456789abcdef", string.ascii_letters + string.digits, string.ascii_letters + string.digits + "!#$%&*+-_"]), 8, 48)
+        number = chars(string.digits, 16, 40)
+        plain = [number, *(["-".join([*draw.choices(known, k=4), "20"])] if known else [])]
+        ids = ["-".join(chars(string.digits, 4, 6) for _ in range(4)), str(uuid.UUID(int=draw.getrandbits(128)))]
+        name, sign = draw.choice(["password", "secret", "token", "api_key"]), draw.choice(["=", ": ", ' = "'])
+        beside = f"{' '.join(draw.choices(known or ['the'], k=3))} "
+        out.append((2 * i + 1, f"{beside}{key} {beside}" if i % 4 == 0 else f"{beside}{name}{sign}{password} {beside}"))
+        out.append((2 * i, f"{beside}{name}{sign}{draw.choice(plain)} {beside}" if i % 4 == 0 else f"{beside}{draw.choice(plain + ids)} {beside}"))
+    return out
 
 
 def find_secrets(docs: DataFrame, labelled: DataFrame | None = None, limit: float = 0.5, path: str | None = "source") -> DataFrame:
@@ -112,16 +145,21 @@ def find_secrets(docs: DataFrame, labelled: DataFrame | None = None, limit: floa
 
     ``labelled`` holds reviewed findings as ``candidates`` returns them, with
     ``secret`` (0 or 1). Without it, findings in ``docs`` are labelled by their
-    format. If the labels are all of one kind, every candidate counts as a
-    secret. NULL and empty texts hold none, and repeated rows report theirs
+    format. Labels that are all of one kind cannot tell secrets from the rest:
+    the format then decides where it can, and a forest fitted on ``examples``
+    elsewhere. NULL and empty texts hold none, and repeated rows report theirs
     each. An empty table gives an empty result.
     """
-    found = saved(candidates(docs, common_words(docs), path), "secrets-candidates")
-    model = fit(labelled if labelled is not None else labelled_by_format(found))
+    words = common_words(docs)
+    found = saved(candidates(docs, words, path), "secrets-candidates")
+    model, settled = fit(labelled if labelled is not None else labelled_by_format(found)), F.lit(None)
     if model is None:
-        return found.select("doc_id", "key", "start", "value", F.lit(1.0).alias("score"))
+        settled = settled_by_format()
+        shown = docs.sparkSession.createDataFrame(examples(words), "doc_id long, text string")
+        model = fit(candidates(shown, words, None).withColumn("secret", F.col("doc_id") % 2))
     scored = model.transform(VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(found))
-    return scored.select("doc_id", "key", "start", "value", vector_to_array("probability")[1].alias("score")).where(F.col("score") > limit)
+    score = F.coalesce(settled.cast("double"), vector_to_array("probability")[1])
+    return scored.select("doc_id", "key", "start", "value", score.alias("score")).where(F.col("score") > limit)
 
 
 def redact(docs: DataFrame, found: DataFrame, mark: str = "[secret]") -> DataFrame:

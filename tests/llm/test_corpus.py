@@ -19,6 +19,7 @@ from tidemark.llm.packing import pack
 from tidemark.llm.quality import host_verdicts, judge_by_host, text_counts
 from tidemark.llm.secret_scan import find_secrets, redact
 from tidemark.llm.sharding import assign_shards, balanced_tree
+from tidemark.llm.training import sample_classes
 from tidemark.llm.url_filter import filter_urls
 
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
@@ -94,6 +95,15 @@ def test_secrets_without_labels_of_both_kinds(spark):
     assert find_secrets(spark.createDataFrame(real, schema)).count() == 50
 
 
+def test_training_samples_hold_each_class_once(spark):
+    rows = [("hot", 0, 1.0)] * 5_000 + [(f"v{i}", 0, 1.0) for i in range(2_000)] + [(f"rare{i}", 1, 2.0) for i in range(5)] + [("none", None, 0.0)]
+    labelled = spark.createDataFrame(rows, "value string, secret int, size double")
+    sample = sample_classes(labelled, "secret", "value", 100).collect()
+    assert len(sample) == len({x.value for x in sample}) == 100
+    assert {x.value for x in sample if x.secret} == {f"rare{i}" for i in range(5)}
+    assert {(x.secret, x.class_size) for x in sample} == {(0, 2_001), (1, 5)}
+
+
 def plain_counts(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     lines = [x for x in (text or "").split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]

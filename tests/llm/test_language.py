@@ -38,3 +38,14 @@ def test_held_out_accuracy_and_odd_rows(spark):
     assert all(0 <= s <= 1 for _, s in found.values())
     assert sorted(r.doc_id or 0 for r in drop_unidentified(table, model).collect()) == [0, 4, 4, 5, 6]
     assert fit(docs.limit(0)) is None and identify(table.limit(0), None).count() == 0
+
+
+def test_copies_and_common_languages_leave_room_for_rare_ones(spark, monkeypatch):
+    monkeypatch.setattr("tidemark.llm.language.TRAINING_DOCS", 60)
+    texts = [(f"the cat and the dog of house {i}", "en") for i in range(3_000)] + [(f"der hund und die katze {i}", "de") for i in range(4)]
+    for copied in ("the same text again and again", "one more text of many copies", "a third that all sites hold"):
+        texts += [(copied, "en")] * 500
+    model = fit(spark.createDataFrame(texts, "text string, lang string"), rounds=6)
+    assert model.languages == ["de", "en"]
+    found = identify(spark.createDataFrame([(1, "die katze und der hund"), (2, "the dog and the cat")], "doc_id long, text string"), model)
+    assert {r.doc_id: r.lang_pred for r in found.collect()} == {1: "de", 2: "en"}

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.common import rows, saved, texts
+from tidemark.llm.training import sample_classes
 
 # Documents that a model is fitted on at most, and the longest text among them, in characters.
 TRAINING_DOCS, TRAINING_CHARS = 1_200, 20_000
@@ -157,12 +158,13 @@ def _pieces(bodies: list[bytes]) -> list[list[bytes]]:
 def fit(labelled: DataFrame, rounds: int = 12, seed: int = 3) -> LanguageModel | None:
     """Fit on ``text`` and ``lang`` of up to ``TRAINING_DOCS`` documents; None without any.
 
-    Takes the documents that come first by a hash of the text. Their words
-    carry their document's language. To learn how languages follow each other,
-    runs of words from different documents are spliced into mixed texts.
+    Takes each text once, and about as many of each language, or all of a rare
+    one. Their words carry their document's language. To learn how languages
+    follow each other, runs of words from different documents are spliced into
+    mixed texts.
     """
     usable = labelled.where(f"lang is not null and length(text) between 1 and {TRAINING_CHARS}").select("text", "lang")
-    sample = usable.orderBy(F.xxhash64("text"), "text", "lang").limit(TRAINING_DOCS).collect()
+    sample = sorted(sample_classes(usable, "lang", "text", TRAINING_DOCS).collect(), key=lambda r: (r.text, r.lang))
     if not sample:
         return None
     languages = sorted({r.lang for r in sample})

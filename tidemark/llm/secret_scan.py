@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.common import rows, saved
+from tidemark.llm.training import fit_two_classes
 
 CANDIDATE = re.compile(
     r"(?i:password|passwd|secret|token|api[_-]?key)[\"']?\s{0,3}[:=]\s{0,3}[\"']?(?P<given>[^\s\"']{6,})"
@@ -89,13 +90,9 @@ def candidates(docs: DataFrame, dictionary: frozenset[str], path: str | None = "
 def fit(labelled: DataFrame, trees: int = 20, depth: int = 6, seed: int = 5) -> RandomForestClassificationModel | None:
     """A forest from findings with ``FEATURES`` and ``secret`` (0 or 1); None unless both kinds occur.
 
-    Fits on up to ``TRAINING_ROWS`` findings, those first by a hash of the value.
+    Fits on up to ``TRAINING_ROWS`` different values, as many of each kind where there are enough.
     """
-    sample = labelled.orderBy(F.xxhash64("value"), "value", *FEATURES).limit(TRAINING_ROWS).select(*FEATURES, F.col("secret").cast("double"))
-    sample = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(sample).select("features", "secret").cache()
-    if sample.agg(F.count_distinct("secret")).first()[0] < 2:
-        return None
-    return RandomForestClassifier(labelCol="secret", numTrees=trees, maxDepth=depth, seed=seed).fit(sample)
+    return fit_two_classes(RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed), labelled, "secret", "value", FEATURES, TRAINING_ROWS)
 
 
 def settled_by_format() -> Column:

@@ -12,6 +12,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.training import fit_two_classes
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 FEATURES = ("url_length", "host_length", "depth", "host_depth", "digit_ratio", "entropy", "parameters", "hyphens", "suffix_pages", "suffix_blocked")
 # Labelled URLs that a model is fitted on at most.
@@ -85,14 +87,9 @@ def lexical_features(urls: DataFrame, labelled: DataFrame) -> DataFrame:
 def fit(featured: DataFrame, trees: int = 15, depth: int = 4, seed: int = 7) -> GBTClassificationModel | None:
     """Boosted trees on ``FEATURES`` and ``blocked`` (0 or 1); None unless both kinds occur.
 
-    Fits on the ``TRAINING_ROWS`` rows that come first by a hash of the URL.
+    Fits on up to ``TRAINING_ROWS`` different URLs, as many of each kind where there are enough.
     """
-    sample = featured.orderBy(F.xxhash64("url"), "url").limit(TRAINING_ROWS).select(*FEATURES, F.col("blocked").cast("double"))
-    sample = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(sample).select("features", "blocked").cache()
-    kinds = sample.agg(F.count_distinct("blocked")).first()[0]
-    if kinds < 2:
-        return None
-    return GBTClassifier(labelCol="blocked", maxIter=trees, maxDepth=depth, seed=seed).fit(sample)
+    return fit_two_classes(GBTClassifier(maxIter=trees, maxDepth=depth, seed=seed), featured, "blocked", "url", FEATURES, TRAINING_ROWS)
 
 
 def filter_urls(pages: DataFrame, labelled: DataFrame, rules: dict[str, str], limit: float = 0.5) -> DataFrame:

@@ -17,7 +17,7 @@ from tidemark.llm.common import running_start
 from tidemark.llm.decontamination import drop_contaminated, find_items
 from tidemark.llm.packing import pack
 from tidemark.llm.quality import host_verdicts, judge_by_host, text_counts
-from tidemark.llm.secret_scan import find_secrets, redact
+from tidemark.llm.secret_scan import common_words, find_secrets, redact
 from tidemark.llm.sharding import assign_shards, balanced_tree
 from tidemark.llm.training import sample_classes
 from tidemark.llm.url_filter import filter_urls
@@ -82,6 +82,12 @@ def test_secrets_are_told_from_numbers_and_redacted(spark):
     assert find_secrets(frame.limit(0)).count() == 0
 
 
+def test_dictionary_counts_words_of_all_documents(spark, monkeypatch):
+    monkeypatch.setattr("tidemark.llm.secret_scan.DICTIONARY_WORDS", 3)
+    texts = ["one Copied text"] * 1_500 + ["Zebra, zebra " * 2_000] + [None, "", "ab 12 rare"]
+    assert common_words(spark.createDataFrame([(t,) for t in texts], "text string")) == {"zebra", "copied", "one"}
+
+
 def test_secrets_without_labels_of_both_kinds(spark):
     # Numbers and credentials here are random strings made up for the test.
     r = random.Random(3)

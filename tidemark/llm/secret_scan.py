@@ -12,7 +12,6 @@ import random
 import re
 import string
 import uuid
-from collections import Counter
 
 import pyarrow as pa
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
@@ -33,8 +32,9 @@ NAMES = re.compile(r"(?i)password|passwd|secret|token|key|credential|auth")
 EXAMPLES = re.compile(r"(?i)test|example|sample|doc|fixture|mock")
 BESIDE = 24
 FEATURES = ("length", "changes", "digits", "dictionary", "path_depth", "path_example", "named_before", "assigned", "word_after")
-# Labelled findings and documents that a scanner is fitted on at most.
-TRAINING_ROWS, DICTIONARY_DOCS = 20_000, 1_000
+# Labelled findings that a scanner is fitted on at most.
+TRAINING_ROWS = 20_000
+DICTIONARY_WORDS = 5_000
 
 _KIND = str.maketrans({c: k for k, cs in {"a": "abcdefghijklmnopqrstuvwxyz", "A": "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0": "0123456789"}.items() for c in cs})
 
@@ -59,10 +59,10 @@ def features(value: str, before: str, after: str, path: str, dictionary: frozens
 
 
 def common_words(docs: DataFrame) -> frozenset[str]:
-    """The 5,000 most frequent words of three letters or more in up to ``DICTIONARY_DOCS`` documents; part of the model."""
-    sample = docs.where("length(text) between 1 and 20000").select("text").orderBy(F.xxhash64("text"), "text").limit(DICTIONARY_DOCS)
-    counts = Counter(w for r in sample.collect() for w in re.findall(r"[a-z]{3,}", r.text.lower()))
-    return frozenset(w for w, _ in sorted(counts.items(), key=lambda x: (-x[1], x[0]))[:5_000])
+    """The ``DICTIONARY_WORDS`` most frequent words of three letters or more in all of ``docs``; part of the model."""
+    words = docs.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit("[a-z]{3,}"), F.lit(0))).alias("word"))
+    counts = words.groupBy("word").agg(F.count("*").alias("n"))
+    return frozenset(r.word for r in counts.orderBy(F.desc("n"), "word").limit(DICTIONARY_WORDS).collect())
 
 
 _FOUND = pa.schema([("doc_id", pa.int64()), ("key", pa.int64()), ("start", pa.int64()), ("value", pa.string()), *((f, pa.float64()) for f in FEATURES)])

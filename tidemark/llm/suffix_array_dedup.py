@@ -1,11 +1,9 @@
-"""Removal of byte strings that occur more than once, found by prefix-free parsing.
-
-Rolling-hash triggers cut every text into phrases. The dictionary holds each
-distinct piece of text around a trigger once, however often the corpus repeats
-it; the parse tells where the pieces occur. A suffix of the corpus is the rest
-of a phrase up to its trigger followed by what the parse continues with, so the
-suffix array of the phrases' ends and that of the continuations together order
-the corpus, and neighbours that agree on ``window`` bytes are repeats.
+"""Removal of byte strings that occur more than once, found by sorting the text around hash triggers.
+
+Equal strings of ``window`` bytes share a trigger, the least hash in them. The
+different pieces of text around one trigger are sorted to its right and to its
+left, and those that agree on ``window`` bytes in all are repeats. No suffix
+array of the whole corpus is built; ``repeats`` describes the search.
 """
 
 from __future__ import annotations

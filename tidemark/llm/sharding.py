@@ -1,12 +1,12 @@
-"""Placement of documents in shards by a weighted hash tree of regions, racks and shards.
-
-A document descends from the root by a weighted draw among the children of each
-node. The draw of a shard is an exponential number with the shard's weight as
-its rate, made from a hash of the document's id and the shard's name; the draw
-of a rack or region is the least of its shards', which is again exponential
-with the subtree's total weight as its rate. Each level thus chooses in
-proportion to weight. As the draws of unchanged shards stay what they were, a
-change of weight moves documents only into or out of the shard that changed.
+"""Placement of documents in weighted shards, which are grouped in racks and regions.
+
+Every shard draws an exponential number with its weight as the rate, made from
+a hash of the document's id and the shard's name, and the least draw of all
+takes the document. Racks and regions follow from the shard and make no draws
+of their own, yet each gets documents in proportion to its total weight. As the
+draws of unchanged shards stay what they were, a change of weight moves
+documents only into or out of the shard that changed; separate draws for racks
+and regions would also move documents between the others.
 """
 
 from __future__ import annotations

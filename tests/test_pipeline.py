@@ -11,6 +11,7 @@ from helpers import at, ids, mrow, source_table, txn, write
 from tidemark.plans import ledger
 from tidemark.plans.pipeline import PipelineStore, TimeIntervalPipeline, sequence_pipeline
 from tidemark.session import new_workspace
+from tidemark.sources.snapshots import CopyTable
 from tidemark.sources.tables import MUTABLE_SCHEMA, SOURCE_SCHEMA
 
 
@@ -136,8 +137,8 @@ def test_interrupted_replay_is_completed_by_rerunning_it(spark):
     # Simulate a crash after the intents and part of the data were written.
     real_write = crashed._write
 
-    def failing_write(d, gen, batch, rows):
-        real_write(d, gen, batch, rows.where(F.col("txn_ts") < at(9)))
+    def failing_write(table, write, rows):
+        real_write(table, write, rows.where(F.col("txn_ts") < at(9)))
         raise RuntimeError("executor lost")
 
     crashed._write = failing_write
@@ -152,21 +153,17 @@ def test_interrupted_replay_is_completed_by_rerunning_it(spark):
     assert _ledger(crashed) == _ledger(clean)
 
 
-def test_state_is_rebuilt_when_a_writer_died_before_updating_it(spark):
+def test_only_one_writer_creates_a_version(spark):
+    from concurrent.futures import ThreadPoolExecutor
+
     from tidemark.sources import fs
 
-    path = source_table(spark, [txn(i, at(i)) for i in range(10)])
-    store = _store(spark)
-    store.declare(_pipe(path), at(4))
-    gen = store.generation("p")
-    state_file = store._state_path("p", gen)
-    stale = fs.read_text(spark, state_file)
-    store.run("p", at(6))
-    fs.write_text(spark, state_file, stale)  # as if the last state update was lost
-    fresh = PipelineStore(spark, store.root)
-    result = fresh.run("p", at(8))
-    assert (result.range_lo, result.range_hi) == (at(6), at(8))
-    assert ids(fresh.read("p")) == list(range(8))
+    path = f"{new_workspace(spark, 'test_claim')}/log/0001.json"
+    with ThreadPoolExecutor(8) as pool:
+        won = list(pool.map(lambda i: fs.create_new(spark, path, f"writer {i}"), range(8)))
+    assert won.count(True) == 1
+    assert fs.read_text(spark, path) == f"writer {won.index(True)}"
+    assert [n for n, _ in fs.list_dir(spark, path.rsplit("/", 1)[0])] == ["0001.json"]
 
 
 def test_repair_loads_rows_committed_after_their_window(spark):
@@ -217,23 +214,44 @@ def test_interrupted_repair_is_done_again_in_place(spark, monkeypatch, written):
     assert ledger.gaps_and_overlaps(fresh.runs()).count() == 0
 
 
-def test_overlapping_runs_load_their_window_once(spark, monkeypatch):
+@pytest.mark.parametrize("moment", ["before the intent", "before the write", "after the write"])
+def test_overlapping_runs_load_their_window_once(spark, monkeypatch, moment):
     store = _store(spark)
     store.declare(_pipe(source_table(spark, [txn(i, at(i)) for i in range(20)])), at(10))
-    write_rows, other = store._write, PipelineStore(spark, store.root)
-
-    def slow(*args):
-        other.run("p", at(15))  # the next tick starts while this run has not written yet
-        return write_rows(*args)
-
-    monkeypatch.setattr(store, "_write", slow)
+    other, write_rows, claim = PipelineStore(spark, store.root), store._write, CopyTable.claim
+
+    def late_claim(table, last, app=None):
+        monkeypatch.setattr(CopyTable, "claim", claim)
+        other.run("p", at(15))  # a whole run of the same tick, after this one has read its state
+        return claim(table, last, app)
+
+    def slow_write(*args):
+        if moment == "before the write":
+            other.run("p", at(15))
+        written = write_rows(*args)
+        if moment == "after the write":
+            other.run("p", at(15))
+        return written
+
+    if moment == "before the intent":
+        monkeypatch.setattr(CopyTable, "claim", late_claim)
+    else:
+        monkeypatch.setattr(store, "_write", slow_write)
     store.run("p", at(15))
     assert ids(store.read("p")) == list(range(15))
-    assert len(_ledger(store)) == 2
+    assert [r[0] for r in _ledger(store)] == [1, 2]
     other.run("p", at(18))
     assert ids(other.read("p")) == list(range(18))
 
 
+def test_oldest_open_transaction_keeps_its_window_open(spark):
+    store = _store(spark)
+    store.declare(_pipe(source_table(spark, [txn(i, at(i)) for i in range(20)])), at(5))
+    assert store.run("p", at(15), oldest_open=at(9.5)).range_hi == at(9)
+    assert store.run("p", at(15)).range_lo == at(9)
+    assert ids(store.read("p")) == list(range(15))
+
+
 def test_a_new_process_needs_the_transform(spark):
     path = source_table(spark, [txn(i, at(i)) for i in range(20)])
     def even(df):

@@ -12,6 +12,7 @@ from tidemark.jobs.tables import cluster_by_time, load_dimension, write_if_compl
 from tidemark.session import new_workspace
 from tidemark.sources import fs
 from tidemark.sources.catalog import LinkedCatalog
+from tidemark.sources.snapshots import CopyTable
 from tidemark.sources.partitioned import compact, import_table, read_partitioned
 from tidemark.sources.tables import (
     MUTABLE_SCHEMA,
@@ -68,13 +69,18 @@ def test_compaction_leaves_at_most_n_files_per_date_and_same_rows(spark):
     path = f"{new_workspace(spark, 'test_compact')}/copy"
     import_table(mutable_rows(spark, rows).repartition(8), path, MUTABLE_SCHEMA)
     before = sorted((tuple(r) for r in read_partitioned(spark, path, MUTABLE_SCHEMA).collect()), key=repr)
-    assert compact(spark, path, MUTABLE_SCHEMA, 1) > 0
+    assert CopyTable(spark, path).inventory().agg(F.max("files")).first()[0] >= 1
+    for i in range(3):
+        table = CopyTable(spark, path)
+        write = table.claim_next().version
+        table.put(write, mutable_rows(spark, [mrow(1000 + i, at(0))]))
+        table.commit(write)
+        before.append(mutable_rows(spark, [mrow(1000 + i, at(0))]).first())
+    assert compact(spark, path, 1) == 1
     after = sorted((tuple(r) for r in read_partitioned(spark, path, MUTABLE_SCHEMA).collect()), key=repr)
-    assert before == after
-    for name, is_dir in fs.list_dir(spark, path):
-        if is_dir and name.startswith("txn_date="):
-            files = [n for n, d in fs.list_dir(spark, f"{path}/{name}") if n.endswith(".parquet")]
-            assert len(files) <= 1
+    assert sorted((tuple(r) for r in before), key=repr) == after
+    assert {r["files"] for r in CopyTable(spark, path).inventory().collect()} == {1}
+    assert compact(spark, path, 1) == 0
 
 
 def test_clustered_table_prunes_dates_and_pushes_time_filter(spark):

@@ -125,7 +125,7 @@ def compact_small_files(spark: SparkSession, root: str, files_per_date: int = 1)
     configure(spark)
     path = f"{new_workspace(spark, 'compact')}/txn_target"
     part.import_table(load(spark, root, "txn_target"), path, MUTABLE_SCHEMA)
-    part.compact(spark, path, MUTABLE_SCHEMA, files_per_date)
+    part.compact(spark, path, files_per_date)
     return part.read_partitioned(spark, path, MUTABLE_SCHEMA)
 
 

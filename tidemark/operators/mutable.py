@@ -1,7 +1,7 @@
 """Keeping a copy of a mutable source current: upserts, reloads, change logs.
 
 Pure ``DataFrame`` functions compute what the copy should hold; the
-partition rewrites in :mod:`tidemark.sources.partitioned` put it in place.
+rewrites of :mod:`tidemark.sources.snapshots` tables put it in place.
 Everything is keyed on ``txn_id``: per-key work is an aggregate (map-side
 combined) or a join on the key, never a collection of a group.
 """
@@ -32,12 +32,12 @@ def latest_change_per_key(changes: DataFrame, key: str, order_by: str) -> DataFr
     cols = changes.columns
     usable = F.col(key).isNotNull() & F.col(order_by).isNotNull()
     known = changes.withColumn(key, F.when(usable, F.col(key)).otherwise(F.raise_error(F.lit(f"a change has no {key} or {order_by}"))))
-    tops = known.groupBy(key).agg(F.max(order_by).alias("_top"))
-    at_top = known.join(tops, key).where(F.col(order_by) == F.col("_top")).select(*cols)
-    row = F.struct(*[c for c in cols if c != key])
-    per_key = at_top.groupBy(key).agg(F.max(row).alias("_row"), F.count(F.lit(1)).alias("_n"))
+    row = F.struct(*[c for c in cols if c not in (key, order_by)])
+    per_time = known.groupBy(key, order_by).agg(F.max(row).alias("_row"), F.count(F.lit(1)).alias("_n"))
+    top = per_time.groupBy(key).agg(F.max(F.struct(order_by, "_row", "_n")).alias("_top"))
     tie = F.raise_error(F.lit(f"two changes share the latest {order_by} of one {key}"))
-    return per_key.where(F.when(F.col("_n") > 1, tie.cast("boolean")).otherwise(F.lit(True))).select(key, "_row.*").select(*cols)
+    single = top.where(F.when(F.col("_top._n") > 1, tie.cast("boolean")).otherwise(F.lit(True)))
+    return single.select(key, f"_top.{order_by}", "_top._row.*").select(*cols)
 
 
 def upsert(target: DataFrame, changes: DataFrame, key: str = "txn_id") -> DataFrame:

@@ -26,6 +26,8 @@ COMMIT = "commit"
 # events are kept apart from those of window loads.
 REPAIR = "repair"
 REPAIRED = "repaired"
+# Days of the copy were read again from the source, late rows included.
+RELOADED = "reloaded"
 
 
 def _events(runs: DataFrame) -> DataFrame:

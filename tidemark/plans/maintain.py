@@ -6,14 +6,19 @@ Three strategies for sources that update and delete rows:
 * :func:`reload_recent` - replace the last N days with the source's rows;
 * :func:`apply_change_log` - apply a log of inserts, updates and deletes.
 
-Each computes the affected dates (only partition names reach the Spark driver),
-builds those dates' new content from the copy and the changes, and swaps it
-in with :func:`tidemark.sources.partitioned.replace_dates`.
+Each works out which dates are affected (only their names reach the Spark
+driver), builds those dates' new content from the copy and the changes, and
+puts it in place in one step, so readers never see a date half done. How far
+the source has been followed is recorded in the same step (:func:`marks`): a
+call that failed anywhere is simply made again.
+
+The copy may be any :class:`~tidemark.sources.snapshots.CopyTable`, also one that a
+sync keeps loading.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 
@@ -25,9 +30,11 @@ from tidemark.functions.timegrid import as_utc, from_micros, ts_lit, utc_date
 from tidemark.operators import mutable as mut
 from tidemark.session import new_workspace
 from tidemark.sources import fs
-from tidemark.sources.partitioned import read_partitioned, replace_dates
+from tidemark.sources.snapshots import BATCH_COLUMN, CopyTable, day_text, in_dates
 from tidemark.sources.tables import DATE_COLUMN, MUTABLE_SCHEMA
 
+AppChange = Callable[[dict], dict | None]
+
 
 @contextmanager
 def _computed_once(df: DataFrame) -> Iterator[DataFrame]:
@@ -40,20 +47,33 @@ def _computed_once(df: DataFrame) -> Iterator[DataFrame]:
         fs.delete(spark, path)
 
 
-def _affected(target: DataFrame, keys: DataFrame, new_rows: DataFrame, key: str) -> list:
+def marks(spark: SparkSession, path: str) -> dict[str, int]:
+    """How far each step has followed its source: the change log's ``seq``, times in microseconds."""
+    return CopyTable(spark, path).snapshot().app.get("marks", {})
+
+
+def _marking(name: str, value: int | None, then: AppChange | None = None) -> AppChange:
+    """Record a mark, which never goes back."""
+
+    def change(app: dict) -> dict | None:
+        known = app.get("marks", {})
+        if value is not None and value > known.get(name, value - 1):
+            app = {**app, "marks": {**known, name: value}}
+        return then(app) if then else app
+
+    return change
+
+
+def _affected(target: DataFrame, keys: DataFrame, new_rows: DataFrame, key: str) -> list[str]:
     """Dates that hold a row of ``keys`` or will; only the keys' range is read from the copy."""
     least, greatest = keys.agg(F.min(key), F.max(key)).first()
     old = target.where(F.col(key).between(least, greatest)).join(keys, key, "left_semi").select(DATE_COLUMN)
     new = new_rows.select(utc_date(F.col("txn_ts")).alias(DATE_COLUMN))
-    return [r[0] for r in old.unionByName(new).distinct().collect()]
+    return [day_text(r[0]) for r in old.unionByName(new).distinct().collect()]
 
 
-def _in_dates(dates: list):
-    known = [d for d in dates if d is not None]
-    cond = F.col(DATE_COLUMN).isin(known) if known else F.lit(False)
-    if any(d is None for d in dates):
-        cond = cond | F.col(DATE_COLUMN).isNull()
-    return cond
+def _without_batch(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(BATCH_COLUMN, F.lit(None).cast("long"))
 
 
 def merge_into(
@@ -63,20 +83,25 @@ def merge_into(
     key: str = "txn_id",
     order_by: str = "updated_at",
     schema: T.StructType = MUTABLE_SCHEMA,
-) -> dict:
-    """Upsert ``changes`` into the copy at ``path`` by ``key``.
+    record: AppChange = lambda app: app,
+) -> list[str]:
+    """Upsert ``changes`` into the copy at ``path`` by ``key``; return the dates rewritten.
 
     The latest change per key (by ``order_by``) replaces every copy row of
     that key as a whole; unmatched changes are inserted; nothing is deleted.
     A row whose time moved to another day ends up once, on the new day.
     """
-    with _computed_once(mut.latest_change_per_key(changes, key, order_by).select(*schema.fieldNames())) as latest:
-        target = read_partitioned(spark, path, schema, with_date=True)
-        dates = _affected(target, latest.select(key), latest, key)
-        if not dates:
-            return {"replaced": 0, "emptied": 0}
-        current = target.where(_in_dates(dates)).select(*schema.fieldNames())
-        return replace_dates(spark, path, schema, mut.upsert(current, latest, key), dates)
+    columns = schema.fieldNames()
+    with _computed_once(mut.latest_change_per_key(changes, key, order_by).select(*columns)) as latest:
+
+        def plan(target: DataFrame) -> tuple[DataFrame, list[str]] | None:
+            days = _affected(target, latest.select(key), latest, key)
+            if not days:
+                return None
+            current = target.where(in_dates(days)).select(*columns, BATCH_COLUMN)
+            return mut.upsert(current, _without_batch(latest), key), days
+
+        return CopyTable(spark, path).rewrite(plan, record)
 
 
 def reload_recent(
@@ -86,7 +111,9 @@ def reload_recent(
     days: int = 7,
     as_of: datetime | None = None,
     schema: T.StructType = MUTABLE_SCHEMA,
-) -> dict:
+    batch: int | None = None,
+    record: AppChange = lambda app: app,
+) -> list[str]:
     """Replace the span from midnight ``days`` before ``as_of`` up to ``as_of``.
 
     Copy rows in the span are dropped, stale or repeated, and the source's
@@ -95,44 +122,40 @@ def reload_recent(
     as_of = as_utc(as_of or datetime.now(timezone.utc))
     start = datetime.combine(as_of.date() - timedelta(days=days), datetime.min.time(), tzinfo=timezone.utc)
     last = (as_of - timedelta(microseconds=1)).date()
-    dates = [start.date() + timedelta(days=i) for i in range((last - start.date()).days + 1)]
-    ts = F.col("txn_ts")
-    in_span = (ts >= ts_lit(start)) & (ts < ts_lit(as_of))
-    target = read_partitioned(spark, path, schema, with_date=True)
-    kept = target.where(_in_dates(dates) & ~F.coalesce(in_span, F.lit(False))).select(*schema.fieldNames())
-    fresh = source.where(in_span).select(*schema.fieldNames())
-    return replace_dates(spark, path, schema, kept.unionByName(fresh), dates)
+    dates = [day_text(start.date() + timedelta(days=i)) for i in range((last - start.date()).days + 1)]
+    in_span = (F.col("txn_ts") >= ts_lit(start)) & (F.col("txn_ts") < ts_lit(as_of))
+    columns = schema.fieldNames()
+    fresh = source.where(in_span).select(*columns, F.lit(batch).cast("long").alias(BATCH_COLUMN))
 
+    def plan(target: DataFrame) -> tuple[DataFrame, list[str]]:
+        kept = target.where(in_dates(dates) & ~F.coalesce(in_span, F.lit(False))).select(*columns, BATCH_COLUMN)
+        return kept.unionByName(fresh), dates
 
-APPLIED_LOG = "_applied_changes"
+    return CopyTable(spark, path).rewrite(plan, record)
 
 
-def apply_change_log(spark: SparkSession, path: str, log: DataFrame, schema: T.StructType = MUTABLE_SCHEMA) -> dict:
+def apply_change_log(spark: SparkSession, path: str, log: DataFrame, schema: T.StructType = MUTABLE_SCHEMA) -> list[str]:
     """Apply inserts, updates and deletes by ``seq`` to the copy at ``path``.
 
     For each key the change with the greatest ``seq`` decides, whatever the
     arrival order, so an old update never resurrects a deleted row and a
-    second application changes nothing. The greatest applied ``seq`` is
-    recorded beside the table.
+    second application changes nothing. The greatest ``seq`` and change time
+    applied are recorded as the marks ``change_seq`` and ``change_time``.
     """
+    columns = schema.fieldNames()
     with _computed_once(mut.final_change_per_key(log)) as final:
-        target = read_partitioned(spark, path, schema, with_date=True)
         new_images = mut.images(final)
-        dates = _affected(target, final.select("txn_id"), new_images, "txn_id")
-        result = {"replaced": 0, "emptied": 0}
-        if dates:
-            current = target.where(_in_dates(dates)).select(*schema.fieldNames())
-            rows = current.join(final.select("txn_id"), "txn_id", "left_anti").unionByName(new_images)
-            result = replace_dates(spark, path, schema, rows, dates)
-        top = final.agg(F.max("seq")).first()[0]
-    spark.createDataFrame([(top, datetime.now(timezone.utc))], "max_seq bigint, applied_at timestamp").coalesce(
-        1
-    ).write.mode("append").parquet(f"{path}/{APPLIED_LOG}")
-    result["max_seq"] = top
-    return result
+        seq = final.agg(F.max("seq")).first()[0]
+        time = log.where(F.col("op").isin(*mut.VALID_OPS)).agg(F.unix_micros(F.max("changed_at"))).first()[0]
 
+        def plan(target: DataFrame) -> tuple[DataFrame, list[str]] | None:
+            days = _affected(target, final.select("txn_id"), new_images, "txn_id")
+            if not days:
+                return None
+            current = target.where(in_dates(days)).select(*columns, BATCH_COLUMN)
+            return current.join(final.select("txn_id"), "txn_id", "left_anti").unionByName(_without_batch(new_images)), days
 
-SEQUENCE_MARKS = "_sequence_marks"
+        return CopyTable(spark, path).rewrite(plan, _marking("change_seq", seq, _marking("change_time", time)))
 
 
 def merge_since(
@@ -147,19 +170,16 @@ def merge_since(
     """A keyed sequence sync: upsert every source row changed since the mark.
 
     Rows with ``mark <= seq`` are merged by ``key``; the new mark, recorded
-    beside the table, is the greatest ``seq`` plus one microsecond, so rows
+    with the table, is the greatest ``seq`` plus one microsecond, so rows
     sharing that instant are not read again. With no newer rows the mark
     stays. Without ``mark`` the last recorded one is used.
     """
-    marks = f"{path}/{SEQUENCE_MARKS}"
-    if mark is None and fs.exists(spark, marks):
-        last = spark.read.parquet(marks).agg(F.unix_micros(F.max("mark"))).collect()[0][0]
+    if mark is None:
+        last = marks(spark, path).get("merged")
         mark = from_micros(last) if last is not None else None
     changes = source if mark is None else source.where(F.col(seq) >= ts_lit(mark))
     top = changes.agg(F.unix_micros(F.max(seq))).collect()[0][0]
     if top is None:
         return mark
-    merge_into(spark, path, changes, key, seq, schema)
-    new_mark = from_micros(top + 1)
-    spark.createDataFrame([(new_mark,)], "mark timestamp").coalesce(1).write.mode("append").parquet(marks)
-    return new_mark
+    merge_into(spark, path, changes, key, seq, schema, _marking("merged", top + 1))
+    return from_micros(top + 1)

@@ -1,23 +1,26 @@
-"""Time-interval sync pipelines: one declaration that backfills and then
-loads each newly closed window exactly once, on plain Parquet tables.
+"""Sync pipelines: one declaration that backfills and then loads each newly
+closed window, or each newly reached stretch of a sequence, exactly once.
 
-Storage layout under a store root ``R``::
+Files under a store root ``R``::
 
-    R/_sync/<pipeline>/CURRENT                    generation now in force
-    R/_sync/<pipeline>/gen=<g>/definition/        one-row definition table
-    R/_sync/<pipeline>/gen=<g>/runs/              append-only run ledger
-    R/<target>/gen=<g>/txn_date=<d>/sync_batch=<b>/part-*.parquet
+    R/_sync/<pipeline>/CURRENT                generation now in force
+    R/_sync/<pipeline>/gen=<g>.json           definition, SQL transform included
+    R/<target>/_current                       the same generation, for readers
+    R/<target>/gen=<g>/                       the copy, a CopyTable
+
+A copy's snapshots also hold the pipeline's ledger: its mark, the run that is
+open and the latest events. Data and progress therefore change in one step.
+Older events are folded into Parquet tables, so that neither a tick nor a
+status question reads more after years of runs.
 
 Exactly-once protocol of one run:
 
-1. If the ledger's highest batch is an intent with no commit, reuse its
-   bounds (a retry). Otherwise choose ``[mark, floor(clock - lateness))``
-   and append an ``intent`` event before writing anything.
-2. Write the range with dynamic partition overwrite into partitions
-   ``(txn_date, sync_batch)``: a retry replaces exactly its own partitions
-   and never touches earlier batches of the same day.
-3. Append a ``commit`` event with the row count. Readers only see batches up
-   to the highest committed one, so a half-written run is never visible.
+1. If a run is open, reuse its bounds: it crashed or is still going. Otherwise
+   choose ``[mark, floor(clock - lateness))``. Claim the next snapshot with
+   that intent; if another run was first, read the state and decide again.
+2. Write the rows into the claimed write's own folder, which nobody reads yet.
+3. Commit rows, mark and row count together, unless another run has committed
+   this batch meanwhile. Its rows then stand and this run's are removed.
 
 A run reads one consistent snapshot of the source: the rows committed at or
 before the run's clock (``commit_column``), when the source records commit
@@ -29,28 +32,23 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.functions.timegrid import (
-    as_utc,
-    floor_time,
-    from_micros,
-    interval_micros,
-    to_micros,
-    ts_lit,
-    utc_date,
-)
-from tidemark.plans import ledger
+from tidemark.functions.timegrid import as_utc, floor_time, from_micros, interval_micros, to_micros, ts_lit
+from tidemark.plans import ledger, maintain
 from tidemark.sources import fs
 from tidemark.sources.catalog import read_only
-from tidemark.sources.tables import DATE_COLUMN, TXN_COLUMNS
+from tidemark.sources.snapshots import BATCH_COLUMN, CopyTable
+from tidemark.sources.tables import TXN_COLUMNS
 
-BATCH_COLUMN = "sync_batch"
+# Events kept in the snapshot itself, and tables of older ones, before they are folded.
+RECENT_EVENTS = 100
+EVENT_TABLES = 20
 
 RUNS_SCHEMA = T.StructType(
     [
@@ -61,6 +59,8 @@ RUNS_SCHEMA = T.StructType(
         T.StructField("range_hi", T.TimestampType()),
         T.StructField("rows_loaded", T.LongType()),
         T.StructField("logged_at", T.TimestampType()),
+        T.StructField("seq_lo", T.LongType()),
+        T.StructField("seq_hi", T.LongType()),
     ]
 )
 
@@ -72,12 +72,6 @@ DEFINITION_SCHEMA = T.StructType(
         T.StructField("time_interval", T.StringType()),
         T.StructField("start_time", T.TimestampType()),
         T.StructField("created_at", T.TimestampType()),
-        T.StructField("source_path", T.StringType()),
-        T.StructField("time_column", T.StringType()),
-        T.StructField("commit_column", T.StringType()),
-        T.StructField("date_column", T.StringType()),
-        T.StructField("target_schema", T.StringType()),
-        T.StructField("generation", T.StringType()),
     ]
 )
 
@@ -86,21 +80,24 @@ DEFINITION_SCHEMA = T.StructType(
 class TimeIntervalPipeline:
     """Declaration of a sync from a source table to a target table.
 
-    ``transform`` is applied to each range before it is written, like the
-    command of a pipeline over the bounds ``$1`` and ``$2``; it must keep the
-    time column.
+    ``transform`` is applied to the rows of each range before they are written.
+    As SQL text over ``{rows}`` it is kept with the definition::
+
+        SELECT category, count(*) AS txns FROM {rows} GROUP BY category
+
+    A function cannot be kept: each new process passes it to ``use_transform``.
     """
 
     name: str
     source: str
     target_relation: str
     interval: str = "1 minute"
-    start_time: datetime | None = None
+    start_time: datetime | int | None = None
     source_relation: str | None = None
     time_column: str = "txn_ts"
     commit_column: str | None = "committed_at"
     columns: tuple[str, ...] = TXN_COLUMNS
-    transform: Callable[[DataFrame], DataFrame] | None = field(default=None, compare=False)
+    transform: str | Callable[[DataFrame], DataFrame] | None = field(default=None, compare=False)
     date_column: str | None = None
 
 
@@ -112,15 +109,16 @@ def sequence_pipeline(
     source: str,
     target_relation: str,
     sequence_column: str = "updated_at",
-    start: datetime | None = None,
+    start: datetime | int | None = None,
     date_column: str = "txn_ts",
     columns: tuple[str, ...] = TXN_COLUMNS + ("updated_at",),
     source_relation: str | None = None,
 ) -> TimeIntervalPipeline:
-    """Declaration of a pipeline that advances on a monotonic column.
+    """Declaration of a pipeline that advances on a column of times or whole numbers.
 
-    Each run appends every row with ``mark <= sequence < max + 1us``; the
-    target is still partitioned by the UTC date of ``date_column``.
+    Each run appends every row from the mark to the greatest value found; the
+    new mark is the next value. The target is partitioned by the UTC date of
+    ``date_column``.
     """
     return TimeIntervalPipeline(
         name=name,
@@ -140,59 +138,49 @@ def sequence_pipeline(
 class RunResult:
     pipeline_name: str
     batch_id: int | None
-    range_lo: datetime | None
-    range_hi: datetime | None
+    range_lo: datetime | int | None
+    range_hi: datetime | int | None
     rows_loaded: int
     retried: bool = False
     skipped: bool = False
 
 
 @dataclass(frozen=True)
-class _State:
-    """What a run needs from the ledger, kept in a small file beside it."""
-
-    top_batch: int
-    open_intent: bool
-    open_lo: datetime | None
-    open_hi: datetime | None
-    mark: datetime | None
-    committed_batch: int
-    open_batches: int = 0
-    seq: int = 0
-    repairing: bool = False  # the open intent is a repair
-
-    def to_json(self) -> str:
-        def us(t):
-            return to_micros(t) if t is not None else None
-
-        return json.dumps(
-            [self.top_batch, self.open_intent, us(self.open_lo), us(self.open_hi), us(self.mark),
-             self.committed_batch, self.open_batches, self.seq, self.repairing]
-        )
+class _Definition:
+    """What a pipeline's definition file holds. Positions are numbers: microseconds, or the sequence itself."""
 
-    @staticmethod
-    def from_json(text: str) -> "_State":
-        top, is_open, lo, hi, mark, cb, n_open, seq, repairing = json.loads(text)
-
-        def t(v):
-            return from_micros(v) if v is not None else None
-
-        return _State(top, is_open, t(lo), t(hi), t(mark), cb, n_open, seq, repairing)
-
-    def after(self, batch: int, event: str, lo: datetime | None, hi: datetime | None) -> "_State":
-        """The state once one more event of ``batch`` is in the ledger."""
-        if event in (ledger.INTENT, ledger.REPAIR):
-            top = max(self.top_batch, batch)
-            n_open = self.open_batches + (1 if batch > self.committed_batch else 0)
-            if batch == top:
-                return _State(top, True, lo, hi, self.mark, self.committed_batch, n_open, self.seq, event == ledger.REPAIR)
-            return _State(top, self.open_intent, self.open_lo, self.open_hi, self.mark, self.committed_batch, n_open, self.seq)
-        cb = max(self.committed_batch, batch)
-        mark = max(self.mark, hi) if self.mark is not None and hi is not None else (hi or self.mark)
-        if cb >= self.top_batch:
-            return _State(max(self.top_batch, cb), False, None, None, mark, cb, 0, self.seq)
-        n_open = max(self.open_batches - 1, 0)
-        return _State(self.top_batch, self.open_intent, self.open_lo, self.open_hi, mark, cb, n_open, self.seq)
+    pipeline_name: str
+    source_relation: str
+    target_relation: str
+    time_interval: str
+    source_path: str
+    time_column: str
+    commit_column: str | None
+    columns: list[str]
+    start: int | None
+    created_at: int
+    numeric: bool
+    transform: str | None
+    has_function: bool
+    generation: str
+
+    def position(self, value: int | None) -> datetime | int | None:
+        return value if self.numeric or value is None else from_micros(value)
+
+    def literal(self, value: int) -> Column:
+        return F.lit(value) if self.numeric else ts_lit(from_micros(value))
+
+    def number(self, column: Column) -> Column:
+        return column.cast("long") if self.numeric else F.unix_micros(column)
+
+    def within(self, lo: int, hi: int) -> Column:
+        at = F.col(self.time_column)
+        return (at >= self.literal(lo)) & (at < self.literal(hi))
+
+
+def _logged(app: dict, *events: list) -> dict:
+    """Add ``[batch, event, lo, hi, rows, at]`` events to the recent ones."""
+    return {**app, "recent": [*app["recent"], *events]}
 
 
 class PipelineStore:
@@ -203,29 +191,30 @@ class PipelineStore:
         self.root = root.rstrip("/")
         self._created: set[str] = set()
         self._transforms: dict[str, Callable[[DataFrame], DataFrame]] = {}
-        self._defs: dict[tuple[str, str], dict] = {}
+        self._definitions: dict[tuple[str, str], _Definition] = {}
 
     # ------------------------------------------------------------------ paths
     def _pipe_dir(self, name: str) -> str:
         return f"{self.root}/_sync/{name}"
 
-    def _gen_dir(self, name: str, gen: str) -> str:
-        return f"{self._pipe_dir(name)}/gen={gen}"
-
-    def _runs_path(self, name: str, gen: str) -> str:
-        return f"{self._gen_dir(name, gen)}/runs"
-
-    def _def_path(self, name: str, gen: str) -> str:
-        return f"{self._gen_dir(name, gen)}/definition"
+    def _definition_path(self, name: str, gen: str) -> str:
+        return f"{self._pipe_dir(name)}/gen={gen}.json"
 
     def target_path(self, target_relation: str, gen: str) -> str:
         return f"{self.root}/{target_relation}/gen={gen}"
 
+    def copy_path(self, name: str) -> str:
+        """Folder of a pipeline's copy, for operations on tables."""
+        d = self._definition(name)
+        return self.target_path(d.target_relation, d.generation)
+
+    def table(self, name: str) -> CopyTable:
+        """The copy of a pipeline."""
+        return CopyTable(self.spark, self.copy_path(name))
+
     def generation(self, name: str) -> str | None:
         text = fs.read_text(self.spark, f"{self._pipe_dir(name)}/CURRENT")
-        if text is None:
-            return None
-        return text.strip() or None
+        return text.strip() or None if text else None
 
     def pipeline_names(self) -> list[str]:
         return sorted(n for n, is_dir in fs.list_dir(self.spark, f"{self.root}/_sync") if is_dir and self.generation(n))
@@ -248,213 +237,176 @@ class PipelineStore:
         if pipeline.interval != SEQUENCE:
             interval_micros(pipeline.interval)
         gen = uuid.uuid4().hex[:12]
-        src = self.spark.read.parquet(pipeline.source).select(*pipeline.columns)
-        if pipeline.transform is not None:
-            src = pipeline.transform(src)
-        target_schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in src.schema.fields])
-        target = self.target_path(pipeline.target_relation, gen)
-        # An empty folder is an empty table: readers always pass the schema.
-        fs.mkdirs(self.spark, target)
-        row = (
-            pipeline.name,
-            pipeline.source_relation or pipeline.source,
-            pipeline.target_relation,
-            pipeline.interval,
-            as_utc(pipeline.start_time) if pipeline.start_time else None,
-            as_of,
-            pipeline.source,
-            pipeline.time_column,
-            pipeline.commit_column,
-            pipeline.date_column or pipeline.time_column,
-            target_schema.json(),
-            gen,
+        source = self.spark.read.parquet(pipeline.source)
+        numeric = not isinstance(source.schema[pipeline.time_column].dataType, (T.TimestampType, T.TimestampNTZType))
+        start, function = pipeline.start_time, pipeline.transform if callable(pipeline.transform) else None
+        d = _Definition(
+            pipeline_name=pipeline.name,
+            source_relation=pipeline.source_relation or pipeline.source,
+            target_relation=pipeline.target_relation,
+            time_interval=pipeline.interval,
+            source_path=pipeline.source,
+            time_column=pipeline.time_column,
+            commit_column=pipeline.commit_column,
+            columns=list(pipeline.columns),
+            start=start if start is None or isinstance(start, int) else to_micros(start),
+            created_at=to_micros(as_of),
+            numeric=numeric,
+            transform=None if function else pipeline.transform,
+            has_function=function is not None,
+            generation=gen,
         )
-        self.spark.createDataFrame([row], DEFINITION_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
-            self._def_path(pipeline.name, gen)
-        )
-        self._created.update({self._gen_dir(pipeline.name, gen), target})
-        if pipeline.transform is not None:
-            self._transforms[pipeline.name] = pipeline.transform
-            fs.write_text(self.spark, self._transform_mark(pipeline.name, gen), "declared with a transform")
+        if function:
+            self._transforms[pipeline.name] = function
+        target = self.target_path(pipeline.target_relation, gen)
+        app = {"mark": None, "batch": 0, "open": None, "recent": [], "tables": []}
+        CopyTable.create(self.spark, target, self._shape(d, source).schema, pipeline.date_column or pipeline.time_column, app)
+        fs.write_text(self.spark, self._definition_path(pipeline.name, gen), json.dumps(asdict(d)))
+        self._created.update({self._definition_path(pipeline.name, gen), target})
         fs.write_text(self.spark, f"{self._pipe_dir(pipeline.name)}/CURRENT", gen)
+        fs.write_text(self.spark, f"{self.root}/{pipeline.target_relation}/_current", f"gen={gen}")
         return self.run(pipeline.name, as_of, lateness=lateness)
 
-    def _transform_mark(self, name: str, gen: str) -> str:
-        return f"{self._gen_dir(name, gen)}/TRANSFORM"
-
     def use_transform(self, name: str, transform: Callable[[DataFrame], DataFrame]) -> None:
-        """Give this process the transform that a pipeline was declared with.
+        """Give this process the function that a pipeline was declared with.
 
-        A function cannot be kept with the pipeline's files, so a new process
-        passes it again; until then runs of the pipeline fail rather than
-        copy untransformed rows.
+        Until then runs of the pipeline fail rather than copy untransformed
+        rows. Transforms given as SQL text need no such call.
         """
         self._transforms[name] = transform
 
-    def _definition(self, name: str) -> tuple[dict, str]:
+    def _definition(self, name: str) -> _Definition:
         gen = self.generation(name)
         if not gen:
             raise KeyError(f"no pipeline named {name!r}")
-        if (name, gen) in self._defs:
-            return self._defs[(name, gen)], gen
-        d = self.spark.read.schema(DEFINITION_SCHEMA).parquet(self._def_path(name, gen))
-        row = d.select(
-            *[c for c in DEFINITION_SCHEMA.fieldNames() if c not in ("start_time", "created_at")],
-            F.unix_micros("start_time").alias("start_us"),
-        ).collect()[0]
-        self._defs[(name, gen)] = row.asDict()
-        return self._defs[(name, gen)], gen
+        if (name, gen) not in self._definitions:
+            text = fs.read_text(self.spark, self._definition_path(name, gen))
+            self._definitions[(name, gen)] = _Definition(**json.loads(text))
+        return self._definitions[(name, gen)]
 
     def definitions(self) -> DataFrame:
         """Current definition of every pipeline in the store."""
-        paths = [self._def_path(n, self.generation(n)) for n in self.pipeline_names()]
-        if not paths:
-            return self.spark.createDataFrame([], DEFINITION_SCHEMA)
-        return self.spark.read.schema(DEFINITION_SCHEMA).parquet(*paths)
+        found = [self._definition(n) for n in self.pipeline_names()]
+        rows = [
+            (d.pipeline_name, d.source_relation, d.target_relation, d.time_interval,
+             None if d.start is None or d.numeric else from_micros(d.start), from_micros(d.created_at))
+            for d in found
+        ]
+        return self.spark.createDataFrame(rows, DEFINITION_SCHEMA)
 
     def runs(self, name: str | None = None) -> DataFrame:
         """Ledger events of one pipeline, or of every pipeline."""
-        names = [name] if name else self.pipeline_names()
-        paths = [self._runs_path(n, self.generation(n)) for n in names if self.generation(n)]
-        paths = [p for p in paths if fs.exists(self.spark, p)]
-        if not paths:
-            return self.spark.createDataFrame([], RUNS_SCHEMA)
-        return self.spark.read.schema(RUNS_SCHEMA).parquet(*paths).select(*RUNS_SCHEMA.fieldNames())
+        rows, tables = [], []
+        for n in [name] if name else self.pipeline_names():
+            d, app = self._definition(n), self.table(n).snapshot().app
+            rows += [self._event_row(d, e) for e in app["recent"]]
+            tables += app["tables"]
+        events = self.spark.createDataFrame(rows, RUNS_SCHEMA)
+        return events.unionByName(self.spark.read.schema(RUNS_SCHEMA).parquet(*tables)) if tables else events
+
+    @staticmethod
+    def _event_row(d: _Definition, event: list) -> tuple:
+        batch, kind, lo, hi, rows, at = event
+        bounds = (None, None) if d.numeric else (d.position(lo), d.position(hi))
+        return (d.pipeline_name, batch, kind, *bounds, rows, from_micros(at), *((lo, hi) if d.numeric else (None, None)))
 
     def status(self, name: str | None = None) -> DataFrame:
         """``pipeline_name, source_relation, time_interval, last_processed_time``."""
-        return ledger.status(self.definitions(), self.runs(), name)
+        marks = self.marks()
+        if name is not None:
+            marks = marks.where(F.col("pipeline_name") == F.lit(name))
+        return marks.select("pipeline_name", "source_relation", "time_interval", F.col("mark_time").alias("last_processed_time"))
+
+    def marks(self) -> DataFrame:
+        """How far each pipeline got, by time or by number; one small file is read for each."""
+        rows = []
+        for n in self.pipeline_names():
+            d, mark = self._definition(n), self.table(n).snapshot().app["mark"]
+            rows.append((n, d.source_relation, d.time_interval, None if d.numeric else d.position(mark), mark if d.numeric else None))
+        return self.spark.createDataFrame(
+            rows, "pipeline_name string, source_relation string, time_interval string, mark_time timestamp, mark_seq bigint"
+        )
 
     def history(self, name: str | None = None) -> DataFrame:
         return ledger.run_history(self.runs(name))
 
-    # ------------------------------------------------------------------ state
-    def _state_path(self, name: str, gen: str) -> str:
-        return f"{self._gen_dir(name, gen)}/STATE"
-
-    def _event_dir(self, name: str, gen: str, seq: int) -> str:
-        return f"{self._runs_path(name, gen)}/seq={seq:012d}"
-
-    def _state(self, name: str) -> _State:
-        """The ledger's state: read from the state file, checked for newer events.
+    def _fold_events(self, table: CopyTable, d: _Definition) -> None:
+        """Move events from the snapshot to Parquet once there are many."""
+        last = table.snapshot()
+        if len(last.app["recent"]) < RECENT_EVENTS:
+            return
+        events = self.spark.createDataFrame([self._event_row(d, e) for e in last.app["recent"]], RUNS_SCHEMA)
+        tables = last.app["tables"]
+        if len(tables) >= EVENT_TABLES:
+            events, tables = events.unionByName(self.spark.read.schema(RUNS_SCHEMA).parquet(*tables)), []
+        path = self._events_path(table)
+        events.coalesce(1).write.parquet(path)
+
+        def fold(app: dict) -> dict | None:
+            if app["tables"] != last.app["tables"]:
+                return app  # another run folded them
+            return {**app, "recent": app["recent"][len(last.app["recent"]):], "tables": [*tables, path]}
+
+        if path not in table.update(fold).app["tables"]:
+            fs.delete(self.spark, path)
 
-        Each ledger write goes to the next numbered folder and then updates
-        the state file. If a writer died in between, the next numbered
-        folder exists and the state is rebuilt from the whole ledger; a run
-        otherwise costs one small read, however long the ledger is.
-        """
-        gen = self.generation(name)
-        text = fs.read_text(self.spark, self._state_path(name, gen))
-        if text:
-            st = _State.from_json(text)
-            if not fs.exists(self.spark, self._event_dir(name, gen, st.seq + 1)):
-                return st
-        st = self._scan_state(name, gen)
-        fs.write_text(self.spark, self._state_path(name, gen), st.to_json())
-        return st
-
-    def _scan_state(self, name: str, gen: str) -> _State:
-        seqs = [int(n.split("=", 1)[1]) for n, d in fs.list_dir(self.spark, self._runs_path(name, gen)) if d and n.startswith("seq=")]
-        seq = max(seqs, default=0)
-        runs = self.runs(name)
-        is_commit = F.col("event").isin(ledger.COMMIT, ledger.REPAIRED)
-        r = runs.agg(
-            F.max("batch_id").alias("top"),
-            F.max(F.when(is_commit, F.col("batch_id"))).alias("cb"),
-            F.unix_micros(F.max(F.when(is_commit, F.col("range_hi")))).alias("mark"),
-        ).collect()[0]
-        if r["top"] is None:
-            return _State(0, False, None, None, None, 0, 0, seq)
-        top, cb = int(r["top"]), int(r["cb"] or 0)
-        mark = from_micros(r["mark"]) if r["mark"] is not None else None
-        if top == cb:
-            return _State(top, False, None, None, mark, cb, 0, seq)
-        open_batches = (
-            runs.where((F.col("batch_id") > F.lit(cb)) & F.col("event").isin(ledger.INTENT, ledger.REPAIR))
-            .select("batch_id")
-            .distinct()
-            .count()
-        )
-        b = (
-            runs.where((F.col("batch_id") == F.lit(top)) & F.col("event").isin(ledger.INTENT, ledger.REPAIR))
-            .agg(
-                F.min(
-                    F.struct(
-                        F.unix_micros("range_lo").alias("lo"),
-                        F.unix_micros("range_hi").alias("hi"),
-                        (F.col("event") == F.lit(ledger.REPAIR)).alias("repair"),
-                    )
-                ).alias("b")
-            )
-            .collect()[0]["b"]
-        )
-        if b is None:
-            return _State(top, False, None, None, mark, cb, open_batches, seq)
-        return _State(top, True, from_micros(b["lo"]), from_micros(b["hi"]), mark, cb, open_batches, seq, b["repair"])
-
-    def _append_events(self, name: str, gen: str, st: _State, events: DataFrame, new_state: _State) -> _State:
-        """Write events to the next numbered ledger folder, then the state file."""
-        seq = st.seq + 1
-        events.coalesce(1).write.mode("overwrite").parquet(self._event_dir(name, gen, seq))
-        final = _State(**{**new_state.__dict__, "seq": seq})
-        fs.write_text(self.spark, self._state_path(name, gen), final.to_json())
-        return final
-
-    def _log(self, name: str, gen: str, events: list[tuple], st: _State | None = None) -> _State:
-        st = st or self._state(name)
-        rows = [(name, b, ev, lo, hi, n, at) for (b, ev, lo, hi, n, at) in events]
-        if events[-1][1] in (ledger.COMMIT, ledger.REPAIRED) and events[-1][0] <= st.committed_batch:
-            return st  # an overlapping run has committed this batch
-        new = st
-        for b, ev, lo, hi, _, _ in events:
-            new = new.after(b, ev, lo, hi)
-        return self._append_events(name, gen, st, self.spark.createDataFrame(rows, RUNS_SCHEMA), new)
+    @staticmethod
+    def _events_path(table: CopyTable) -> str:
+        return f"{table.path}/_events/{uuid.uuid4().hex}"
 
     # ------------------------------------------------------------------- runs
-    def _source(self, d: dict, clock: datetime | None) -> DataFrame:
-        src = self.spark.read.parquet(d["source_path"])
-        if d["commit_column"] and clock is not None:
-            src = src.where(F.col(d["commit_column"]) <= ts_lit(clock))
+    def _source(self, d: _Definition, clock: datetime | None) -> DataFrame:
+        src = self.spark.read.parquet(d.source_path)
+        if d.commit_column and clock is not None:
+            src = src.where(F.col(d.commit_column) <= ts_lit(clock))
         return src
 
-    def _shape(self, d: dict, rows: DataFrame) -> DataFrame:
-        schema = T.StructType.fromJson(json.loads(d["target_schema"]))
-        cols = [f.name for f in schema.fields]
-        transform = self._transforms.get(d["pipeline_name"])
-        if transform is None and fs.exists(self.spark, self._transform_mark(d["pipeline_name"], d["generation"])):
-            raise RuntimeError(f"pipeline {d['pipeline_name']!r} has a transform; pass it to use_transform() first")
-        if transform is None:
-            rows = rows.select(*cols)
-        else:
-            src_cols = [c for c in rows.columns if c != d["commit_column"]]
-            rows = transform(rows.select(*src_cols)).select(*cols)
-        return rows
-
-    def _write(self, d: dict, gen: str, batch: int, rows: DataFrame) -> int:
-        ts = d["date_column"] or d["time_column"]
-        obs = Observation(f"sync_{uuid.uuid4().hex[:8]}")
-        out = (
-            rows.withColumn(DATE_COLUMN, utc_date(F.col(ts)))
-            .withColumn(BATCH_COLUMN, F.lit(batch).cast("long"))
-            .observe(obs, F.count(F.lit(1)).alias("rows"))
-        )
-        # Rebalance lets adaptive execution merge small dates and split large
-        # ones into evenly sized files; sorting by time clusters each file so
-        # its min/max statistics skip it in range scans.
-        out = out.hint("rebalance", DATE_COLUMN).sortWithinPartitions(DATE_COLUMN, ts)
-        # Dynamic overwrite replaces exactly the (date, batch) partitions it
-        # produces. Whatever a failed attempt left is swapped out, and if two
-        # runs overlap on one batch, the last to finish replaces the other's
-        # copy of the same range, so its rows are there once.
-        writer = out.write.partitionBy(DATE_COLUMN, BATCH_COLUMN).mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.target_path(d["target_relation"], gen))
-        try:
-            return int(obs.get["rows"])
-        except Exception:
-            # Adaptive execution may drop the observing node when the range is
-            # empty; the committed files are then counted instead.
-            written = self.spark.read.parquet(self.target_path(d["target_relation"], gen))
-            return written.where(F.col(BATCH_COLUMN) == F.lit(batch)).count()
+    def _shape(self, d: _Definition, rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+        """Rows as the target holds them; ``keep`` names further columns that an untransformed copy passes on."""
+        if d.transform:
+            return self.spark.sql(d.transform, rows=rows.select(*d.columns))
+        if not d.has_function:
+            return rows.select(*d.columns, *keep)
+        if d.pipeline_name not in self._transforms:
+            raise RuntimeError(f"pipeline {d.pipeline_name!r} has a transform; pass it to use_transform() first")
+        return self._transforms[d.pipeline_name](rows.select(*d.columns))
+
+    def _write(self, table: CopyTable, write: int, rows: DataFrame) -> int:
+        table.put(write, rows)
+        return table.count(write)
+
+    def _claim(self, table: CopyTable, choose: Callable[[dict], list | None], as_of: datetime) -> tuple[int, dict, bool] | None:
+        """Begin a write for the open run, or for a new one whose ``[kind, lo, hi]`` ``choose`` gives."""
+        while True:
+            last = table.snapshot()
+            run, retried = last.app["open"], last.app["open"] is not None
+            app = last.app
+            if not retried:
+                chosen = choose(app)
+                if chosen is None:
+                    return None
+                kind, lo, hi = chosen
+                run = {"kind": kind, "batch": app["batch"] + 1, "lo": lo, "hi": hi}
+                app = _logged({**app, "open": run}, [run["batch"], kind, lo, hi, None, to_micros(as_of)])
+            claimed = table.claim(last, app)
+            if claimed:
+                return claimed.version, run, retried
+
+    def _commit(self, table: CopyTable, d: _Definition, write: int, run: dict, event: str, rows: int, as_of: datetime) -> bool:
+        """Publish a run's rows with its mark, unless another run of the same batch was faster."""
+
+        def close(app: dict) -> dict | None:
+            if app["open"] is None or app["open"]["batch"] != run["batch"]:
+                return None
+            mark = max(app["mark"], run["hi"]) if app["mark"] is not None else run["hi"]
+            done = {**app, "open": None, "batch": run["batch"], "mark": mark}
+            return _logged(done, [run["batch"], event, run["lo"], run["hi"], rows, to_micros(as_of)])
+
+        if table.commit(write, close):
+            self._fold_events(table, d)
+            return True
+        table.discard(write)
+        return False
 
     def run(
         self,
@@ -469,97 +421,70 @@ class PipelineStore:
         committing into them are done; ``oldest_open`` (the start time of the
         oldest transaction still open in the source, if known) caps the
         upper bound further. A run with no newly closed window does nothing.
+        A sequence pipeline loads every row from its mark on.
         """
         as_of = as_utc(as_of or datetime.now(timezone.utc))
-        d, gen = self._definition(name)
-        if d["time_interval"] == SEQUENCE:
-            return self._run_sequence(name, d, gen, as_of)
-        step = interval_micros(d["time_interval"])
-        st = self._state(name)
-        if st.open_batches > 1:
-            raise RuntimeError(f"an interrupted replay of {name!r} is open; rerun replay() with the same schedule")
-        if st.repairing:
+        d, table = self._definition(name), self.table(name)
+        clock = as_of if d.time_interval != SEQUENCE else None
+        if self._open_kind(table) == ledger.REPAIR:
             self.repair(name, as_of)
-            st = self._state(name)
-        retried = False
-        if st.open_intent:
-            batch, lo, hi, retried = st.top_batch, st.open_lo, st.open_hi, True
-        else:
-            clock = as_of - lateness
-            if oldest_open is not None:
-                clock = min(clock, as_utc(oldest_open))
-            hi = floor_time(clock, step)
-            if st.mark is None:
-                if d["start_us"] is not None:
-                    lo = from_micros(d["start_us"])
-                else:
-                    first = self._source(d, as_of).agg(F.unix_micros(F.min(d["time_column"]))).collect()[0][0]
-                    lo = from_micros(first) if first is not None else hi
-                hi = max(hi, lo)
-            else:
-                lo = st.mark
-                if hi <= lo:
-                    return RunResult(name, None, lo, lo, 0, skipped=True)
-            batch = st.top_batch + 1
-            self._log(name, gen, [(batch, ledger.INTENT, lo, hi, None, as_of)])
-        ts = F.col(d["time_column"])
-        rows = self._source(d, as_of).where((ts >= ts_lit(lo)) & (ts < ts_lit(hi)))
-        loaded = self._write(d, gen, batch, self._shape(d, rows))
-        self._log(name, gen, [(batch, ledger.COMMIT, lo, hi, loaded, as_of)])
-        return RunResult(name, batch, lo, hi, loaded, retried=retried)
-
-    def _run_sequence(self, name: str, d: dict, gen: str, as_of: datetime) -> RunResult:
-        """Append rows with ``mark <= seq <= max(seq)``; the new mark is max + 1us."""
-        st = self._state(name)
-        seq = F.col(d["time_column"])
-        retried = False
-        if st.open_intent:
-            batch, lo, hi, retried = st.top_batch, st.open_lo, st.open_hi, True
-        else:
-            lo = st.mark or (from_micros(d["start_us"]) if d["start_us"] is not None else None)
-            src = self._source(d, None)
-            if lo is not None:
-                src = src.where(seq >= ts_lit(lo))
-            top, first = src.agg(F.unix_micros(F.max(seq)), F.unix_micros(F.min(seq))).collect()[0]
-            if top is None:
-                return RunResult(name, None, lo, lo, 0, skipped=True)
-            lo = lo or from_micros(first)
-            hi = from_micros(top + 1)
-            batch = st.top_batch + 1
-            self._log(name, gen, [(batch, ledger.INTENT, lo, hi, None, as_of)])
-        rows = self._source(d, None).where((seq >= ts_lit(lo)) & (seq < ts_lit(hi)))
-        loaded = self._write(d, gen, batch, self._shape(d, rows))
-        self._log(name, gen, [(batch, ledger.COMMIT, lo, hi, loaded, as_of)])
-        return RunResult(name, batch, lo, hi, loaded, retried=retried)
+
+        def next_window(app: dict) -> list | None:
+            until = min(as_of - lateness, as_utc(oldest_open)) if oldest_open else as_of - lateness
+            hi = to_micros(floor_time(until, interval_micros(d.time_interval)))
+            lo = app["mark"]
+            if lo is None:
+                lo = d.start if d.start is not None else self._source(d, as_of).agg(F.unix_micros(F.min(d.time_column))).first()[0]
+                return [ledger.INTENT, hi if lo is None else lo, max(hi, lo or hi)]
+            return [ledger.INTENT, lo, hi] if hi > lo else None
+
+        def next_stretch(app: dict) -> list | None:
+            lo = app["mark"] if app["mark"] is not None else d.start
+            at = F.col(d.time_column)
+            src = self._source(d, None) if lo is None else self._source(d, None).where(at >= d.literal(lo))
+            first, top = src.agg(d.number(F.min(at)), d.number(F.max(at))).first()
+            return None if top is None else [ledger.INTENT, first if lo is None else lo, top + 1]
+
+        claimed = self._claim(table, next_window if clock else next_stretch, as_of)
+        if claimed is None:
+            mark = d.position(table.snapshot().app["mark"])
+            return RunResult(name, None, mark, mark, 0, skipped=True)
+        write, run, retried = claimed
+        if "ticks" in run:
+            raise RuntimeError(f"an interrupted replay of {name!r} is open; rerun replay() with the same schedule")
+        rows = self._source(d, clock).where(d.within(run["lo"], run["hi"]))
+        loaded = self._write(table, write, self._shape(d, rows).withColumn(BATCH_COLUMN, F.lit(run["batch"]).cast("long")))
+        won = self._commit(table, d, write, run, ledger.COMMIT, loaded, as_of)
+        bounds = d.position(run["lo"]), d.position(run["hi"])
+        return RunResult(name, run["batch"], *bounds, loaded if won else 0, retried=retried, skipped=not won)
+
+    @staticmethod
+    def _open_kind(table: CopyTable) -> str | None:
+        run = table.snapshot().app["open"]
+        return run["kind"] if run else None
 
     def begin(self, name: str, as_of: datetime) -> tuple[int, datetime, datetime]:
-        """Record the intent of the next run and return its bounds.
+        """Record the intent of the next run and return its batch and bounds.
 
         The caller then writes with :meth:`write_batch`; a later :meth:`run`
         completes the batch (reusing these bounds) if the caller crashes.
         """
-        d, gen = self._definition(name)
-        st = self._state(name)
-        if st.repairing:
+        d, table = self._definition(name), self.table(name)
+        if self._open_kind(table) == ledger.REPAIR:
             self.repair(name, as_of)
-            st = self._state(name)
-        if st.open_intent:
-            return st.top_batch, st.open_lo, st.open_hi
-        lo = st.mark
-        hi = floor_time(as_utc(as_of), interval_micros(d["time_interval"]))
-        batch = st.top_batch + 1
-        self._log(name, gen, [(batch, ledger.INTENT, lo, hi, None, as_utc(as_of))])
-        return batch, lo, hi
+        hi = to_micros(floor_time(as_utc(as_of), interval_micros(d.time_interval)))
+        _, run, _ = self._claim(table, lambda app: [ledger.INTENT, app["mark"], hi], as_utc(as_of))
+        return run["batch"], d.position(run["lo"]), d.position(run["hi"])
 
     def write_batch(self, name: str, batch: int, rows: DataFrame) -> int:
         """Write rows as (part of) a batch without committing it."""
-        d, gen = self._definition(name)
-        return self._write(d, gen, batch, self._shape(d, rows))
+        table = self.table(name)
+        shaped = self._shape(self._definition(name), rows).withColumn(BATCH_COLUMN, F.lit(batch).cast("long"))
+        return self._write(table, table.claim_next().version, shaped)
 
     def source(self, name: str, as_of: datetime | None = None) -> DataFrame:
         """The pipeline's source as visible at ``as_of``."""
-        d, _ = self._definition(name)
-        return self._source(d, as_utc(as_of) if as_of else None)
+        return self._source(self._definition(name), as_utc(as_of) if as_of else None)
 
     def replay(
         self,
@@ -572,168 +497,178 @@ class PipelineStore:
         """Perform every run of a regular tick schedule as one distributed job.
 
         The schedule has a tick at each multiple of ``every`` in
-        ``(first_tick, last_tick]``. Each tick that closes a window becomes
-        its own ledger batch with the bounds and row count a live run at that
-        tick would record, and a row is loaded only if it was committed by
-        the tick that closes its window, exactly as with live runs. Use it to
-        catch a target up over a long outage with the same result a live
-        schedule would have produced. Returns the number of batches.
+        ``(first_tick, last_tick]``. Each tick that closes a window is a batch
+        of its own: rows carry its number, the ledger has its bounds and
+        the count of rows stored under it, and a row is loaded only if
+        it was committed by then, exactly as with live runs. Use it to catch a
+        target up over a long outage with the result a live schedule would
+        have produced. Returns the number of batches.
         """
-        d, gen = self._definition(name)
-        st = self._state(name)
-        if st.mark is None:
+        d, table = self._definition(name), self.table(name)
+        if d.transform or d.has_function:
+            raise ValueError("a transformed copy is caught up by run(); its rows do not show which tick loads them")
+        step = interval_micros(d.time_interval)
+        e, late = (int(t.total_seconds() * 1_000_000) for t in (every, lateness))
+        k_first, k_last = to_micros(first_tick) // e + 1, to_micros(last_tick) // e
+        top = (k_last * e - late) - (k_last * e - late) % step
+        schedule = [k_first, k_last, e, late]
+
+        before = table.snapshot().app
+        if before["mark"] is None:
             raise ValueError("replay needs a backfilled pipeline")
-        resuming = st.open_batches > 1
-        if st.open_intent and not resuming:
+        if before["open"] and "ticks" not in before["open"]:
             raise ValueError("the last run is not committed; call run() to finish it first")
-        base = st.committed_batch if resuming else st.top_batch
-        step = interval_micros(d["time_interval"])
-        e = int(every.total_seconds() * 1_000_000)
-        late = int(lateness.total_seconds() * 1_000_000)
-        mark = to_micros(st.mark)
-        k_first = to_micros(first_tick) // e + 1
-        k_last = to_micros(last_tick) // e
-        h_last = (k_last * e - late) - (k_last * e - late) % step
-        if k_last < k_first or h_last <= mark:
+        if before["open"] and before["open"]["ticks"] != schedule:
+            raise ValueError("an interrupted replay must be rerun with the same schedule")
+        if k_last < k_first or top <= before["mark"]:
             return 0
-
-        def floor_c(c):
+        while True:
+            last = table.snapshot()
+            run = last.app["open"] or {
+                "kind": ledger.INTENT, "batch": last.app["batch"] + 1, "lo": last.app["mark"], "hi": top, "ticks": schedule
+            }
+            claimed = table.claim(last, {**last.app, "open": run})
+            if claimed:
+                break
+        base, mark = run["batch"] - 1, run["lo"]
+
+        def floored(c: Column) -> Column:
             return c - F.pmod(c, F.lit(step))
 
+        closes = floored(F.unix_micros(F.col(d.time_column))) + F.lit(step)
+        tick = closes + F.lit(late) + F.pmod(-(closes + F.lit(late)), F.lit(e))
+        rows = self._source(d, None).where(d.within(mark, top))
+        if d.commit_column:
+            rows = rows.where(F.unix_micros(F.col(d.commit_column)) <= tick)
         if step % e == 0 and late % e == 0 and mark % step == 0:
             # Ticks are at least as fine as windows and aligned with them, so
             # window i after the mark closes at the tick mark + i*step + late.
-            n = (h_last - mark) // step
+            n = (top - mark) // step
             h = F.lit(mark) + F.col("id") * F.lit(step)
             batches = self.spark.range(1, n + 1).select(
-                (F.lit(base) + F.col("id")).cast("long").alias("batch_id"),
-                (h + F.lit(late)).alias("t"),
-                h.alias("h"),
-                (h - F.lit(step)).alias("lo"),
+                (F.lit(base) + F.col("id")).alias("batch_id"), (h + F.lit(late)).alias("t"), h.alias("h"), (h - F.lit(step)).alias("lo")
             )
-            last_batch, last_lo, last_hi = base + n, from_micros(h_last - step), from_micros(h_last)
+            rows = rows.withColumn(BATCH_COLUMN, F.lit(base) + ((closes - F.lit(mark)) / F.lit(step)).cast("long"))
         else:
             t = F.col("id") * F.lit(e)
             ticks = self.spark.range(k_first, k_last + 1).select(
-                t.alias("t"), floor_c(t - F.lit(late)).alias("h"), floor_c(t - F.lit(e) - F.lit(late)).alias("hp")
+                t.alias("t"), floored(t - F.lit(late)).alias("h"), floored(t - F.lit(e) - F.lit(late)).alias("hp")
             )
-            changes = ticks.where((F.col("h") > F.col("hp")) & (F.col("h") > F.lit(mark)))
             # One row per tick that closes a window: bounded by the schedule's
             # length, not by the data, so numbering it in one ordered pass is cheap.
-            batches = changes.select(
+            batches = ticks.where((F.col("h") > F.col("hp")) & (F.col("h") > F.lit(mark))).select(
                 (F.lit(base) + F.row_number().over(Window.orderBy("h"))).cast("long").alias("batch_id"),
                 "t",
                 "h",
                 F.greatest(F.col("hp"), F.lit(mark)).alias("lo"),
             )
-            last = batches.orderBy(F.col("batch_id").desc()).limit(1).collect()[0]
-            last_batch, last_lo, last_hi = int(last["batch_id"]), from_micros(last["lo"]), from_micros(last["h"])
-        if resuming and last_batch != st.top_batch:
-            raise ValueError("an interrupted replay must be rerun with the same schedule")
+            n = batches.count()
+            numbers = batches.select("h", F.col("batch_id").alias(BATCH_COLUMN))
+            rows = rows.withColumn("h", floored(tick - F.lit(late))).join(numbers, "h")
+        self._write(table, claimed.version, self._shape(d, rows, keep=(BATCH_COLUMN,)))
+
+        counts = table.written(claimed.version).groupBy(F.col(BATCH_COLUMN).alias("batch_id")).agg(F.count(F.lit(1)).alias("n"))
+        both = F.array(
+            F.struct(F.lit(ledger.INTENT).alias("event"), F.lit(None).cast("long").alias("rows_loaded")),
+            F.struct(F.lit(ledger.COMMIT).alias("event"), F.coalesce("n", F.lit(0)).alias("rows_loaded")),
+        )
+        events = batches.join(counts, "batch_id", "left").select("*", F.inline(both)).select(
+            F.lit(name).alias("pipeline_name"),
+            "batch_id",
+            "event",
+            F.timestamp_micros("lo").alias("range_lo"),
+            F.timestamp_micros("h").alias("range_hi"),
+            "rows_loaded",
+            F.timestamp_micros("t").alias("logged_at"),
+        )
+        path = self._events_path(table)
+        events.coalesce(1).write.parquet(path)
 
-        def events(df: DataFrame, event: str, rows_col) -> DataFrame:
-            return df.select(
-                F.lit(name).alias("pipeline_name"),
-                "batch_id",
-                F.lit(event).alias("event"),
-                F.timestamp_micros("lo").alias("range_lo"),
-                F.timestamp_micros("h").alias("range_hi"),
-                rows_col.cast("long").alias("rows_loaded"),
-                F.timestamp_micros("t").alias("logged_at"),
-            )
+        def close(app: dict) -> dict | None:
+            if app["open"] != run:
+                return None
+            return {**app, "open": None, "batch": base + n, "mark": top, "tables": [*app["tables"], path]}
 
-        if not resuming:
-            opened = _State(
-                last_batch, True, last_lo, last_hi, st.mark, st.committed_batch, last_batch - base, st.seq
-            )
-            st = self._append_events(name, gen, st, events(batches, ledger.INTENT, F.lit(None)), opened)
-
-        ts_us = F.unix_micros(F.col(d["time_column"]))
-        x = floor_c(ts_us) + F.lit(step) + F.lit(late)
-        tick_us = x + F.pmod(-x, F.lit(e))
-        src = self.spark.read.parquet(d["source_path"])
-        ts = F.col(d["time_column"])
-        rows = src.where((ts >= ts_lit(from_micros(mark))) & (ts < ts_lit(from_micros(h_last))))
-        if d["commit_column"]:
-            rows = rows.where(F.unix_micros(F.col(d["commit_column"])) <= tick_us)
-        self._write(d, gen, last_batch, self._shape(d, rows))
-
-        written = self.spark.read.parquet(self.target_path(d["target_relation"], gen)).where(
-            F.col(BATCH_COLUMN) == F.lit(last_batch)
-        )
-        wx = floor_c(F.unix_micros(F.col(d["time_column"]))) + F.lit(step) + F.lit(late)
-        wt = wx + F.pmod(-wx, F.lit(e))
-        counts = written.groupBy(floor_c(wt - F.lit(late)).alias("h")).agg(F.count(F.lit(1)).alias("n"))
-        committed = batches.join(counts, "h", "left")
-        done = _State(last_batch, False, None, None, last_hi, last_batch, 0, st.seq)
-        self._append_events(name, gen, st, events(committed, ledger.COMMIT, F.coalesce(F.col("n"), F.lit(0))), done)
-        return last_batch - base
+        if table.commit(claimed.version, close) is None:  # the same replay ran twice, and the other one was faster
+            table.discard(claimed.version)
+            fs.delete(self.spark, path)
+        return n
 
     def repair(self, name: str, as_of: datetime | None = None) -> RunResult:
         """Load rows that committed after their window had been loaded.
 
         The ledger says when each window was loaded (the latest commit
-        covering it, earlier repairs included); every row below the mark
+        covering it, repairs and reloads included); every row below the mark
         that is visible now but committed after that moment is appended as
         one repair batch, so the copy again holds every visible row of
         ``[start, mark)`` exactly once. A repair that was interrupted is done
         again in place, by this method or by the next :meth:`run`.
         """
         as_of = as_utc(as_of or datetime.now(timezone.utc))
-        d, gen = self._definition(name)
-        st = self._state(name)
-        if st.open_intent and not st.repairing:
+        d, table = self._definition(name), self.table(name)
+        if self._open_kind(table) == ledger.INTENT:
             raise ValueError("the last run is not committed; call run() to finish it first")
-        if st.mark is None or d["time_interval"] == SEQUENCE:
+        if table.snapshot().app["mark"] is None or d.time_interval == SEQUENCE:
             return RunResult(name, None, None, None, 0, skipped=True)
-        step = interval_micros(d["time_interval"])
-        commits = self.runs(name).where(F.col("event").isin(ledger.COMMIT, ledger.REPAIRED))
-        span = commits.agg(F.unix_micros(F.min("range_lo")), F.unix_micros(F.max("range_hi"))).collect()[0]
-        lo_us, hi_us = span[0], span[1]
+        step = interval_micros(d.time_interval)
+        loads = self.runs(name).where(F.col("event").isin(ledger.COMMIT, ledger.REPAIRED, ledger.RELOADED))
+        lo, hi = loads.agg(F.unix_micros(F.min("range_lo")), F.unix_micros(F.max("range_hi"))).first()
+        claimed = self._claim(table, lambda app: [ledger.REPAIR, lo, hi], as_of)
+        write, run, retried = claimed
+        first, last = F.unix_micros("range_lo"), F.unix_micros("range_hi")
         windows = (
-            commits.where(F.col("range_hi") > F.col("range_lo"))
+            loads.where(last > first)
             .select(
-                F.explode(
-                    F.sequence(
-                        F.unix_micros("range_lo") - F.pmod(F.unix_micros("range_lo"), F.lit(step)),
-                        F.unix_micros("range_hi") - F.lit(1),
-                        F.lit(step),
-                    )
-                ).alias("w"),
+                F.explode(F.sequence(first - F.pmod(first, F.lit(step)), last - F.lit(1), F.lit(step))).alias("w"),
                 F.unix_micros("logged_at").alias("at"),
             )
             .groupBy("w")
             .agg(F.max("at").alias("loaded_at"))
         )
-        ts = F.col(d["time_column"])
-        rows = self._source(d, as_of).where((ts >= ts_lit(from_micros(lo_us))) & (ts < ts_lit(from_micros(hi_us))))
-        w_us = F.unix_micros(ts) - F.pmod(F.unix_micros(ts), F.lit(step))
+        at = F.unix_micros(F.col(d.time_column))
         missed = (
-            rows.withColumn("w", w_us)
-            .join(windows, "w", "inner")
-            .where(F.unix_micros(F.col(d["commit_column"])) > F.col("loaded_at"))
-            .drop("w", "loaded_at")
+            self._source(d, as_of)
+            .where(d.within(run["lo"], run["hi"]))
+            .withColumn("w", at - F.pmod(at, F.lit(step)))
+            .join(windows, "w")
+            .where(F.unix_micros(F.col(d.commit_column)) > F.col("loaded_at"))
         )
-        lo, hi = from_micros(lo_us), from_micros(hi_us)
-        retried, batch = st.repairing, st.top_batch if st.repairing else st.top_batch + 1
-        if not retried:
-            self._log(name, gen, [(batch, ledger.REPAIR, lo, hi, None, as_of)], st)
-        loaded = self._write(d, gen, batch, self._shape(d, missed))
-        self._log(name, gen, [(batch, ledger.REPAIRED, lo, hi, loaded, as_of)])
-        return RunResult(name, batch, lo, hi, loaded, retried=retried)
+        loaded = self._write(table, write, self._shape(d, missed).withColumn(BATCH_COLUMN, F.lit(run["batch"]).cast("long")))
+        won = self._commit(table, d, write, run, ledger.REPAIRED, loaded, as_of)
+        return RunResult(name, run["batch"], d.position(run["lo"]), d.position(run["hi"]), loaded if won else 0, retried, not won)
+
+    # ------------------------------------------------------------- maintenance
+    def reload(self, name: str, days: int, as_of: datetime | None = None) -> list[str]:
+        """Read the copy's last ``days`` days again from the source, late rows included.
+
+        The span ends at the mark, so the next run adds only windows that no
+        one has loaded. The ledger keeps the time of the reload, so a later
+        :meth:`repair` doesn't add its rows again.
+        """
+        as_of = as_utc(as_of or datetime.now(timezone.utc))
+        d, table = self._definition(name), self.table(name)
+        app = table.snapshot().app
+        if app["open"]:
+            self.run(name, as_of)
+            app = table.snapshot().app
+        if app["mark"] is None or d.numeric or d.transform or d.has_function:
+            raise ValueError("only a loaded copy of the source's own rows can be reloaded")
+        until = min(as_of, from_micros(app["mark"]))
+        start = to_micros(until.replace(hour=0, minute=0, second=0, microsecond=0) - timedelta(days=days))
+
+        def record(app: dict) -> dict:
+            return _logged(app, [app["batch"], ledger.RELOADED, start, to_micros(until), None, to_micros(as_of)])
+
+        return maintain.reload_recent(self.spark, table.path, self._source(d, as_of), days, until, table.schema, app["batch"], record)
+
+    def compact(self, name: str, files_per_date: int = 1) -> int:
+        """Merge the small files that frequent runs leave; rows and their batches stay."""
+        return self.table(name).compact(files_per_date)
 
     # ---------------------------------------------------------------- readers
     def read(self, name: str, with_partitions: bool = False) -> DataFrame:
-        """Committed rows of a pipeline's target; uncommitted batches hidden."""
-        d, gen = self._definition(name)
-        schema = T.StructType.fromJson(json.loads(d["target_schema"]))
-        full = T.StructType(
-            schema.fields + [T.StructField(DATE_COLUMN, T.DateType()), T.StructField(BATCH_COLUMN, T.LongType())]
-        )
-        committed = self._state(name).committed_batch
-        df = self.spark.read.schema(full).parquet(self.target_path(d["target_relation"], gen))
-        df = df.where(F.col(BATCH_COLUMN) <= F.lit(committed))
-        return df if with_partitions else df.select(*schema.fieldNames())
+        """Committed rows of a pipeline's target; runs that are not committed are hidden."""
+        return self.table(name).read(details=with_partitions)
 
     def reader(self) -> "StoreReader":
         """A reader that sees each target as of its last refresh."""
@@ -745,15 +680,16 @@ class PipelineStore:
 
         The pipeline disappears from status at once and its next declaration
         starts from a new generation, so it backfills the whole history.
-        Folders this store created are removed; folders of a generation made
+        Files this store created are removed; those of a generation made
         by an earlier process are left in place and returned, for the owner
         to remove.
         """
-        d, gen = self._definition(name)
+        d = self._definition(name)
+        fs.write_text(self.spark, f"{self.root}/{d.target_relation}/_current", "")
         fs.write_text(self.spark, f"{self._pipe_dir(name)}/CURRENT", "")
         self._transforms.pop(name, None)
         left = []
-        for path in (self._gen_dir(name, gen), self.target_path(d["target_relation"], gen)):
+        for path in (self._definition_path(name, d.generation), self.target_path(d.target_relation, d.generation)):
             if path in self._created:
                 fs.delete(self.spark, path)
                 self._created.discard(path)
@@ -765,9 +701,8 @@ class PipelineStore:
 class StoreReader:
     """Read-only views of every pipeline target in a store, by target name.
 
-    Opening (or refreshing) a view fixes both the file listing and the
-    committed batch it reads, so a reader keeps a consistent snapshot while
-    pipelines keep loading, until it refreshes.
+    Opening (or refreshing) a view fixes the snapshot it reads, so a reader
+    keeps a consistent state while pipelines keep loading, until it refreshes.
     """
 
     def __init__(self, store: PipelineStore):
@@ -778,10 +713,7 @@ class StoreReader:
     def refresh(self) -> list[str]:
         """Discover targets (new ones appear, dropped ones vanish) and reopen them."""
         spark = self.store.spark
-        current = {}
-        for name in self.store.pipeline_names():
-            d, _ = self.store._definition(name)
-            current[d["target_relation"]] = name
+        current = {self.store._definition(name).target_relation: name for name in self.store.pipeline_names()}
         for gone in set(self.views) - set(current):
             spark.catalog.dropTempView(gone)
         for target, name in current.items():

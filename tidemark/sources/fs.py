@@ -6,6 +6,9 @@ open (HDFS, object stores), so the same code runs in a test and on a cluster.
 
 from __future__ import annotations
 
+import uuid
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -70,3 +73,30 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
     finally:
         stream.close()
+
+
+def create_new(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a text file whole, or return False because ``path`` exists already.
+
+    Of several writers only one succeeds, and no reader sees a part of the
+    text. Local folders use a hard link; other file systems a rename, which
+    must refuse an existing destination, as HDFS does.
+    """
+    folder, name = path.rsplit("/", 1)
+    draft = f"{folder}/.{name}-{uuid.uuid4().hex}"
+    write_text(spark, draft, text)
+    fs, src = _fs(spark, draft)
+    _, dst = _fs(spark, path)
+    try:
+        if fs.getScheme() == "file":
+            paths = spark.sparkContext._jvm.java.nio.file.Paths
+            link, made = (paths.get(spark.sparkContext._jvm.java.net.URI(f"file://{p.toUri().getRawPath()}")) for p in (dst, src))
+            spark.sparkContext._jvm.java.nio.file.Files.createLink(link, made)
+            return True
+        return not fs.exists(dst) and bool(fs.rename(src, dst))
+    except Py4JJavaError as e:
+        if "FileAlreadyExists" in e.java_exception.getClass().getName():
+            return False
+        raise
+    finally:
+        fs.delete(src, False)

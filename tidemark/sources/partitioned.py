@@ -1,137 +1,34 @@
-"""Date-partitioned tables that are rewritten one partition at a time.
+"""Date-partitioned tables addressed by their folder.
 
-An analytic copy of a mutable source is a Parquet folder partitioned by the
-UTC date of ``txn_ts`` (rows with no time go to the NULL partition). Keyed
-changes touch few dates, so operations compute the new content of only the
-affected dates, stage it as a table in the shared folder (which also cuts
-the lineage back to the table being replaced), and then swap it in:
-
-* dates with rows are replaced by Spark's dynamic partition overwrite;
-* dates left with no rows (the NULL date included) are emptied by a static
-  ``INSERT OVERWRITE`` of that partition with no rows.
-
-Each step only depends on the staged table, so a failed swap is finished by
-running it again, and other dates are never read or written.
+An analytic copy of a mutable source is a :class:`~tidemark.sources.snapshots.CopyTable`
+partitioned by the UTC date of ``txn_ts`` (rows with no time have a partition of
+their own). The copies that syncs write are such tables too, so everything here
+works on them as well.
 """
 
 from __future__ import annotations
 
-import uuid
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.functions.timegrid import utc_date
-from tidemark.session import new_workspace
-from tidemark.sources import fs
-from tidemark.sources.tables import DATE_COLUMN, conform
+from tidemark.sources.snapshots import CopyTable
+from tidemark.sources.tables import DATE_COLUMN
 
 
 def import_table(df: DataFrame, path: str, schema: T.StructType, ts_col: str = "txn_ts") -> None:
-    """Write rows as a table partitioned by the UTC date of ``ts_col``."""
-    out = conform(df, schema).withColumn(DATE_COLUMN, utc_date(F.col(ts_col)))
-    out.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(DATE_COLUMN).parquet(path)
+    """Create the table at ``path``, or replace all its rows, with ``df``."""
+    spark = df.sparkSession
+    table = CopyTable(spark, path) if CopyTable.exists(spark, path) else CopyTable.create(spark, path, schema, ts_col)
+    write = table.claim_next().version
+    table.put(write, df)
+    table.commit(write, replace_all=True)
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType, with_date: bool = False) -> DataFrame:
-    full = T.StructType(schema.fields + [T.StructField(DATE_COLUMN, T.DateType())])
-    df = spark.read.schema(full).parquet(path)
-    return df if with_date else df.select(*schema.fieldNames())
-
-
-def _date_list(df: DataFrame) -> list[date | None]:
-    return [r[0] for r in df.select(DATE_COLUMN).distinct().collect()]
-
-
-def replace_dates(
-    spark: SparkSession,
-    path: str,
-    schema: T.StructType,
-    new_rows: DataFrame,
-    affected: list[date | None],
-    ts_col: str = "txn_ts",
-) -> dict:
-    """Make each affected date partition hold exactly ``new_rows`` of that date.
-
-    ``new_rows`` must only hold rows of affected dates. Returns counts of
-    replaced and emptied partitions.
-    """
-    stage = new_workspace(spark, "stage")
-    staged = conform(new_rows, schema).withColumn(DATE_COLUMN, utc_date(F.col(ts_col)))
-    staged.write.mode("overwrite").partitionBy(DATE_COLUMN).parquet(stage)
-    full = T.StructType(schema.fields + [T.StructField(DATE_COLUMN, T.DateType())])
-    staged = spark.read.schema(full).parquet(stage)
-    kept = set(_date_list(staged))
-    stray = kept - set(affected)
-    if stray:
-        raise ValueError(f"rows for dates outside the rewrite: {sorted(map(str, stray))[:5]}")
-    (
-        staged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(DATE_COLUMN)
-        .parquet(path)
-    )
-    emptied = [d for d in affected if d not in kept]
-    if emptied:
-        _empty_partitions(spark, path, schema, emptied)
-    fs.delete(spark, stage)
-    return {"replaced": len(kept), "emptied": len(emptied)}
-
-
-def _empty_partitions(spark: SparkSession, path: str, schema: T.StructType, dates: list[date | None]) -> None:
-    """Remove every row of the given date partitions (static overwrite, no rows)."""
-    name = f"tidemark_rewrite_{uuid.uuid4().hex[:12]}"
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    spark.sql(
-        f"CREATE TABLE {name} ({cols}, {DATE_COLUMN} date) USING parquet "
-        f"PARTITIONED BY ({DATE_COLUMN}) LOCATION '{path}'"
-    )
-    try:
-        nulls = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema.fields)
-        for d in dates:
-            value = "NULL" if d is None else f"DATE'{d.isoformat()}'"
-            spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({DATE_COLUMN} = {value}) SELECT {nulls} WHERE false")
-    finally:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-
+    columns = [*schema.fieldNames(), DATE_COLUMN] if with_date else schema.fieldNames()
+    return CopyTable(spark, path).read(details=True).select(*columns)
 
-def compact(spark: SparkSession, path: str, schema: T.StructType, files_per_date: int = 1) -> int:
-    """Rewrite date partitions holding more than ``files_per_date`` files.
 
-    Each partition is rewritten from a staged copy in one swap, so readers
-    see either its old files or its new ones, never a mix. Rows are hashed
-    into ``files_per_date`` buckets per date, so a hot date is still split.
-    Returns the number of partitions rewritten.
-    """
-    crowded = []
-    for name, is_dir in fs.list_dir(spark, path):
-        if not is_dir or not name.startswith(f"{DATE_COLUMN}="):
-            continue
-        files = [n for n, d in fs.list_dir(spark, f"{path}/{name}") if not d and n.endswith(".parquet")]
-        if len(files) > files_per_date:
-            crowded.append(name.split("=", 1)[1])
-    if not crowded:
-        return 0
-    full = T.StructType(schema.fields + [T.StructField(DATE_COLUMN, T.DateType())])
-    table = spark.read.schema(full).parquet(path)
-    values = [d for d in crowded if d != "__HIVE_DEFAULT_PARTITION__"]
-    cond = F.col(DATE_COLUMN).isin([date.fromisoformat(d) for d in values])
-    if len(values) < len(crowded):
-        cond = cond | F.col(DATE_COLUMN).isNull()
-    rows = table.where(cond)
-    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in schema.fieldNames()]), F.lit(files_per_date))
-    stage = new_workspace(spark, "compact")
-    rows.repartition(F.col(DATE_COLUMN), bucket).write.partitionBy(DATE_COLUMN).parquet(stage)
-    (
-        spark.read.schema(full)
-        .parquet(stage)
-        .repartition(F.col(DATE_COLUMN), bucket)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(DATE_COLUMN)
-        .parquet(path)
-    )
-    fs.delete(spark, stage)
-    return len(crowded)
+def compact(spark: SparkSession, path: str, files_per_date: int = 1) -> int:
+    """Merge the files of crowded dates; see :meth:`CopyTable.compact`."""
+    return CopyTable(spark, path).compact(files_per_date)

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, data_dir
-from tidemark.jobs import ledger, mutable, reports, sync, tables
+from conftest import assert_same_rows, data_dir, duck_rows
+from tidemark.jobs import copies, ledger, mutable, reports, sync, tables
 
 
 def _pairs(module, names):
@@ -38,6 +38,10 @@ SYNC = _pairs(
     ["sync_backfill", "backfill_daily_volume", "reconcile_counts", "reconcile_by_day", "sync_incremental", "sync_inflight_guard",
      "sync_catch_up", "sync_reset", "linked_row_count", "late_row_repair"],
 )
+COPIES = _pairs(
+    copies,
+    ["sync_overlapping_runs", "sync_with_nightly_reload", "bootstrap_mutable_copy", "hourly_rollup_sync", "sync_all_sources"],
+)
 TABLES = _pairs(
     tables,
     ["load_customer_dimension", "required_columns_check", "clustered_source_write", "compact_small_files"],
@@ -58,7 +62,23 @@ def test_mutable_and_tables(spark, job, sql, scale):
     assert_same_rows(job(spark, root), sql, root)
 
 
-@pytest.mark.parametrize("job,sql", SYNC)
+@pytest.mark.parametrize("job,sql", SYNC + COPIES)
 def test_sync_jobs(spark, job, sql):
     root = data_dir("sf0.001")
     assert_same_rows(job(spark, root), sql, root)
+
+
+@pytest.mark.parametrize("job,sql", _pairs(copies, ["bootstrap_mutable_copy", "sync_all_sources"]))
+def test_copies_of_dirty_tables(spark, job, sql):
+    root = data_dir("odd")
+    assert_same_rows(job(spark, root), sql, root)
+
+
+def test_compaction_report_keeps_rows_and_leaves_one_file_a_date(spark):
+    root = data_dir("sf0.001")
+    got = {r["txn_date"]: r for r in copies.compaction_report(spark, root).collect()}
+    expected = duck_rows(copies.COMPACTION_ROWS_SQL, root)
+    assert {d: r["rows"] for d, r in got.items()} == {d: n for d, n, _ in expected}
+    assert all(got[d]["files_before"] >= loads for d, _, loads in expected)
+    assert {r["files_after"] for r in got.values()} == {1}
+    assert all(r["bytes_before"] > 0 and r["bytes_after"] > 0 for r in got.values())

@@ -38,7 +38,8 @@ def _store(spark: SparkSession, label: str) -> PipelineStore:
     return PipelineStore(spark, new_workspace(spark, label))
 
 
-def _pipeline(root: str, interval: str, start_time: datetime | None = None) -> TimeIntervalPipeline:
+def source_pipeline(root: str, interval: str, start_time: datetime | None = None) -> TimeIntervalPipeline:
+    """The sync of ``txn_source`` that these jobs declare."""
     return TimeIntervalPipeline(
         name=PIPELINE,
         source=table_path(root, "txn_source"),
@@ -57,7 +58,7 @@ def backfilled_copy(
     start_time: datetime | None = None,
 ) -> tuple[PipelineStore, DataFrame]:
     store = _store(spark, "sync")
-    store.declare(_pipeline(root, interval, start_time), as_of)
+    store.declare(source_pipeline(root, interval, start_time), as_of)
     return store, store.read(PIPELINE)
 
 
@@ -155,7 +156,7 @@ def sync_incremental(
     one distributed job (see :meth:`PipelineStore.replay`).
     """
     store = _store(spark, "sync_incremental")
-    store.declare(_pipeline(root, interval, start_time), first_tick, lateness=lateness)
+    store.declare(source_pipeline(root, interval, start_time), first_tick, lateness=lateness)
     store.replay(PIPELINE, first_tick, last_tick, every=timedelta(minutes=1), lateness=lateness)
     return store.read(PIPELINE)
 
@@ -176,7 +177,7 @@ def late_row_repair(
 ) -> DataFrame:
     """Incremental sync, then one repair run that loads every late row it missed."""
     store = _store(spark, "late_row_repair")
-    store.declare(_pipeline(root, "1 minute"), first_tick)
+    store.declare(source_pipeline(root, "1 minute"), first_tick)
     store.replay(PIPELINE, first_tick, last_tick)
     store.repair(PIPELINE, last_tick)
     return store.read(PIPELINE)
@@ -207,7 +208,7 @@ def sync_catch_up(
 ) -> DataFrame:
     """Backfill, then one run after an outage loads every missed window at once."""
     store = _store(spark, "sync_catch_up")
-    store.declare(_pipeline(root, "5 minutes"), backfill_at)
+    store.declare(source_pipeline(root, "5 minutes"), backfill_at)
     store.run(PIPELINE, resume_at)
     return store.read(PIPELINE)
 
@@ -229,10 +230,10 @@ def sync_reset(
 ) -> DataFrame:
     """Sync, reset the pipeline, declare it again: a fresh full backfill."""
     store = _store(spark, "sync_reset")
-    store.declare(_pipeline(root, "1 hour"), first_at)
+    store.declare(source_pipeline(root, "1 hour"), first_at)
     store.run(PIPELINE, run_at)
     store.reset(PIPELINE)
-    store.declare(_pipeline(root, "1 hour"), again_at)
+    store.declare(source_pipeline(root, "1 hour"), again_at)
     return store.read(PIPELINE)
 
 
@@ -240,7 +241,7 @@ def linked_row_count(spark: SparkSession, root: str) -> DataFrame:
     """Row count of ``txn_source`` as a read-only linked reader sees it."""
     configure(spark)
     catalog = LinkedCatalog(spark, root, prefix="linked")
-    return rep.row_count(spark.table(catalog.view_name("txn_source")))
+    return rep.row_count(catalog.table("txn_source"))
 
 
 LINKED_ROW_COUNT_SQL = "SELECT count(*) AS row_count FROM txn_source"

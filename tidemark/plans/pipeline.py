@@ -43,13 +43,9 @@ from tidemark.functions.timegrid import as_utc, floor_time, from_micros, interva
 from tidemark.plans import ledger, maintain
 from tidemark.sources import fs
 from tidemark.sources.catalog import read_only
-from tidemark.sources.snapshots import BATCH_COLUMN, CopyTable
+from tidemark.sources.snapshots import BATCH_COLUMN, CopyTable, with_events
 from tidemark.sources.tables import TXN_COLUMNS
 
-# Events kept in the snapshot itself, and tables of older ones, before they are folded.
-RECENT_EVENTS = 100
-EVENT_TABLES = 20
-
 RUNS_SCHEMA = T.StructType(
     [
         T.StructField("pipeline_name", T.StringType()),
@@ -173,16 +169,16 @@ class _Definition:
     def number(self, column: Column) -> Column:
         return column.cast("long") if self.numeric else F.unix_micros(column)
 
+    def event(self, batch: int, kind: str, lo: int, hi: int, rows: int | None, at: datetime) -> list:
+        """A ledger row in the order of ``RUNS_SCHEMA``."""
+        times, numbers = ([None, None], [lo, hi]) if self.numeric else ([lo, hi], [None, None])
+        return [self.pipeline_name, batch, kind, *times, rows, to_micros(at), *numbers]
+
     def within(self, lo: int, hi: int) -> Column:
         at = F.col(self.time_column)
         return (at >= self.literal(lo)) & (at < self.literal(hi))
 
 
-def _logged(app: dict, *events: list) -> dict:
-    """Add ``[batch, event, lo, hi, rows, at]`` events to the recent ones."""
-    return {**app, "recent": [*app["recent"], *events]}
-
-
 class PipelineStore:
     """Pipelines, their ledgers and their target tables under one root."""
 
@@ -296,19 +292,10 @@ class PipelineStore:
 
     def runs(self, name: str | None = None) -> DataFrame:
         """Ledger events of one pipeline, or of every pipeline."""
-        rows, tables = [], []
+        events = self.spark.createDataFrame([], RUNS_SCHEMA)
         for n in [name] if name else self.pipeline_names():
-            d, app = self._definition(n), self.table(n).snapshot().app
-            rows += [self._event_row(d, e) for e in app["recent"]]
-            tables += app["tables"]
-        events = self.spark.createDataFrame(rows, RUNS_SCHEMA)
-        return events.unionByName(self.spark.read.schema(RUNS_SCHEMA).parquet(*tables)) if tables else events
-
-    @staticmethod
-    def _event_row(d: _Definition, event: list) -> tuple:
-        batch, kind, lo, hi, rows, at = event
-        bounds = (None, None) if d.numeric else (d.position(lo), d.position(hi))
-        return (d.pipeline_name, batch, kind, *bounds, rows, from_micros(at), *((lo, hi) if d.numeric else (None, None)))
+            events = events.unionByName(self.table(n).events(RUNS_SCHEMA))
+        return events
 
     def status(self, name: str | None = None) -> DataFrame:
         """``pipeline_name, source_relation, time_interval, last_processed_time``."""
@@ -330,30 +317,6 @@ class PipelineStore:
     def history(self, name: str | None = None) -> DataFrame:
         return ledger.run_history(self.runs(name))
 
-    def _fold_events(self, table: CopyTable, d: _Definition) -> None:
-        """Move events from the snapshot to Parquet once there are many."""
-        last = table.snapshot()
-        if len(last.app["recent"]) < RECENT_EVENTS:
-            return
-        events = self.spark.createDataFrame([self._event_row(d, e) for e in last.app["recent"]], RUNS_SCHEMA)
-        tables = last.app["tables"]
-        if len(tables) >= EVENT_TABLES:
-            events, tables = events.unionByName(self.spark.read.schema(RUNS_SCHEMA).parquet(*tables)), []
-        path = self._events_path(table)
-        events.coalesce(1).write.parquet(path)
-
-        def fold(app: dict) -> dict | None:
-            if app["tables"] != last.app["tables"]:
-                return app  # another run folded them
-            return {**app, "recent": app["recent"][len(last.app["recent"]):], "tables": [*tables, path]}
-
-        if path not in table.update(fold).app["tables"]:
-            fs.delete(self.spark, path)
-
-    @staticmethod
-    def _events_path(table: CopyTable) -> str:
-        return f"{table.path}/_events/{uuid.uuid4().hex}"
-
     # ------------------------------------------------------------------- runs
     def _source(self, d: _Definition, clock: datetime | None) -> DataFrame:
         src = self.spark.read.parquet(d.source_path)
@@ -375,7 +338,7 @@ class PipelineStore:
         table.put(write, rows)
         return table.count(write)
 
-    def _claim(self, table: CopyTable, choose: Callable[[dict], list | None], as_of: datetime) -> tuple[int, dict, bool] | None:
+    def _claim(self, table: CopyTable, d: _Definition, choose: Callable[[dict], list | None], as_of: datetime) -> tuple[int, dict, bool] | None:
         """Begin a write for the open run, or for a new one whose ``[kind, lo, hi]`` ``choose`` gives."""
         while True:
             last = table.snapshot()
@@ -387,7 +350,7 @@ class PipelineStore:
                     return None
                 kind, lo, hi = chosen
                 run = {"kind": kind, "batch": app["batch"] + 1, "lo": lo, "hi": hi}
-                app = _logged({**app, "open": run}, [run["batch"], kind, lo, hi, None, to_micros(as_of)])
+                app = with_events({**app, "open": run}, d.event(run["batch"], kind, lo, hi, None, as_of))
             claimed = table.claim(last, app)
             if claimed:
                 return claimed.version, run, retried
@@ -400,10 +363,10 @@ class PipelineStore:
                 return None
             mark = max(app["mark"], run["hi"]) if app["mark"] is not None else run["hi"]
             done = {**app, "open": None, "batch": run["batch"], "mark": mark}
-            return _logged(done, [run["batch"], event, run["lo"], run["hi"], rows, to_micros(as_of)])
+            return with_events(done, d.event(run["batch"], event, run["lo"], run["hi"], rows, as_of))
 
         if table.commit(write, close):
-            self._fold_events(table, d)
+            table.fold_events(RUNS_SCHEMA)
             return True
         table.discard(write)
         return False
@@ -445,7 +408,7 @@ class PipelineStore:
             first, top = src.agg(d.number(F.min(at)), d.number(F.max(at))).first()
             return None if top is None else [ledger.INTENT, first if lo is None else lo, top + 1]
 
-        claimed = self._claim(table, next_window if clock else next_stretch, as_of)
+        claimed = self._claim(table, d, next_window if clock else next_stretch, as_of)
         if claimed is None:
             mark = d.position(table.snapshot().app["mark"])
             return RunResult(name, None, mark, mark, 0, skipped=True)
@@ -473,7 +436,7 @@ class PipelineStore:
         if self._open_kind(table) == ledger.REPAIR:
             self.repair(name, as_of)
         hi = to_micros(floor_time(as_utc(as_of), interval_micros(d.time_interval)))
-        _, run, _ = self._claim(table, lambda app: [ledger.INTENT, app["mark"], hi], as_utc(as_of))
+        _, run, _ = self._claim(table, d, lambda app: [ledger.INTENT, app["mark"], hi], as_utc(as_of))
         return run["batch"], d.position(run["lo"]), d.position(run["hi"])
 
     def write_batch(self, name: str, batch: int, rows: DataFrame) -> int:
@@ -581,7 +544,7 @@ class PipelineStore:
             "rows_loaded",
             F.timestamp_micros("t").alias("logged_at"),
         )
-        path = self._events_path(table)
+        path = table.new_event_table()
         events.coalesce(1).write.parquet(path)
 
         def close(app: dict) -> dict | None:
@@ -613,7 +576,7 @@ class PipelineStore:
         step = interval_micros(d.time_interval)
         loads = self.runs(name).where(F.col("event").isin(ledger.COMMIT, ledger.REPAIRED, ledger.RELOADED))
         lo, hi = loads.agg(F.unix_micros(F.min("range_lo")), F.unix_micros(F.max("range_hi"))).first()
-        claimed = self._claim(table, lambda app: [ledger.REPAIR, lo, hi], as_of)
+        claimed = self._claim(table, d, lambda app: [ledger.REPAIR, lo, hi], as_of)
         write, run, retried = claimed
         first, last = F.unix_micros("range_lo"), F.unix_micros("range_hi")
         windows = (
@@ -657,7 +620,7 @@ class PipelineStore:
         start = to_micros(until.replace(hour=0, minute=0, second=0, microsecond=0) - timedelta(days=days))
 
         def record(app: dict) -> dict:
-            return _logged(app, [app["batch"], ledger.RELOADED, start, to_micros(until), None, to_micros(as_of)])
+            return with_events(app, d.event(app["batch"], ledger.RELOADED, start, to_micros(until), None, as_of))
 
         return maintain.reload_recent(self.spark, table.path, self._source(d, as_of), days, until, table.schema, app["batch"], record)
 

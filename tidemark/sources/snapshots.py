@@ -24,6 +24,7 @@ them; :meth:`CopyTable.obsolete` names their folders.
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
@@ -32,7 +33,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.functions.timegrid import utc_date
+from tidemark.functions.timegrid import from_micros, utc_date
 from tidemark.sources import fs
 from tidemark.sources.tables import DATE_COLUMN, conform
 
@@ -40,6 +41,9 @@ WRITE_COLUMN = "sync_write"
 BATCH_COLUMN = "sync_batch"
 NO_DATE = "__HIVE_DEFAULT_PARTITION__"
 REWRITE_ATTEMPTS = 10
+# Events kept in the snapshot itself, and tables of older ones, before they are folded.
+RECENT_EVENTS = 100
+EVENT_TABLES = 20
 
 
 @dataclass(frozen=True)
@@ -69,6 +73,11 @@ def in_dates(days: Iterable[str]) -> Column:
     return found | F.col(DATE_COLUMN).isNull() if NO_DATE in days else found
 
 
+def with_events(app: dict, *events: list) -> dict:
+    """Add events to what an owner records: rows of plain values, times in microseconds."""
+    return {**app, "recent": [*app.get("recent", []), *events]}
+
+
 class CopyTable:
     """One table at ``path``; see the module's description of its files."""
 
@@ -134,6 +143,45 @@ class CopyTable:
             if self._publish(new):
                 return new
 
+    # ------------------------------------------------------------------ events
+    def _event_rows(self, events: list[list], schema: T.StructType) -> DataFrame:
+        timed = [isinstance(f.dataType, T.TimestampType) for f in schema.fields]
+        rows = [tuple(from_micros(v) if t and v is not None else v for v, t in zip(e, timed)) for e in events]
+        return self.spark.createDataFrame(rows, schema)
+
+    def events(self, schema: T.StructType) -> DataFrame:
+        """All events recorded with the table."""
+        app = self.snapshot().app
+        recent, tables = self._event_rows(app.get("recent", []), schema), app.get("tables", [])
+        return recent.unionByName(self.spark.read.schema(schema).parquet(*tables)) if tables else recent
+
+    def new_event_table(self) -> str:
+        return f"{self.path}/_events/{uuid.uuid4().hex}"
+
+    def fold_events(self, schema: T.StructType) -> None:
+        """Move events from the snapshot to Parquet once there are many.
+
+        What a snapshot holds, and the number of tables to read for all
+        events, thus stay bounded however old the table gets.
+        """
+        start = self.snapshot().app
+        recent, tables = start.get("recent", []), start.get("tables", [])
+        if len(recent) < RECENT_EVENTS:
+            return
+        events, kept = self._event_rows(recent, schema), tables
+        if len(tables) >= EVENT_TABLES:
+            events, kept = self.events(schema), []
+        path = self.new_event_table()
+        events.coalesce(1).write.parquet(path)
+
+        def fold(app: dict) -> dict:
+            if app.get("tables", []) != tables or app["recent"][: len(recent)] != recent:
+                return app  # another run folded them
+            return {**app, "recent": app["recent"][len(recent) :], "tables": [*kept, path]}
+
+        if path not in self.update(fold).app["tables"]:
+            fs.delete(self.spark, path)
+
     # ----------------------------------------------------------------- reading
     def _live(self, s: Snapshot) -> Column:
         write = F.col(WRITE_COLUMN)

@@ -18,7 +18,8 @@ from pyspark.sql import types as T
 from tidemark.functions.timegrid import utc_date
 from tidemark.operators import mutable as mut
 from tidemark.plans import maintain
-from tidemark.sources.tables import DATE_COLUMN, MUTABLE_SCHEMA, TXN_COLUMNS
+from tidemark.sources.snapshots import BATCH_COLUMN, CopyTable, with_events
+from tidemark.sources.tables import COPY_SCHEMA, DATE_COLUMN, MUTABLE_SCHEMA, TXN_COLUMNS
 
 
 def read_stream(spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
@@ -67,6 +68,70 @@ def stream_copy(
     return _run(writer, once, every)
 
 
+RECEIPTS_SCHEMA = T.StructType(
+    [
+        T.StructField("batch", T.LongType()),
+        T.StructField("files", T.LongType()),
+        T.StructField("first_time", T.TimestampType()),
+        T.StructField("last_time", T.TimestampType()),
+        T.StructField("rows", T.LongType()),
+    ]
+)
+
+
+def stream_with_receipts(
+    spark: SparkSession,
+    landing: str,
+    schema: T.StructType,
+    target: str,
+    checkpoint: str,
+    arrival_column: str = "committed_at",
+    files_per_batch: int = 30,
+    every: str = "1 second",
+):
+    """Copy a backlog in limited batches at a set pace, with a receipt for each.
+
+    Batches take the files that have waited longest. A batch's rows and its
+    receipt (files, span of ``arrival_column``, rows) enter the table in one
+    step under the batch's number. A batch that is repeated after a failure is
+    dropped if it had got that far, so a restart changes neither.
+    """
+    table = CopyTable(spark, target) if CopyTable.exists(spark, target) else CopyTable.create(spark, target, COPY_SCHEMA)
+    arriving = read_stream(spark, landing, schema, files_per_batch).select("*", F.col("_metadata.file_path").alias("_file"))
+
+    def copy(rows: DataFrame, batch_id: int) -> None:
+        batch = batch_id + 1
+        if table.snapshot().app.get("batch", 0) >= batch:
+            return
+        at = F.unix_micros(arrival_column)
+        receipt = rows.agg(F.count_distinct("_file"), F.min(at), F.max(at), F.count(F.lit(1))).first()
+        write = table.claim_next().version
+        table.put(write, rows.select(*TXN_COLUMNS, F.lit(batch).cast("long").alias(BATCH_COLUMN)))
+
+        def record(app: dict) -> dict | None:
+            done = app.get("batch", 0) >= batch
+            return None if done else with_events({**app, "batch": batch}, [batch, *receipt])
+
+        if table.commit(write, record) is None:
+            table.discard(write)
+        table.fold_events(RECEIPTS_SCHEMA)
+
+    return _run(arriving.writeStream.option("checkpointLocation", checkpoint).foreachBatch(copy), once=False, every=every)
+
+
+def backlog_receipts(spark: SparkSession, landing: str, schema: T.StructType, folder: str, **pace) -> DataFrame:
+    """Work off everything that waits in ``landing``, stop, and return the receipts so far."""
+    query = stream_with_receipts(spark, landing, schema, f"{folder}/copy", f"{folder}/checkpoint", **pace)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    receipts = CopyTable(spark, f"{folder}/copy").events(RECEIPTS_SCHEMA)
+    return receipts.select(
+        "batch", "files", utc_date(F.col("first_time")).alias("first_date"), utc_date(F.col("last_time")).alias("last_date"), "rows"
+    )
+
+
 def _publish_totals(path: str) -> Callable[[DataFrame, int], None]:
     def publish(totals: DataFrame, batch_id: int) -> None:
         totals.write.mode("overwrite").parquet(path)

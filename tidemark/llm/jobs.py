@@ -11,9 +11,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import language, packing, secret_scan
+from tidemark.llm import language, packing, quality_model, secret_scan
 from tidemark.llm.common import running_start, saved
 from tidemark.llm.decontamination import find_items
+from tidemark.llm.divergence import audit_sources
 from tidemark.llm.quality import judge_by_host
 from tidemark.llm.sharding import balanced_tree, placed
 from tidemark.llm.simhash import near_duplicates
@@ -109,3 +110,17 @@ def pack_documents(docs: DataFrame) -> DataFrame:
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's fingerprint, and the least id among the documents linked to it."""
     return near_duplicates(_table(spark, folder, "documents"), shingle=3, distance=2).select("doc_id", "fingerprint", "component_id")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality, from a model that saw neither texts nor labels of a third of them."""
+    held = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    described = quality_model.described_once(_table(spark, folder, "documents"))
+    model = quality_model.fit(described.where(~held), _table(spark, folder, "labels").where(~held))
+    scores = quality_model.score(described, model)
+    return scores.select("doc_id", held.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def source_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How far apart the sources of each language are, and the terms that set each apart."""
+    return audit_sources(_table(spark, folder, "documents"), least=10, top=10)

@@ -12,6 +12,7 @@ its number among the documents of its length.
 from __future__ import annotations
 
 import re
+import struct
 import zlib
 from bisect import bisect_right
 from collections.abc import Iterator
@@ -27,55 +28,77 @@ from tidemark.llm.common import rows, running_start, saved, texts
 
 END = 1
 # Words whose ids a worker remembers.
-REMEMBERED = 600_000
+REMEMBERED = 1_000_000
 # Most frequent lengths that triples are built from.
 FREQUENT = 64
 
-_PLAIN = re.compile(rb"[a-z]+")
-_TAIL = re.compile(rb"(.*[a-z])([.,;:!?]+)", re.DOTALL)
+# Words of ASCII characters and Latin letters, which are cut into parts and tokenized without the tokenizer's own preparation.
+_SIMPLE = re.compile(r"[!-~À-ÖØ-öø-ÿ]+")
+_PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+")
+# The characters that stand for bytes in the vocabulary: printable ones for themselves, the others from 256 on.
+_PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_BYTE_CHARACTERS = {b: chr(b) for b in _PRINTABLE} | {b: chr(256 + i) for i, b in enumerate(sorted(set(range(256)) - set(_PRINTABLE)))}
 
 
 class WordEncoder:
-    """Token ids of texts, for a tokenizer that never joins words across white space.
+    """Token ids of texts, for a lower-casing byte-level tokenizer that never joins words across white space.
 
-    Each distinct word is tokenized once while it is remembered. ASCII letters
-    are lower-cased and marks after a word split off first, as the tokenizer's
-    own rules do both.
+    Each distinct word is tokenized once while it is remembered. Words with
+    ``<|`` may hold the tokenizer's special tokens, which depend on case, and are
+    left to it unchanged; so are words in other scripts.
     """
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.pack = "H" if self.kind.itemsize == 2 else "I"
         self.known: dict[bytes, bytes] = {}
 
     def _ids(self, ids: list[int]) -> bytes:
-        return np.array(ids, self.kind).tobytes()
+        return struct.pack(f"<{len(ids)}{self.pack}", *ids)
+
+    def _part(self, part: str) -> bytes:
+        """The ids of one run of letters or marks, or of one digit. As a word of its own it has the same ones."""
+        key = part.encode()
+        if key not in self.known:
+            read = part if part.isascii() else "".join(map(_BYTE_CHARACTERS.__getitem__, key))
+            self.known[key] = self._ids([t.id for t in self.tokenizer.model.tokenize(read)])
+        return self.known[key]
 
     def _learn(self, words: set[bytes]) -> None:
-        known, model = self.known, self.tokenizer.model
-        if len(known) > REMEMBERED:
-            known.clear()
-        split = {w: m.groups() for w in words if w not in known and (m := _TAIL.fullmatch(w))}
-        new = {p for w in words if w not in known for p in split.get(w, (w,)) if p not in known}
-        other = []
-        for w in new:
-            if _PLAIN.fullmatch(w):
-                known[w] = self._ids([t.id for t in model.tokenize(w.decode())])
+        known, other = self.known, []
+        for w in words:
+            word = w.decode()
+            if w.isalpha():
+                self._part(word)
+            elif "<|" not in word and _SIMPLE.fullmatch(word):
+                known[w] = b"".join(map(self._part, _PARTS.findall(word.lower())))
             else:
                 other.append(w)
-        for w, e in zip(other, self.tokenizer.encode_batch_fast([w.decode() for w in other], add_special_tokens=False), strict=True):
-            known[w] = self._ids(e.ids)
-        for w, (core, tail) in split.items():
-            known[w] = known[core] + known[tail]
+        if other:
+            for w, e in zip(other, self.tokenizer.encode_batch_fast([w.decode() for w in other], add_special_tokens=False), strict=True):
+                known[w] = self._ids(e.ids)
 
     def encode(self, batch: list[bytes]) -> Iterator[bytes]:
         """The ids of each text as bytes of ``kind``, closed by ``END``."""
         end = self._ids([END])
-        for lo in range(0, len(batch), 200):
-            split = [t.lower().split() for t in batch[lo : lo + 200]]
-            self._learn(set().union(*split))
-            for words in split:
-                yield b"".join(map(self.known.__getitem__, words)) + end
+        for text in batch:
+            words = _words(text)
+            found = list(map(self.known.get, words))
+            if None in found:
+                if len(self.known) > REMEMBERED:
+                    self.known.clear()
+                    self._learn(set(words))
+                else:
+                    self._learn({w for w, ids in zip(words, found) if ids is None})
+                found = map(self.known.__getitem__, words)
+            yield b"".join(found) + end
+
+
+def _words(text: bytes) -> list[bytes]:
+    if b"<|" not in text:
+        return text.lower().split()
+    return [w if b"<|" in w else w.lower() for w in text.split()]
 
 
 _ENCODERS: dict[str, WordEncoder] = {}

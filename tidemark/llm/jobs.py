@@ -16,7 +16,7 @@ from tidemark.llm.common import running_start, saved
 from tidemark.llm.decontamination import find_items
 from tidemark.llm.divergence import audit_sources
 from tidemark.llm.quality import judge_by_host
-from tidemark.llm.sharding import balanced_tree, placed
+from tidemark.llm.sharding import balanced_tree, grown, placed
 from tidemark.llm.simhash import near_duplicates
 from tidemark.llm.substring_dedup import drop_repeated_words
 from tidemark.llm.suffix_array_dedup import drop_repeated_bytes
@@ -55,7 +55,8 @@ def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def shards(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's shard of eight, its slot there, and its shard if there were nine."""
     text = F.coalesce("text", F.lit(""))
-    now, grown = placed(F.col("doc_id"), balanced_tree(SHARDS)), placed(F.col("doc_id"), balanced_tree(SHARDS + 1))
+    tree = balanced_tree(SHARDS)
+    now, later = placed(F.col("doc_id"), tree), placed(F.col("doc_id"), grown(tree, SHARDS))
     docs = _table(spark, folder, "documents").select(
         "doc_id",
         (F.octet_length(text) + 1).cast("long").alias("size"),
@@ -64,7 +65,7 @@ def shards(spark: SparkSession, folder: str) -> DataFrame:
         now["shard"].alias("shard"),
         now["rack"].alias("rack"),
         now["region"].alias("region"),
-        grown["shard"].alias("grown_shard"),
+        later["shard"].alias("grown_shard"),
     )
     return running_start(saved(docs, "shards"), {"slot": (["shard"], F.lit(1))}, ["doc_id", "text_crc32", "size"])
 

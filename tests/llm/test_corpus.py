@@ -13,12 +13,12 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tidemark.llm import jobs
-from tidemark.llm.common import running_start
+from tidemark.llm.common import running_start, saved, settled
 from tidemark.llm.decontamination import drop_contaminated, find_items
 from tidemark.llm.packing import pack
 from tidemark.llm.quality import host_verdicts, judge_by_host, text_counts
 from tidemark.llm.secret_scan import common_words, find_secrets, redact
-from tidemark.llm.sharding import assign_shards, balanced_tree
+from tidemark.llm.sharding import assign_shards, balanced_tree, grown, write_shards
 from tidemark.llm.training import sample_classes
 from tidemark.llm.url_filter import filter_urls
 
@@ -51,7 +51,7 @@ def test_items_match_brute_force(spark):
         for item, body in items:
             if (s := sets(body)) and len(s & own) >= 0.8 * len(s):
                 want[(doc, item)] += 1
-    frame = spark.createDataFrame([(*d, "x") for d in docs], "doc_id long, text string, item_id string")
+    frame = spark.createDataFrame([(*d, "x", "y") for d in docs], "doc_id long, text string, item_id string, Key string")
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     assert Counter((x.doc_id, x.item_id) for x in find_items(frame, benchmark).collect()) == want
     leaked = {d for d, _ in want}
@@ -82,6 +82,17 @@ def test_secrets_are_told_from_numbers_and_redacted(spark):
     assert find_secrets(frame.limit(0)).count() == 0
 
 
+def test_secrets_are_cut_out_where_they_stand(spark):
+    # The credentials are made up for the test.
+    text = "é password=abc123xyz and abc123xyz4 then token: q1w2e3r4 end"
+    docs = spark.createDataFrame([(1, text, "x", 5), (1, text, "x", 5), (None, None, "y", 6), (2, "clean", None, None)], "doc_id long, text string, key string, spans int")
+    keyed = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("key")).where("doc_id = 1")
+    spots = spark.createDataFrame([(text.index(v), v) for v in ("abc123xyz", "q1w2e3r4")], "start long, value string")
+    clean = sorted(map(repr, redact(docs, keyed.crossJoin(spots)).collect()))
+    want = "é password=[secret] and abc123xyz4 then token: [secret] end"
+    assert clean == sorted(map(repr, docs.withColumn("text", F.when(F.col("doc_id") == 1, want).otherwise(F.col("text"))).collect()))
+
+
 def test_dictionary_counts_words_of_all_documents(spark, monkeypatch):
     monkeypatch.setattr("tidemark.llm.secret_scan.DICTIONARY_WORDS", 3)
     texts = ["one Copied text"] * 1_500 + ["Zebra, zebra " * 2_000] + [None, "", "ab 12 rare"]
@@ -162,7 +173,8 @@ def test_url_rules_and_model(spark):
 
 def test_shards_move_rows_only_to_the_new_one(spark):
     docs = spark.range(20_000).withColumnRenamed("id", "doc_id")
-    old, new = (assign_shards(docs, balanced_tree(n)).select("doc_id", F.col("shard").alias(f"s{n}")) for n in (8, 9))
+    tree = balanced_tree(8)
+    old, new = (assign_shards(docs, t).select("doc_id", F.col("shard").alias(s)) for t, s in ((tree, "s8"), (grown(tree, 8), "s9")))
     both = old.join(new, "doc_id")
     assert both.where("s8 != s9 and s9 != 8").count() == 0
     counts = [x["count"] for x in both.groupBy("s9").count().collect()]
@@ -171,6 +183,40 @@ def test_shards_move_rows_only_to_the_new_one(spark):
     assert abs(heavy - 15_000) < 400
 
 
+def test_weight_changes_move_rows_only_within_and_into_their_branches(spark):
+    docs, tree = spark.range(20_000).withColumnRenamed("id", "doc_id"), balanced_tree(8)
+    rack = tree["region0"]["rack0"]
+    heavier = tree | {"region0": tree["region0"] | {"rack0": rack | {0: 3.0}}}
+    a, b = (assign_shards(docs, t).select("doc_id", F.struct("region", "rack", "shard").alias(n)) for t, n in ((tree, "a"), (heavier, "b")))
+    moved = {(tuple(x.a), tuple(x.b)) for x in a.join(b, "doc_id").where("a != b").collect()}
+    assert moved
+    for old, new in moved:
+        # At the first level where they part, the row went to the branch that grew.
+        level = next(i for i in range(3) if old[i] != new[i])
+        assert new[level] == ("region0", "rack0", 0)[level]
+
+
+def test_shards_are_written_in_folders(spark, tmp_path):
+    docs = spark.createDataFrame([(i, None if i % 3 else "a text") for i in range(50)] + [(None, ""), (7, "again")], "doc_id long, text string")
+    write_shards(docs, balanced_tree(3), str(tmp_path / "full"), files=2)
+    back = spark.read.parquet(str(tmp_path / "full"))
+    assert sorted(map(repr, back.select("doc_id", "text").collect())) == sorted(map(repr, docs.collect()))
+    assert {x.shard for x in back.select("shard").distinct().collect()} == {0, 1, 2}
+    write_shards(docs.limit(0), balanced_tree(3), str(tmp_path / "empty"))
+    assert not [p for p in (tmp_path / "empty").iterdir() if p.is_dir()]
+
+
+def test_tables_saved_on_the_way_are_removed(spark):
+    passing = []
+
+    def make():
+        passing.append(saved(spark.range(5), "passing"))
+        return passing[0].where("id > 1")
+
+    assert settled(make, "kept").count() == 3
+    assert not os.path.exists(os.path.dirname(passing[0].inputFiles()[0].removeprefix("file://")))
+
+
 def test_running_start_leaves_no_gaps(spark, monkeypatch):
     monkeypatch.setattr("tidemark.llm.common.ROWS_PER_BUCKET", 7)
     rows = [(i % 3, i // 5, i % 4) for i in range(200)]

@@ -49,3 +49,17 @@ def test_copies_and_common_languages_leave_room_for_rare_ones(spark, monkeypatch
     assert model.languages == ["de", "en"]
     found = identify(spark.createDataFrame([(1, "die katze und der hund"), (2, "the dog and the cat")], "doc_id long, text string"), model)
     assert {r.doc_id: r.lang_pred for r in found.collect()} == {1: "de", 2: "en"}
+
+
+def test_no_text_is_dropped_for_want_of_a_model(spark):
+    docs = spark.createDataFrame([(i, f"some text {i}", "x") for i in range(50)] + [(60, None, "x"), (61, "12 !", "x")], "doc_id long, text string, key string")
+    model = fit(docs.withColumn("lang", F.lit(None).cast("string")))
+    assert model is None and sorted(r.doc_id for r in drop_unidentified(docs, model, least=0.4).collect()) == list(range(50))
+
+
+def test_languages_are_learned_from_long_texts(spark):
+    texts = [("the cat and the dog of the house " * 2_000, "en"), ("der hund und die katze des hauses " * 2_000, "de")]
+    model = fit(spark.createDataFrame(texts, "text string, lang string"), rounds=6)
+    assert model.languages == ["de", "en"]
+    docs = spark.createDataFrame([(1, "die katze und der hund"), (2, "the dog and the cat")], "doc_id long, text string")
+    assert {r.doc_id: r.lang_pred for r in identify(docs, model).collect()} == {1: "de", 2: "en"}

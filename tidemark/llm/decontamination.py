@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import rows, saved, texts
+from tidemark.llm.common import rows, texts, without
 from tidemark.llm.repeats import gram_hashes
 
 U64 = np.uint64
@@ -135,10 +135,10 @@ def _search(shared, length: int, share: float):
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, length: int = 5, share: float = 0.8) -> DataFrame:
-    """``docs`` without the documents that ``find_items`` reports; rows without an id are judged by their text alone."""
-    key = F.xxhash64("doc_id", "text")
-    marked = docs.select(key.alias("doc_id"), "text")
-    found = find_items(marked, benchmark, length, share).select(F.col("doc_id").alias("_key")).distinct()
-    # Saved, so that Spark knows the size before it chooses whether to shuffle the texts.
-    found = saved(found, "decontamination-found")
-    return docs.join(found, key == F.col("_key"), "left_anti")
+    """``docs`` without the documents that ``find_items`` reports; rows without an id are judged by their text alone.
+
+    Other columns are kept, whatever their names.
+    """
+    marked = docs.select(F.xxhash64("doc_id", "text").alias("doc_id"), "text")
+    found = find_items(marked, benchmark, length, share).select(F.col("doc_id").alias("key"))
+    return without(docs, found, "decontamination-found")

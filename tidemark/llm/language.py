@@ -16,10 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import rows, saved, texts
+from tidemark.llm.common import rows, texts, without
 from tidemark.llm.training import sample_classes
 
-# Documents that a model is fitted on at most, and the longest text among them, in characters.
+# Documents that a model is fitted on at most, and the characters that it reads of each.
 TRAINING_DOCS, TRAINING_CHARS = 1_200, 20_000
 GRAMS = (2, 3, 4)
 BUCKETS = 1 << 16
@@ -28,6 +28,8 @@ CHAIN = 128
 # Text scored at once.
 PART_BYTES = 1 << 20
 
+LETTER = r"\p{L}"
+
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 
@@ -159,11 +161,12 @@ def fit(labelled: DataFrame, rounds: int = 12, seed: int = 3) -> LanguageModel |
     """Fit on ``text`` and ``lang`` of up to ``TRAINING_DOCS`` documents; None without any.
 
     Takes each text once, and about as many of each language, or all of a rare
-    one. Their words carry their document's language. To learn how languages
+    one; of a long text only the first ``TRAINING_CHARS`` characters. Their words
+    carry their document's language. To learn how languages
     follow each other, runs of words from different documents are spliced into
     mixed texts.
     """
-    usable = labelled.where(f"lang is not null and length(text) between 1 and {TRAINING_CHARS}").select("text", "lang")
+    usable = labelled.where("lang is not null and text != ''").select(F.substring("text", 1, TRAINING_CHARS).alias("text"), "lang")
     sample = sorted(sample_classes(usable, "lang", "text", TRAINING_DOCS).collect(), key=lambda r: (r.text, r.lang))
     if not sample:
         return None
@@ -210,7 +213,7 @@ def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
     Other columns are ignored, and an empty table gives an empty result.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    source = docs.select(F.col("doc_id").cast("long"), F.xxhash64("doc_id", "text").alias("key"), "text", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("letters"))
+    source = docs.select(F.col("doc_id").cast("long"), F.xxhash64("doc_id", "text").alias("key"), "text", F.coalesce(F.col("text").rlike(LETTER), F.lit(False)).alias("letters"))
 
     def run(batches):
         own = shared.value
@@ -228,8 +231,11 @@ def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
 
 
 def drop_unidentified(docs: DataFrame, model: LanguageModel | None, least: float = 0.0) -> DataFrame:
-    """``docs`` without those that have no language or a score under ``least``."""
-    rejected = identify(docs, model).where((F.col("lang_pred") == "und") | (F.col("score") < least)).select(F.col("key").alias("_key")).distinct()
-    # Saved, so that Spark knows the size before it chooses whether to shuffle the texts.
-    rejected = saved(rejected, "language-rejected")
-    return docs.join(rejected, F.xxhash64("doc_id", "text") == F.col("_key"), "left_anti")
+    """``docs`` without texts that have no letter, and without those whose best language scores under ``least``.
+
+    Without a model no score is known, so only texts without a letter are
+    dropped. NULL texts are too. Other columns are kept, whatever their names.
+    """
+    if model is None:
+        return docs.where(F.col("text").rlike(LETTER))
+    return without(docs, identify(docs, model).where((F.col("lang_pred") == "und") | (F.col("score") < least)), "language-rejected")

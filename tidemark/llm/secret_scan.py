@@ -20,7 +20,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import rows, saved
+from tidemark.llm.common import rows, saved, unused
 from tidemark.llm.training import fit_two_classes
 
 CANDIDATE = re.compile(
@@ -144,8 +144,9 @@ def find_secrets(docs: DataFrame, labelled: DataFrame | None = None, limit: floa
     ``secret`` (0 or 1). Without it, findings in ``docs`` are labelled by their
     format. Labels that are all of one kind cannot tell secrets from the rest:
     the format then decides where it can, and a forest fitted on ``examples``
-    elsewhere. NULL and empty texts hold none, and repeated rows report theirs
-    each. An empty table gives an empty result.
+    elsewhere. Whole texts are searched, however long. NULL and empty texts hold
+    none, and repeated rows report theirs each. Equal findings get equal scores.
+    Other columns are ignored, and an empty table gives an empty result.
     """
     words = common_words(docs)
     found = saved(candidates(docs, words, path), "secrets-candidates")
@@ -160,10 +161,17 @@ def find_secrets(docs: DataFrame, labelled: DataFrame | None = None, limit: floa
 
 
 def redact(docs: DataFrame, found: DataFrame, mark: str = "[secret]") -> DataFrame:
-    """``docs`` with every secret of ``found`` replaced by ``mark`` in its own text."""
-    values = found.groupBy("key").agg(F.collect_set("value").alias("_values")).withColumnRenamed("key", "_key")
-    # Longer values first, as one may hold another.
-    values = values.withColumn("_values", F.transform(F.sort_array(F.transform("_values", lambda v: F.struct(-F.length(v), v.alias("value")))), lambda x: x["value"]))
-    joined = docs.join(values, F.xxhash64("doc_id", "text") == F.col("_key"), "left")
-    clean = F.aggregate("_values", F.col("text"), lambda text, value: F.replace(text, value, F.lit(mark)))
-    return joined.withColumn("text", F.when(F.col("_values").isNotNull(), clean).otherwise(F.col("text"))).select(*docs.columns)
+    """``docs`` with ``mark`` in place of every secret of ``found``, at the place where it was found.
+
+    ``found`` is what ``find_secrets`` returns for ``docs``. Rows that repeat an id
+    and text are redacted alike. Other columns are kept, whatever their names.
+    """
+    key, spans = unused(docs, "key"), unused(docs, "spans")
+    # Counted from 0, in characters. Between the secrets lie the pieces of text that stay.
+    span = F.struct(F.col("start").alias("lo"), (F.col("start") + F.length("value")).alias("hi"))
+    places = found.groupBy(F.col("key").alias(key)).agg(F.sort_array(F.collect_set(span)).alias(spans))
+    joined = docs.join(places, F.xxhash64("doc_id", "text") == F.col(key), "left")
+    starts, ends = F.concat(F.array(F.lit(0).cast("long")), F.col(spans)["hi"]), F.concat(F.col(spans)["lo"], F.array(F.length("text").cast("long")))
+    pieces = F.zip_with(starts, ends, lambda lo, hi: F.substring(F.col("text"), (lo + 1).cast("int"), (hi - lo).cast("int")))
+    clean = F.when(F.col(spans).isNotNull(), F.array_join(pieces, mark)).otherwise(F.col("text"))
+    return joined.withColumn("text", clean).select(*docs.columns)

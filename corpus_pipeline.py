@@ -3,15 +3,18 @@
 Each stage takes the documents that the one before it kept and returns them
 with the same columns; the last returns the packed pieces. ``run`` writes every
 stage's result to the shared folder and reads it back, so a lost executor costs
-no finished stage.
+no finished stage. What a stage saved on the way is removed once its result is
+written.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.llm import jobs
-from tidemark.llm.common import saved
+from tidemark.llm.common import settled
 from tidemark.llm.decontamination import drop_contaminated
 from tidemark.llm.language import drop_unidentified
 from tidemark.llm.secret_scan import find_secrets, redact
@@ -19,8 +22,8 @@ from tidemark.llm.simhash import drop_near_duplicates
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in which no language can be identified."""
-    return drop_unidentified(docs, jobs.language_model(docs))
+    """Drop documents without a letter, and those whose words lean to no known language."""
+    return drop_unidentified(docs, jobs.language_model(docs), least=0.4)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,5 +59,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all ``STAGES`` to the folder's documents."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
-        docs = saved(stage(spark, docs, sf_dir), f"corpus-{name}")
+        docs = settled(partial(stage, spark, docs, sf_dir), f"corpus-{name}")
     return docs

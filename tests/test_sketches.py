@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import data_dir, duck_rows
 from tidemark.jobs import reports, tables
+from tidemark.operators.sketches import column_statistics
+from tidemark.plans import statistics
+from tidemark.sources.snapshots import CopyTable
 
 
 @pytest.fixture(scope="module")
@@ -66,3 +70,42 @@ def test_column_statistics(spark, root):
             assert abs(s["distinct_count"] - distinct) <= 0.05 * distinct
     ts = stats["txn_ts"]
     assert len(ts["min_value"]) == len("2025-01-01 00:00:00.000000")
+
+
+def test_statistics_follow_a_copy_by_reading_new_writes_only(spark, root, tmp_path):
+    rows = spark.read.parquet(f"{root}/txn_source.parquet").select("txn_id", "merchant", "txn_ts")
+    old, new = rows.where("txn_id % 3 > 0"), rows.where("txn_id % 3 = 0")
+    table = CopyTable.create(spark, str(tmp_path / "copy"), rows.schema)
+
+    def write(part, **how):
+        number = table.claim_next().version
+        table.put(number, part)
+        table.commit(number, **how)
+        return number
+
+    first = write(old)
+    pending = table.claim_next().version  # begun before the refresh, committed after it
+    table.put(pending, new)
+    statistics.refresh(table)
+    assert same(statistics.column_statistics(table), column_statistics(old))
+    table.commit(pending)
+    write(rows.limit(5).withColumn("merchant", F.lit(None).cast("string")))
+    # Files that are summarised already can be gone: a refresh doesn't open them.
+    hidden = tmp_path / "copy" / f"sync_write={first}"
+    hidden.rename(tmp_path / "aside")
+    statistics.refresh(table)
+    (tmp_path / "aside").rename(hidden)
+    again = CopyTable(spark, table.path)
+    assert same(statistics.column_statistics(again), column_statistics(again.read()))
+    write(old.where("merchant is not null").limit(100), replace_all=True)
+    statistics.refresh(table)
+    assert same(statistics.column_statistics(table), column_statistics(table.read()))
+
+
+def same(got, want) -> bool:
+    """Equal statistics, but for distinct counts, which may differ by the error of a sketch."""
+    got, want = ({r["column_name"]: r for r in x.collect()} for x in (got, want))
+    exact = ("null_count", "min_value", "max_value")
+    return got.keys() == want.keys() and all(
+        all(got[c][k] == want[c][k] for k in exact) and abs(got[c]["distinct_count"] - want[c]["distinct_count"]) <= 0.03 * want[c]["distinct_count"] for c in got
+    )

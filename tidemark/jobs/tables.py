@@ -6,10 +6,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import sketches as sk
+from tidemark.plans import statistics
 from tidemark.session import configure, new_workspace
 from tidemark.sources import partitioned as part
 from tidemark.sources.catalog import LinkedCatalog
+from tidemark.sources.snapshots import CopyTable
 from tidemark.sources.tables import (
     CUSTOMER_SCHEMA,
     DATE_COLUMN,
@@ -136,13 +137,13 @@ def analyze(spark: SparkSession, path: str, name: str) -> None:
 
 
 def table_statistics(spark: SparkSession, root: str) -> DataFrame:
-    """Load ``txn_source``, store its statistics, and report them per column."""
+    """Load a copy of ``txn_source``, store its statistics with it, and report them per column."""
     configure(spark)
-    ws = new_workspace(spark, "statistics")
-    path = f"{ws}/txn_source"
-    write_table(load(spark, root, "txn_source"), path)
-    analyze(spark, path, f"txn_source_{ws.rsplit('-', 1)[-1]}")
-    return sk.column_statistics(spark.read.parquet(path))
+    path = f"{new_workspace(spark, 'statistics')}/txn_source"
+    part.import_table(load(spark, root, "txn_source"), path, SOURCE_SCHEMA)
+    copy = CopyTable(spark, path)
+    statistics.refresh(copy)
+    return statistics.column_statistics(copy)
 
 
 def linked_tables(spark: SparkSession, root: str) -> DataFrame:

@@ -8,6 +8,8 @@ sketches are merged after the shuffle, so a hot group never grows a buffer.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -61,26 +63,35 @@ def _as_text(col, dtype: T.DataType):
     return col.cast("string")
 
 
-def column_statistics(df: DataFrame) -> DataFrame:
-    """Nulls, bounds and distinct counts of every column, in one scan.
+def summaries(df: DataFrame, fields: Sequence[T.StructField], *by: str) -> DataFrame:
+    """For each group, the nulls, bounds and a distinct-count sketch of every field; :func:`merged` puts groups together."""
+    aggs = []
+    for i, f in enumerate(fields):
+        c = F.col(f"`{f.name}`")
+        sketch = F.hll_sketch_agg(c.cast("string"), DISTINCT_REGISTERS)
+        aggs += [F.count(F.when(c.isNull(), 1)).alias(f"n{i}"), F.min(c).alias(f"lo{i}"), F.max(c).alias(f"hi{i}"), sketch.alias(f"d{i}")]
+    return df.groupBy(*by).agg(*aggs)
+
+
+def merged(parts: DataFrame, fields: Sequence[T.StructField]) -> DataFrame:
+    """Nulls, bounds as text and distinct counts of every field, a row each, from :func:`summaries` of any groups.
 
     Distinct counts come from sketches of fixed size, which hold a few hundred
     values exactly and estimate beyond that.
     """
-    fields = df.schema.fields
-    aggs = []
-    for i, f in enumerate(fields):
-        c = F.col(f"`{f.name}`")
-        aggs += [
-            F.count(F.when(c.isNull(), 1)).alias(f"n{i}"),
-            _as_text(F.min(c), f.dataType).alias(f"lo{i}"),
-            _as_text(F.max(c), f.dataType).alias(f"hi{i}"),
-            F.hll_sketch_estimate(F.hll_sketch_agg(c.cast("string"), DISTINCT_REGISTERS)).alias(f"d{i}"),
-        ]
-    wide = df.agg(*aggs).collect()[0]
-    rows = [
-        (f.name, int(wide[f"n{i}"]), wide[f"lo{i}"], wide[f"hi{i}"], int(wide[f"d{i}"]))
+    columns = [
+        F.struct(
+            F.lit(f.name).alias("column_name"),
+            F.coalesce(F.sum(f"n{i}"), F.lit(0)).alias("null_count"),
+            _as_text(F.min(f"lo{i}"), f.dataType).alias("min_value"),
+            _as_text(F.max(f"hi{i}"), f.dataType).alias("max_value"),
+            F.coalesce(F.hll_sketch_estimate(F.hll_union_agg(f"d{i}")), F.lit(0)).alias("distinct_count"),
+        )
         for i, f in enumerate(fields)
     ]
-    schema = "column_name string, null_count bigint, min_value string, max_value string, distinct_count bigint"
-    return df.sparkSession.createDataFrame(rows, schema)
+    return parts.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+
+
+def column_statistics(df: DataFrame) -> DataFrame:
+    """Nulls, bounds and distinct counts of every column, in one scan."""
+    return merged(summaries(df, df.schema.fields), df.schema.fields)

@@ -205,6 +205,10 @@ class CopyTable:
         rows = self._files(self.path).where(self._live(snapshot or self.snapshot()))
         return rows if details else rows.select(*self.schema.fieldNames())
 
+    def live(self, about: DataFrame) -> DataFrame:
+        """Rows of ``about`` whose date and write are live; for what is kept about writes besides their files."""
+        return about.where(self._live(self.snapshot()))
+
     def inventory(self, snapshot: Snapshot | None = None) -> DataFrame:
         """``txn_date, rows, files, bytes`` of the live files of each date."""
         files = (

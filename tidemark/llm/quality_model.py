@@ -69,7 +69,11 @@ def features(docs: DataFrame) -> DataFrame:
 
 def _sample(described: DataFrame, limit: int) -> np.ndarray:
     """Features of up to ``limit`` different texts, chosen by a hash, a row each."""
-    chosen = described.groupBy("text_hash").agg(F.min("features").alias("features")).orderBy("text_hash").limit(limit)
+    # Hashes are spread evenly, so a bound on them leaves about twice as many texts as are wanted before any are sorted.
+    different = described.agg(F.approx_count_distinct("text_hash")).first()[0]
+    bound = min(2 * limit / max(different, 1), 1.0) * 2**64 - 2**63
+    few = described.where(F.col("text_hash") <= int(min(bound, 2**63 - 1)))
+    chosen = few.groupBy("text_hash").agg(F.min("features").alias("features")).orderBy("text_hash").limit(limit)
     found = [np.frombuffer(r.features, np.float32) for r in chosen.select("features").collect()]
     return np.array(found, np.float64).reshape(-1, BYTES + SHAPES)
 

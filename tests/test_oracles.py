@@ -26,7 +26,7 @@ REPORTS = _pairs(
 LEDGER = _pairs(
     ledger,
     ["sync_status", "sync_run_history", "sync_next_window", "stalled_syncs", "ledger_gaps_overlaps", "failed_runs",
-     "rows_loaded_by_day", "commit_delay_by_pipeline"],
+     "rows_loaded_by_day", "commit_delay_by_pipeline", "fold_sync_ledger"],
 )
 MUTABLE = _pairs(
     mutable,
@@ -40,7 +40,8 @@ SYNC = _pairs(
 )
 COPIES = _pairs(
     copies,
-    ["sync_overlapping_runs", "sync_with_nightly_reload", "bootstrap_mutable_copy", "hourly_rollup_sync", "sync_all_sources"],
+    ["sync_overlapping_runs", "sync_with_nightly_reload", "bootstrap_mutable_copy", "hourly_rollup_sync", "sync_all_sources",
+     "sync_waits_for_writers"],
 )
 TABLES = _pairs(
     tables,
@@ -74,6 +75,15 @@ def test_copies_of_dirty_tables(spark, job, sql):
     assert_same_rows(job(spark, root), sql, root)
 
 
+def test_stored_statistics_follow_every_load(spark):
+    root = data_dir("sf0.001")
+    got = {(r[0].replace(tzinfo=None), r[1]): tuple(r[2:]) for r in copies.copy_statistics_upkeep(spark, root).collect()}
+    expected = {(r[0], r[1]): r[2:] for r in duck_rows(copies.COPY_STATISTICS_SQL, root)}
+    assert {k: v[:3] for k, v in got.items()} == {k: v[:3] for k, v in expected.items()}
+    for key, (*_, distinct) in expected.items():
+        assert abs(got[key][3] - distinct) <= (0 if distinct <= 100 else 0.05 * distinct), key
+
+
 def test_compaction_report_keeps_rows_and_leaves_one_file_a_date(spark):
     root = data_dir("sf0.001")
     got = {r["txn_date"]: r for r in copies.compaction_report(spark, root).collect()}

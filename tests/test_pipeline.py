@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from helpers import at, ids, mrow, source_table, txn, write
 from tidemark.plans import ledger
-from tidemark.plans.pipeline import PipelineStore, TimeIntervalPipeline, sequence_pipeline
+from tidemark.plans.folding import FoldedLedger
+from tidemark.plans.pipeline import RUNS_SCHEMA, PipelineStore, TimeIntervalPipeline, oldest_open_write, sequence_pipeline
 from tidemark.session import new_workspace
 from tidemark.sources.snapshots import CopyTable
 from tidemark.sources.tables import MUTABLE_SCHEMA, SOURCE_SCHEMA
@@ -265,3 +266,93 @@ def test_a_new_process_needs_the_transform(spark):
     fresh.use_transform("p", even)
     fresh.run("p", at(15))
     assert ids(fresh.read("p")) == [0, 2, 4, 6, 8, 10, 12, 14]
+
+
+def test_undone_loads_are_loaded_again_once(spark):
+    rows = [txn(i, at(i)) for i in range(1, 9)] + [txn(20, at(3), committed=at(6))]
+    store = _store(spark)
+    store.declare(_pipe(source_table(spark, rows)), at(4))
+    store.run("p", at(6))
+    store.repair("p", at(6))  # brings the late row
+    before = store.read("p")
+    store.run("p", at(8))
+    store.undo("p", at(4), at(8))
+    assert ids(store.read("p")) == [1, 2, 3]
+    assert ids(before) == [1, 2, 3, 4, 5, 20]  # a reader keeps its view
+    assert store.marks().first()["mark_time"].replace(tzinfo=None) == at(4).replace(tzinfo=None)
+    assert store.repair("p", at(8)).rows_loaded == 1  # the undone repair is due again
+    again = store.run("p", at(9))
+    assert (again.range_lo, again.range_hi, again.rows_loaded) == (at(4), at(9), 5)
+    assert ids(store.read("p")) == [1, 2, 3, 4, 5, 6, 7, 8, 20]
+    store.undo("p", at(9))  # nothing lies beyond
+    assert ids(store.read("p")) == [1, 2, 3, 4, 5, 6, 7, 8, 20]
+    with pytest.raises(ValueError, match="never"):
+        store.undo("p", at(1))
+
+
+def test_a_run_still_going_is_given_up_when_loads_are_undone(spark):
+    store = _store(spark)
+    store.declare(_pipe(source_table(spark, [txn(i, at(i)) for i in range(1, 9)])), at(3))
+    store.run("p", at(5))
+    table = store.table("p")
+    write = table.claim_next().version
+    table.put(write, table.read())
+    store.undo("p", at(3))
+    assert table.commit(write) is None
+    assert ids(store.read("p")) == [1, 2]
+
+
+def test_a_copy_follows_the_columns_of_its_source(spark):
+    rows = spark.createDataFrame([txn(i, at(i)) for i in range(1, 7)], SOURCE_SCHEMA)
+    old, new = (f"{new_workspace(spark, 'test')}/source" for _ in range(2))
+    rows.drop("country").write.parquet(old)
+    rows.drop("currency").withColumn("channel", F.lit("web")).write.parquet(new)
+    store = _store(spark)
+    store.declare(TimeIntervalPipeline("p", old, "copy", columns=("txn_id", "currency", "txn_ts")), at(3))
+    with pytest.raises(ValueError, match="no column"):
+        store.change_source("p", new, ["txn_id", "txn_ts", "currency"])
+    store.change_source("p", new, ["txn_id", "txn_ts", "channel"])
+    restarted = PipelineStore(spark, store.root)
+    assert restarted.run("p", at(6)).rows_loaded == 3
+    got = sorted(tuple(r) for r in restarted.read("p").select("txn_id", "currency", "channel").collect())
+    assert got == [(i, "USD", None) if i < 3 else (i, None, "web") for i in range(1, 6)]
+    store.reset("p")
+    assert store.pipeline_names() == []
+
+
+def test_windows_stay_open_while_a_write_in_them_is(spark):
+    rows = [txn(1, at(1)), txn(2, at(2), committed=at(7)), txn(3, at(3)), txn(4, at(0.5), committed=at(4))]
+    path = source_table(spark, rows)
+    store, source = _store(spark), spark.read.parquet(path)
+    # The very first row is still being written at the backfill.
+    assert oldest_open_write(source, at(3.5)) == at(0.5)
+    first = store.declare(_pipe(path), at(3.5), oldest_open=at(0.5))
+    assert (first.range_hi, first.rows_loaded) == (at(0), 0)
+    assert store.run("p", at(5), oldest_open=oldest_open_write(source, at(5))).rows_loaded == 2
+    assert oldest_open_write(source, at(8)) is None
+    store.run("p", at(8))
+    assert ids(store.read("p")) == [1, 2, 3, 4]
+
+
+def test_folding_a_ledger_keeps_its_answers(spark):
+    def event(batch, kind, lo, hi, logged):
+        return ("s", batch, kind, at(lo), at(hi), None, at(logged), None, None)
+
+    log = [event(1, "intent", 0, 5, 5), event(1, "commit", 0, 5, 6), event(2, "intent", 5, 7, 7), event(2, "intent", 5, 7, 7)]
+    folded = FoldedLedger(spark, f"{new_workspace(spark, 'test')}/runs")
+    folded.append(spark.createDataFrame(log, RUNS_SCHEMA))
+
+    def answer():
+        return [tuple(v.replace(tzinfo=None) if hasattr(v, "replace") and not isinstance(v, str) else v for v in r) for r in folded.status().collect()]
+
+    def expected(later, mark=5, last_open=True):
+        bounds = (at(5).replace(tzinfo=None), at(7).replace(tzinfo=None)) if last_open else (None, None)
+        return [("s", 2, at(mark).replace(tzinfo=None), *bounds, later)]
+
+    assert answer() == expected(4)
+    for before, later in ((6, 3), (7.5, 0), (2, 0), (9, 0)):
+        folded.fold(at(before))
+        assert answer() == expected(later)
+    folded.append(spark.createDataFrame([event(2, "commit", 5, 7, 8)], RUNS_SCHEMA))
+    assert answer() == expected(1, 7, False)
+    assert folded.events().count() == 5

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.jobs.sync import PIPELINE, source_pipeline
-from tidemark.plans import maintain
-from tidemark.plans.pipeline import PipelineStore, TimeIntervalPipeline, sequence_pipeline
+from tidemark.plans import maintain, statistics
+from tidemark.plans.pipeline import PipelineStore, TimeIntervalPipeline, oldest_open_write, sequence_pipeline
 from tidemark.session import configure, new_workspace
 from tidemark.sources.catalog import LinkedCatalog
 from tidemark.sources.tables import CHANGES_SCHEMA, DATE_COLUMN, load, table_path
@@ -197,6 +197,72 @@ def compaction_report(spark: SparkSession, root: str, files_per_date: int = 1) -
     )
 
 
+SYNC_WAITS_FOR_WRITERS_SQL = """
+WITH r AS (SELECT unnest(generate_series(TIMESTAMPTZ '2025-12-22 00:00:00+00', TIMESTAMPTZ '2026-01-01 00:00:00+00', INTERVAL 1 DAY)) AS t),
+o AS (SELECT t, min(txn_ts) AS oldest FROM r LEFT JOIN txn_source ON txn_ts < t AND committed_at > t GROUP BY t),
+m AS (SELECT t, oldest, date_trunc('minute', coalesce(oldest, t)) AS mark FROM o),
+b AS (SELECT *, coalesce(lag(mark) OVER (ORDER BY t), TIMESTAMPTZ '0001-01-01 00:00:00+00') AS lo FROM m)
+SELECT timezone('UTC', t) AS run_at, timezone('UTC', oldest) AS oldest_open, timezone('UTC', mark) AS last_processed_time,
+       (SELECT count(*) FROM txn_source WHERE txn_ts >= lo AND txn_ts < mark) AS rows_loaded
+FROM b
+"""
+
+
+def sync_waits_for_writers(
+    spark: SparkSession, root: str, first: datetime = datetime(2025, 12, 22, tzinfo=UTC), last: datetime = YEAR_END
+) -> DataFrame:
+    """Run each midnight, but close no window while a write that began in it is open; report the runs."""
+    store, source = _store(spark, "open_writers"), load(spark, root, "txn_source")
+    runs, clock = [], first
+    while clock <= last:
+        oldest = oldest_open_write(source, clock)
+        if clock == first:
+            done = store.declare(source_pipeline(root, "1 minute"), clock, oldest_open=oldest)
+        else:
+            done = store.run(PIPELINE, clock, oldest_open=oldest)
+        runs.append((clock, oldest, done.range_hi, done.rows_loaded))
+        clock += timedelta(days=1)
+    return spark.createDataFrame(runs, "run_at timestamp, oldest_open timestamp, last_processed_time timestamp, rows_loaded bigint")
+
+
+# Rows, and of each column the bounds and the exact number of distinct values, after each load.
+COPY_STATISTICS_SQL = """
+WITH r AS (SELECT unnest(generate_series(TIMESTAMPTZ '2025-12-25 00:00:00+00', TIMESTAMPTZ '2026-01-01 00:00:00+00', INTERVAL 1 DAY)) AS t),
+c AS (SELECT *, (SELECT min(t) FROM r WHERE t > txn_ts) AS load FROM txn_source),
+v AS (SELECT r.t, c.* FROM r JOIN c ON c.load <= r.t AND c.committed_at <= c.load)
+""" + " UNION ALL ".join(
+    f"""SELECT timezone('UTC', t) AS loaded_at, '{name}' AS column_name, count(*) AS row_count, {text.format(f"min({name})")} AS min_value,
+    {text.format(f"max({name})")} AS max_value, count(DISTINCT {name}) AS distinct_count FROM v GROUP BY t"""
+    for name, text in {
+        **dict.fromkeys(("txn_id", "customer_id", "merchant", "category", "amount_usd", "currency", "country", "status"), "CAST({} AS VARCHAR)"),
+        "txn_ts": "strftime(timezone('UTC', {}), '%Y-%m-%d %H:%M:%S.%f')",
+    }.items()
+)
+
+
+def copy_statistics_upkeep(
+    spark: SparkSession, root: str, first: datetime = datetime(2025, 12, 25, tzinfo=UTC), last: datetime = YEAR_END
+) -> DataFrame:
+    """Bring a copy's stored statistics up to date after each load, from its rows alone; report them as of every load."""
+    store = _store(spark, "statistics_upkeep")
+    store.declare(source_pipeline(root, "1 minute"), first)
+    table, clock, loads = store.table(PIPELINE), first, []
+    while True:
+        statistics.refresh(table)
+        loads.append((clock, table.snapshot()))
+        if clock >= last:
+            break
+        clock += timedelta(days=1)
+        store.run(PIPELINE, clock)
+    each = [
+        statistics.column_statistics(table, then).select(
+            F.lit(at).alias("loaded_at"), "column_name", "row_count", "min_value", "max_value", "distinct_count"
+        )
+        for at, then in loads
+    ]
+    return reduce(DataFrame.unionByName, each)
+
+
 def all_schemas(spark: SparkSession, root: str) -> DataFrame:
     """Every table of every schema under ``root``, with its columns and row count."""
     configure(spark)

@@ -13,7 +13,8 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.plans import ledger
-from tidemark.session import configure
+from tidemark.plans.folding import FoldedLedger
+from tidemark.session import configure, new_workspace
 from tidemark.sources.tables import load
 
 UTC = timezone.utc
@@ -185,3 +186,25 @@ def commit_delay_by_pipeline(spark: SparkSession, root: str) -> DataFrame:
     """Per sync: commits, mean and greatest delay after window close, and slow commits."""
     pipelines, runs = _tables(spark, root)
     return ledger.commit_delays(pipelines, runs)
+
+
+FOLD_SYNC_LEDGER_SQL = """
+WITH e AS (SELECT * FROM sync_runs WHERE event IN ('intent', 'commit')),
+p AS (SELECT pipeline_name, max(batch_id) AS last_batch_id, max(range_hi) FILTER (WHERE event = 'commit') AS mark,
+             count(*) FILTER (WHERE logged_at >= TIMESTAMPTZ '2025-12-31 00:00:00+00') AS later_events FROM e GROUP BY 1),
+o AS (SELECT DISTINCT ON (pipeline_name) pipeline_name, range_lo, range_hi FROM e JOIN p USING (pipeline_name)
+      WHERE event = 'intent' AND batch_id = last_batch_id AND NOT EXISTS (
+          SELECT 1 FROM e c WHERE c.event = 'commit' AND c.pipeline_name = e.pipeline_name AND c.batch_id = e.batch_id)
+      ORDER BY pipeline_name, logged_at, range_lo, range_hi)
+SELECT pipeline_name, last_batch_id, timezone('UTC', mark) AS last_processed_time, timezone('UTC', range_lo) AS open_lo,
+       timezone('UTC', range_hi) AS open_hi, later_events
+FROM p LEFT JOIN o USING (pipeline_name)
+"""
+
+
+def fold_sync_ledger(spark: SparkSession, root: str, before: datetime = datetime(2025, 12, 31, tzinfo=UTC)) -> DataFrame:
+    """Fold the ledger's events before an instant, and tell each sync's state without reading them again."""
+    folded = FoldedLedger(spark, f"{new_workspace(spark, 'ledger')}/runs")
+    folded.append(_tables(spark, root)[1])
+    folded.fold(before)
+    return folded.status()

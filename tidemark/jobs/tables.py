@@ -143,7 +143,7 @@ def table_statistics(spark: SparkSession, root: str) -> DataFrame:
     part.import_table(load(spark, root, "txn_source"), path, SOURCE_SCHEMA)
     copy = CopyTable(spark, path)
     statistics.refresh(copy)
-    return statistics.column_statistics(copy)
+    return statistics.column_statistics(copy).drop("row_count")
 
 
 def linked_tables(spark: SparkSession, root: str) -> DataFrame:

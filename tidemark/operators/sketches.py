@@ -65,7 +65,7 @@ def _as_text(col, dtype: T.DataType):
 
 def summaries(df: DataFrame, fields: Sequence[T.StructField], *by: str) -> DataFrame:
     """For each group, the nulls, bounds and a distinct-count sketch of every field; :func:`merged` puts groups together."""
-    aggs = []
+    aggs = [F.count(F.lit(1)).alias("rows")]
     for i, f in enumerate(fields):
         c = F.col(f"`{f.name}`")
         sketch = F.hll_sketch_agg(c.cast("string"), DISTINCT_REGISTERS)
@@ -74,20 +74,23 @@ def summaries(df: DataFrame, fields: Sequence[T.StructField], *by: str) -> DataF
 
 
 def merged(parts: DataFrame, fields: Sequence[T.StructField]) -> DataFrame:
-    """Nulls, bounds as text and distinct counts of every field, a row each, from :func:`summaries` of any groups.
+    """Rows, nulls, bounds as text and distinct counts of every field, a row each, from :func:`summaries` of any groups.
 
     Distinct counts come from sketches of fixed size, which hold a few hundred
-    values exactly and estimate beyond that.
+    values exactly and estimate beyond that. Groups summarised before a field
+    was added count as NULL there.
     """
     columns = [
         F.struct(
             F.lit(f.name).alias("column_name"),
-            F.coalesce(F.sum(f"n{i}"), F.lit(0)).alias("null_count"),
+            F.coalesce(F.sum("rows"), F.lit(0)).alias("row_count"),
+            F.coalesce(F.sum(F.coalesce(f"n{i}", "rows")), F.lit(0)).alias("null_count"),
             _as_text(F.min(f"lo{i}"), f.dataType).alias("min_value"),
             _as_text(F.max(f"hi{i}"), f.dataType).alias("max_value"),
             F.coalesce(F.hll_sketch_estimate(F.hll_union_agg(f"d{i}")), F.lit(0)).alias("distinct_count"),
         )
         for i, f in enumerate(fields)
+        if f"n{i}" in parts.columns
     ]
     return parts.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
 

@@ -28,6 +28,8 @@ REPAIR = "repair"
 REPAIRED = "repaired"
 # Days of the copy were read again from the source, late rows included.
 RELOADED = "reloaded"
+# Loads were taken back out of the copy; the range is what has to be loaded again.
+UNDONE = "undone"
 
 
 def _events(runs: DataFrame) -> DataFrame:

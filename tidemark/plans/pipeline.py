@@ -5,6 +5,7 @@ Files under a store root ``R``::
 
     R/_sync/<pipeline>/CURRENT                generation now in force
     R/_sync/<pipeline>/gen=<g>.json           definition, SQL transform included
+    R/_sync/<pipeline>/gen=<g>-<n>.json       the same, after the source's columns changed
     R/<target>/_current                       the same generation, for readers
     R/<target>/gen=<g>/                       the copy, a CopyTable
 
@@ -31,8 +32,8 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -159,6 +160,8 @@ class _Definition:
     transform: str | None
     has_function: bool
     generation: str
+    lost: list[str] = field(default_factory=list)  # columns of the copy that the source no longer has
+    revision: int = 0
 
     def position(self, value: int | None) -> datetime | int | None:
         return value if self.numeric or value is None else from_micros(value)
@@ -179,6 +182,19 @@ class _Definition:
         return (at >= self.literal(lo)) & (at < self.literal(hi))
 
 
+def oldest_open_write(
+    source: DataFrame, as_of: datetime, time_column: str = "txn_ts", commit_column: str = "committed_at"
+) -> datetime | None:
+    """Earliest time of a row whose write had begun at ``as_of`` but was committed later.
+
+    This is for loading a recorded past. Of a live source, ask its database for
+    the start of the oldest open transaction.
+    """
+    open_writes = source.where((F.col(time_column) < ts_lit(as_of)) & (F.col(commit_column) > ts_lit(as_of)))
+    first = open_writes.agg(F.unix_micros(F.min(time_column))).first()[0]
+    return None if first is None else from_micros(first)
+
+
 class PipelineStore:
     """Pipelines, their ledgers and their target tables under one root."""
 
@@ -221,11 +237,13 @@ class PipelineStore:
         pipeline: TimeIntervalPipeline,
         as_of: datetime | None = None,
         lateness: timedelta = timedelta(0),
+        oldest_open: datetime | None = None,
     ) -> RunResult:
         """Register a pipeline, create its empty target and run its backfill.
 
         The backfill loads ``[start_time, floor(as_of - lateness))`` in one
         batch; ``start_time`` defaults to the smallest visible time value.
+        ``lateness`` and ``oldest_open`` are those of :meth:`run`.
         """
         if self.generation(pipeline.name):
             raise ValueError(f"pipeline {pipeline.name!r} already exists; reset it first")
@@ -261,7 +279,32 @@ class PipelineStore:
         self._created.update({self._definition_path(pipeline.name, gen), target})
         fs.write_text(self.spark, f"{self._pipe_dir(pipeline.name)}/CURRENT", gen)
         fs.write_text(self.spark, f"{self.root}/{pipeline.target_relation}/_current", f"gen={gen}")
-        return self.run(pipeline.name, as_of, lateness=lateness)
+        return self.run(pipeline.name, as_of, lateness, oldest_open)
+
+    def change_source(self, name: str, source: str | None = None, columns: Sequence[str] | None = None) -> None:
+        """Go on with a source whose columns have changed, or that has moved to the path ``source``.
+
+        ``columns`` are those to copy from now on, by default all that the
+        source has. The copy gains those it lacks, NULL in earlier rows; columns
+        that are no longer copied stay, NULL in later rows. Nothing is loaded again.
+        """
+        while True:
+            d, table = self._definition(name), self.table(name)
+            if d.transform or d.has_function:
+                raise ValueError("the columns of a transformed copy follow from its transform; declare it anew")
+            path = source or d.source_path
+            found = self.spark.read.parquet(path).schema
+            copied = list(columns or [c for c in found.fieldNames() if c != d.commit_column])
+            missing = {d.time_column, *([d.commit_column] if d.commit_column else []), *copied} - set(found.fieldNames())
+            if missing:
+                raise ValueError(f"the source has no column {', '.join(sorted(missing))}")
+            table.add_columns(found[c] for c in copied)
+            lost = [c for c in table.schema.fieldNames() if c not in copied]
+            new = replace(d, source_path=path, columns=copied, lost=lost, revision=d.revision + 1)
+            revised = self._definition_path(name, f"{d.generation}-{new.revision:06d}")
+            if fs.create_new(self.spark, revised, json.dumps(asdict(new))):
+                self._created.add(revised)
+                return
 
     def use_transform(self, name: str, transform: Callable[[DataFrame], DataFrame]) -> None:
         """Give this process the function that a pipeline was declared with.
@@ -275,10 +318,15 @@ class PipelineStore:
         gen = self.generation(name)
         if not gen:
             raise KeyError(f"no pipeline named {name!r}")
-        if (name, gen) not in self._definitions:
-            text = fs.read_text(self.spark, self._definition_path(name, gen))
-            self._definitions[(name, gen)] = _Definition(**json.loads(text))
-        return self._definitions[(name, gen)]
+        path = self._definition_paths(name, gen)[-1]
+        if (name, path) not in self._definitions:
+            self._definitions[(name, path)] = _Definition(**json.loads(fs.read_text(self.spark, path)))
+        return self._definitions[(name, path)]
+
+    def _definition_paths(self, name: str, gen: str) -> list[str]:
+        """A definition and its revisions, the one in force last."""
+        names = sorted(n for n, _ in fs.list_dir(self.spark, self._pipe_dir(name)) if n.startswith(f"gen={gen}-"))
+        return [self._definition_path(name, gen), *(f"{self._pipe_dir(name)}/{n}" for n in names)]
 
     def definitions(self) -> DataFrame:
         """Current definition of every pipeline in the store."""
@@ -329,7 +377,7 @@ class PipelineStore:
         if d.transform:
             return self.spark.sql(d.transform, rows=rows.select(*d.columns))
         if not d.has_function:
-            return rows.select(*d.columns, *keep)
+            return rows.select(*d.columns, *[F.lit(None).alias(c) for c in d.lost], *keep)
         if d.pipeline_name not in self._transforms:
             raise RuntimeError(f"pipeline {d.pipeline_name!r} has a transform; pass it to use_transform() first")
         return self._transforms[d.pipeline_name](rows.select(*d.columns))
@@ -396,9 +444,11 @@ class PipelineStore:
             until = min(as_of - lateness, as_utc(oldest_open)) if oldest_open else as_of - lateness
             hi = to_micros(floor_time(until, interval_micros(d.time_interval)))
             lo = app["mark"]
+            if lo is None and d.start is not None:
+                return [ledger.INTENT, d.start, max(hi, d.start)]
             if lo is None:
-                lo = d.start if d.start is not None else self._source(d, as_of).agg(F.unix_micros(F.min(d.time_column))).first()[0]
-                return [ledger.INTENT, hi if lo is None else lo, max(hi, lo or hi)]
+                first = self._source(d, as_of).agg(F.unix_micros(F.min(d.time_column))).first()[0]
+                return [ledger.INTENT, hi if first is None else min(first, hi), hi]
             return [ledger.INTENT, lo, hi] if hi > lo else None
 
         def next_stretch(app: dict) -> list | None:
@@ -622,7 +672,34 @@ class PipelineStore:
         def record(app: dict) -> dict:
             return with_events(app, d.event(app["batch"], ledger.RELOADED, start, to_micros(until), None, as_of))
 
-        return maintain.reload_recent(self.spark, table.path, self._source(d, as_of), days, until, table.schema, app["batch"], record)
+        source = self._shape(d, self._source(d, as_of))
+        return maintain.reload_recent(self.spark, table.path, source, days, until, table.schema, app["batch"], record)
+
+    def undo(self, name: str, mark: datetime | int, as_of: datetime | None = None) -> None:
+        """Take every load beyond ``mark`` back out of the copy; the next run loads its range again.
+
+        The copy returns to its latest state whose mark was not beyond ``mark``,
+        and its progress with it, in one step. Whatever else was done to
+        the copy since (reloads, merges, compaction) is taken back too; a run that
+        is still going is given up. Earlier loads stay as they are.
+        """
+        as_of = as_utc(as_of or datetime.now(timezone.utc))
+        d, table = self._definition(name), self.table(name)
+        until = mark if isinstance(mark, int) else to_micros(mark)
+        then = now = table.snapshot()
+        while then.app["open"] or then.app["mark"] is None or then.app["mark"] > until:
+            if then.version == 1:
+                raise ValueError(f"{name!r} was never at {mark} or before; reset it to start anew")
+            then = table.snapshot(then.version - 1)
+        if then is now:
+            return
+
+        def record(before: dict, after: dict) -> dict:
+            batch = after["open"]["batch"] if after["open"] else after["batch"]  # numbers are not given twice
+            event = d.event(batch, ledger.UNDONE, before["mark"], after["mark"], None, as_of)
+            return with_events({**before, "batch": batch}, event)
+
+        table.restore(then.version, record)
 
     def compact(self, name: str, files_per_date: int = 1) -> int:
         """Merge the small files that frequent runs leave; rows and their batches stay."""
@@ -652,7 +729,7 @@ class PipelineStore:
         fs.write_text(self.spark, f"{self._pipe_dir(name)}/CURRENT", "")
         self._transforms.pop(name, None)
         left = []
-        for path in (self._definition_path(name, d.generation), self.target_path(d.target_relation, d.generation)):
+        for path in (*self._definition_paths(name, d.generation), self.target_path(d.target_relation, d.generation)):
             if path in self._created:
                 fs.delete(self.spark, path)
                 self._created.discard(path)

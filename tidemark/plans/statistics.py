@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import sketches
 from tidemark.sources import fs
-from tidemark.sources.snapshots import WRITE_COLUMN, CopyTable
+from tidemark.sources.snapshots import WRITE_COLUMN, CopyTable, Snapshot
 from tidemark.sources.tables import DATE_COLUMN
 
 
@@ -44,11 +44,15 @@ def refresh(table: CopyTable) -> None:
     parts.write.parquet(f"{table.path}/_statistics/{now.version:012d}-{uuid.uuid4().hex[:8]}")
 
 
-def column_statistics(table: CopyTable) -> DataFrame:
-    """Statistics of each column as of the last refresh, less the dates that were rewritten since; see :func:`sketches.merged`."""
+def column_statistics(table: CopyTable, snapshot: Snapshot | None = None) -> DataFrame:
+    """Statistics of each column as of the last refresh, less the dates that were rewritten since; see :func:`sketches.merged`.
+
+    With a ``snapshot`` that was refreshed at the time, they describe the table as it was then.
+    """
     done = _refreshes(table)
     if not done:
         raise FileNotFoundError(f"no statistics of {table.path}; call refresh first")
     # Two refreshes at the same time may both have summarised a write, with equal results.
-    parts = table.live(table.spark.read.parquet(*done)).dropDuplicates([DATE_COLUMN, WRITE_COLUMN])
+    stored = table.spark.read.option("mergeSchema", "true").parquet(*done)
+    parts = table.live(stored, snapshot).dropDuplicates([DATE_COLUMN, WRITE_COLUMN])
     return sketches.merged(parts, table.schema.fields)

@@ -6,6 +6,7 @@ says which of them are live::
     <table>/sync_write=<w>/txn_date=<d>/part-*.parquet
     <table>/_log/<..>/<version>.json      one snapshot for each change
     <table>/_table.json                   columns and the column that dates rows
+    <table>/_columns/<revision>.json      the same, after columns were added
 
 A change becomes visible when the next numbered snapshot is created, which
 only one writer can do: the others read the new state and decide again.
@@ -14,8 +15,9 @@ later, so appends, rewritten dates and compaction never show half done.
 
 Of date ``d`` the live writes are those from ``base[d]`` on (the last one to
 rewrite the date), those in ``late[d]`` (appended while it was being
-rewritten), less the ``hidden`` ones (begun but not committed). A snapshot thus
-grows with the number of dates, not with the number of writes.
+rewritten), less the ``hidden`` ones (begun but not committed) and those taken
+back since (``undone``). A snapshot thus grows with the number of dates, not
+with the number of writes.
 
 Files that no snapshot needs any more stay until the owner of the table removes
 them; :meth:`CopyTable.obsolete` names their folders.
@@ -56,6 +58,7 @@ class Snapshot:
     base: dict[str, int] = field(default_factory=dict)
     late: dict[str, list[int]] = field(default_factory=dict)
     app: dict = field(default_factory=dict)
+    undone: list[list[int]] = field(default_factory=list)  # first and last write of each stretch that was taken back
     change: dict | None = None  # what this version added: its write, the dates and whether it replaced them
 
     def first_write(self, day: str) -> int:
@@ -102,7 +105,8 @@ class CopyTable:
 
     def _table(self) -> dict:
         if self._about is None:
-            text = fs.read_text(self.spark, f"{self.path}/_table.json")
+            revisions = sorted(n for n, _ in fs.list_dir(self.spark, f"{self.path}/_columns") if not n.startswith("."))
+            text = fs.read_text(self.spark, f"{self.path}/_columns/{revisions[-1]}" if revisions else f"{self.path}/_table.json")
             if text is None:
                 raise FileNotFoundError(f"no table at {self.path}")
             self._about = json.loads(text)
@@ -112,6 +116,19 @@ class CopyTable:
     def schema(self) -> T.StructType:
         return T.StructType.fromJson(self._table()["schema"])
 
+    def add_columns(self, fields: Iterable[T.StructField]) -> None:
+        """Add those columns that the table lacks; rows written before hold NULL there."""
+        wanted = list(fields)
+        while True:
+            self._about = None
+            about, known = self._table(), self.schema
+            new = [T.StructField(f.name, f.dataType, True) for f in wanted if f.name not in known.fieldNames()]
+            if not new:
+                return
+            revision = about.get("revision", 0) + 1
+            text = json.dumps({**about, "revision": revision, "schema": T.StructType([*known.fields, *new]).jsonValue()})
+            fs.create_new(self.spark, f"{self.path}/_columns/{revision:06d}.json", text)
+
     # -------------------------------------------------------------- snapshots
     def _version_path(self, version: int) -> str:
         digits = f"{version:010d}"  # folders of at most a hundred entries, however many versions there are
@@ -192,7 +209,12 @@ class CopyTable:
             live = write >= F.coalesce(F.try_element_at(firsts, day), F.lit(s.floor))
             for late_day, writes in s.late.items():
                 live = live | ((day == F.lit(late_day)) & write.isin(writes))
-        return live & (write <= F.lit(s.version)) & ~write.isin(s.hidden) if s.hidden else live & (write <= F.lit(s.version))
+        live = live & (write <= F.lit(s.version))
+        if s.hidden:
+            live = live & ~write.isin(s.hidden)
+        for first, last in s.undone:
+            live = live & ~write.between(first, last)
+        return live
 
     def _files(self, path: str) -> DataFrame:
         extra = [T.StructField(BATCH_COLUMN, T.LongType()), T.StructField(WRITE_COLUMN, T.LongType()), T.StructField(DATE_COLUMN, T.DateType())]
@@ -205,9 +227,9 @@ class CopyTable:
         rows = self._files(self.path).where(self._live(snapshot or self.snapshot()))
         return rows if details else rows.select(*self.schema.fieldNames())
 
-    def live(self, about: DataFrame) -> DataFrame:
+    def live(self, about: DataFrame, snapshot: Snapshot | None = None) -> DataFrame:
         """Rows of ``about`` whose date and write are live; for what is kept about writes besides their files."""
-        return about.where(self._live(self.snapshot()))
+        return about.where(self._live(snapshot or self.snapshot()))
 
     def inventory(self, snapshot: Snapshot | None = None) -> DataFrame:
         """``txn_date, rows, files, bytes`` of the live files of each date."""
@@ -295,7 +317,7 @@ class CopyTable:
         while True:
             last = self.snapshot()
             recorded = app(last.app)
-            if recorded is None:
+            if recorded is None or any(first <= write <= end for first, end in last.undone):
                 return None
             version, base, late = last.version + 1, dict(last.base), {d: list(w) for d, w in last.late.items()}
             floor = last.floor
@@ -316,7 +338,8 @@ class CopyTable:
                     if write < last.first_write(day):  # the date was rewritten while these rows were being appended
                         late.setdefault(day, []).append(write)
             changed = days if replaced is None else sorted({*days, *replaced})
-            new = Snapshot(
+            new = replace(
+                last,
                 version=version,
                 floor=floor,
                 hidden=[w for w in last.hidden if w != write and w >= floor],
@@ -328,6 +351,26 @@ class CopyTable:
             if self._publish(new):
                 return new
 
+    def restore(self, version: int, app: Callable[[dict, dict], dict] = lambda then, now: then) -> Snapshot:
+        """Take everything that was committed after ``version`` back, in one step.
+
+        ``app`` gets what the owner had recorded then and what it has recorded
+        now, and returns what to record. Writes that have begun since ``version``
+        are given up when they try to commit.
+        """
+        then = self.snapshot(version)
+        while True:
+            last = self.snapshot()
+            new = replace(
+                then,
+                version=last.version + 1,
+                app=app(then.app, last.app),
+                undone=[*then.undone, [version + 1, last.version]],
+                change=None,
+            )
+            if self._publish(new):
+                return new
+
     def rewrite(
         self,
         plan: Callable[[DataFrame], tuple[DataFrame, list[str]] | None],

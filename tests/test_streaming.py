@@ -6,6 +6,7 @@ from helpers import DAY, at, change, ids, mrow, mutable_rows, txn
 from tidemark.session import new_workspace
 from tidemark.sources.partitioned import import_table, read_partitioned
 from tidemark.sources.tables import CHANGES_SCHEMA, MUTABLE_SCHEMA, SOURCE_SCHEMA, nullable
+from tidemark.streaming import corrections
 from tidemark.streaming import sync as st
 
 
@@ -67,3 +68,24 @@ def test_stream_change_apply_ignores_older_change_arriving_late(spark):
     _land(spark, [change(3, "U", 1, at(1), at(30)), change(4, "I", 7, at(2), at(40))], schema, f"{ws}/in")
     st.stream_apply_changes(spark, f"{ws}/in", schema, copy, f"{ws}/ckpt")
     assert ids(read_partitioned(spark, copy, MUTABLE_SCHEMA)) == [2, 7]
+
+
+def test_a_report_takes_out_what_changes_replace(spark):
+    ws = new_workspace(spark, "test_report")
+    start, changes = nullable(MUTABLE_SCHEMA), nullable(CHANGES_SCHEMA)
+    no_amount = (*mrow(None, at(0))[:4], None, *mrow(None, at(0))[5:])
+    rows = [mrow(1, at(0)), mrow(2, at(0)), mrow(2, at(0)), mrow(3, at(0)), mrow(None, at(0)), mrow(None, at(0)), no_amount]
+    _land(spark, rows, start, f"{ws}/start")
+
+    def follow(*log):
+        _land(spark, log, changes, f"{ws}/log")
+        corrections.stream_report(spark, f"{ws}/start", start, f"{ws}/log", changes, f"{ws}/report", f"{ws}/ckpt")
+        found = corrections.read_report(spark, f"{ws}/report").collect()
+        return {(r["txn_date"], r["status"]): (r["txns"], float(r["gross_usd"])) for r in found}
+
+    today, tomorrow = (DAY.date(), "POSTED"), (at(60 * 24).date(), "POSTED")
+    moved = change(7, "U", 2, at(60 * 24), at(10))
+    assert follow(moved, moved, change(1, "X", 1, at(0), at(1))) == {today: (5, 40.0), tomorrow: (1, 10.0)}
+    # An older change arrives late, a delivery is repeated and an unknown id is deleted.
+    assert follow(change(5, "D", 2, None, at(5)), moved, change(8, "D", 99, None, at(11))) == {today: (5, 40.0), tomorrow: (1, 10.0)}
+    assert follow(change(9, "D", 2, None, at(12)), change(10, "I", 4, at(1), at(13))) == {today: (6, 50.0)}

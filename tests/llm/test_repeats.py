@@ -99,3 +99,17 @@ def test_long_texts_are_scanned_in_pieces():
     unit = repeats.Unit(length=20, gram=8, width=4)
     symbols = np.random.default_rng(5).integers(0, 2**63, repeats.CHUNK + 5_000, dtype=np.uint64)
     assert sum(int(x[4].sum()) for x in repeats.stretches(unit, symbols)) == len(symbols) - 19
+
+
+def test_texts_without_ids_stay_apart(spark):
+    rows = corpus(6)
+    got = drop_repeated_bytes(spark.createDataFrame([(None, *r[1:]) for r in rows], SCHEMA)).collect()
+    assert sorted((r.n_bytes, r.n_removed, len(r.spans), r.kept_sha256) for r in got) == sorted(brute_bytes(rows, 200).values())
+
+
+def test_windows_may_be_long():
+    """Equal stretches of 3,000 symbols have equal hashes wherever they lie in a long text."""
+    values = np.random.default_rng(7).integers(0, 2**63, repeats.CHUNK + 5_000, dtype=np.uint64)
+    values[-3_000:] = values[:3_000]
+    hashes = repeats.Hashed(values).grams(3_000)
+    assert hashes[0] == hashes[-1] and len(np.unique(hashes)) == len(hashes) - 1

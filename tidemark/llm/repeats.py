@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import identified, rows, saved, texts
+from tidemark.llm.common import NO_ID, identified, rows, saved, texts
 
 U64 = np.uint64
 # Symbols hashed at once; bounds memory for very long texts.
@@ -77,8 +78,10 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.cumprod(out, dtype=U64)
 
 
-_POWERS = _powers(_BASE, CHUNK + 1024)
-_INVERSE = _powers(pow(_BASE, -1, 2**64), CHUNK + 1024)
+@lru_cache(maxsize=2)
+def _factors(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the hash's base, and their inverses."""
+    return _powers(_BASE, n), _powers(pow(_BASE, -1, 2**64), n)
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -100,14 +103,17 @@ class Hashed:
     """Hashes of spans of a symbol sequence, from its prefix sums."""
 
     def __init__(self, values: np.ndarray) -> None:
+        # One table serves all texts, and a larger one the chunks of very long windows.
+        usual = CHUNK + 1024
+        powers, self.inverse = _factors(usual if len(values) < usual else 1 << len(values).bit_length())
         self.sums = np.zeros(len(values) + 1, U64)
-        np.cumsum(values * _POWERS[: len(values)], out=self.sums[1:])
+        np.cumsum(values * powers[: len(values)], out=self.sums[1:])
 
     def spans(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        return _mixed((self.sums[end] - self.sums[start]) * _INVERSE[start] + (end - start).astype(U64))
+        return _mixed((self.sums[end] - self.sums[start]) * self.inverse[start] + (end - start).astype(U64))
 
     def grams(self, n: int) -> np.ndarray:
-        return _mixed((self.sums[n:] - self.sums[:-n]) * _INVERSE[: len(self.sums) - n])
+        return _mixed((self.sums[n:] - self.sums[:-n]) * self.inverse[: len(self.sums) - n])
 
 
 def gram_hashes(values: np.ndarray, n: int) -> np.ndarray:
@@ -169,8 +175,14 @@ def unpacked(batch: pa.RecordBatch) -> Iterator[bytes]:
     return map(zstandard.ZstdDecompressor().decompress, batch.column("body").to_pylist())
 
 
+def _apart(docs: DataFrame) -> DataFrame:
+    """``identified`` documents; those without an id get one from their text, below all others."""
+    own = F.lit(NO_ID) + F.xxhash64("text").bitwiseAND(F.lit((1 << 62) - 1))
+    return identified(docs).withColumn("doc", F.when(F.col("doc_id").isNull(), own).otherwise(F.col("doc")))
+
+
 def packed(docs: DataFrame) -> DataFrame:
-    return identified(docs).mapInArrow(_packed, "doc_id long, doc long, body binary")
+    return _apart(docs).mapInArrow(_packed, "doc_id long, doc long, body binary")
 
 
 _CELL = pa.schema([("gram", pa.int64()), ("doc", pa.int64()), ("at", pa.int64()), ("lead", pa.int32()), ("windows", pa.int32()), ("symbols", pa.binary())])
@@ -287,7 +299,7 @@ def find_repeats(docs: DataFrame, bodies: DataFrame, unit: Unit, keep_first: boo
     ``bodies`` is ``packed(docs)``. Earlier means a smaller id, then a smaller
     hash of the text where rows share an id, then an earlier place.
     """
-    seen = identified(docs).select("doc", "text").mapInArrow(_scan(unit), "gram long, context long, doc long, at long, lead int, windows int")
+    seen = _apart(docs).select("doc", "text").mapInArrow(_scan(unit), "gram long, context long, doc long, at long, lead int, windows int")
     seen = saved(seen, "repeats-seen")  # read twice, and scanning texts costs most
     # Counts are saved before they are joined, so that Spark can split the join of a very common trigger.
     shared = saved(seen.groupBy("gram").count().where("count > 1").select("gram"), "repeats-shared")
@@ -329,5 +341,6 @@ def covered(unit: Unit, n: int, text: bytes, runs: list[dict] | None) -> np.ndar
 
 def with_runs(bodies: DataFrame, runs: DataFrame) -> DataFrame:
     """Each document's packed text with the list of its runs."""
-    listed = runs.groupBy("doc").agg(F.collect_list(F.struct("at", "windows")).alias("runs"))
+    # A set, as each copy of a row with the same id and text brings the same runs.
+    listed = runs.groupBy("doc").agg(F.collect_set(F.struct("at", "windows")).alias("runs"))
     return bodies.join(listed, "doc", "left").select("doc_id", "body", "runs")

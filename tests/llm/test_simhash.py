@@ -9,6 +9,7 @@ import xxhash
 from tidemark.llm import simhash
 from tidemark.llm.components import components
 from tidemark.llm.simhash import drop_near_duplicates, fingerprint, links, near_duplicates
+from tidemark.session import new_workspace
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -54,6 +55,21 @@ def test_links_join_all_near_fingerprints(spark, monkeypatch, distance, crowd):
     assert got == groups(sorted(prints), distance)
 
 
+def test_anchors_are_not_broadcast(spark):
+    r = random.Random(5)
+    prints = [r.getrandbits(63) for _ in range(4_000)]
+    near = [(p, p ^ 1 << 62) for p in prints[:3]]
+    df = spark.createDataFrame([(p,) for p in {*prints, *(b for _, b in near)}], "print long").repartition(2)
+    df.write.parquet(path := new_workspace(spark, "test_prints"))
+    # Small tables take 1 MB when broadcast, the anchors of these fingerprints over 4 MB.
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "3m")
+    try:
+        found = links(spark.read.parquet(path), 2).distinct().collect()
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+    assert {(min(x), max(x)) for x in found} == {(min(x), max(x)) for x in near}
+
+
 def test_groups_and_survivors(spark):
     r = random.Random(3)
     base = [r.choice("abcdefgh") * r.randrange(1, 9) for _ in range(900)]

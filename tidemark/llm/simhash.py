@@ -145,8 +145,9 @@ def links(prints: DataFrame, distance: int) -> DataFrame:
     crowds = saved(homes.groupBy("anchor").count().where(F.col("count") > CROWD).select("anchor"), "simhash-crowds")
     sent = _placed(prints, distance)
     quiet = homes.join(crowds, "anchor", "left_anti").withColumnRenamed("print", "home")
-    compared = sent.join(quiet, "anchor").where((F.col("print") != F.col("home")) & (F.bit_count(F.col("print").bitwiseXOR(F.col("home"))) <= distance))
-    crowded = saved(sent.join(crowds, "anchor").select("print").distinct(), "simhash-crowded")
+    # Spark takes ``sent`` for as small as ``prints``: merging and a semi-join keep it from being broadcast.
+    compared = sent.join(quiet.hint("merge"), "anchor").where((F.col("print") != F.col("home")) & (F.bit_count(F.col("print").bitwiseXOR(F.col("home"))) <= distance))
+    crowded = saved(sent.join(crowds, "anchor", "left_semi").select("print").distinct(), "simhash-crowded")
     return compared.select(F.col("print").alias("a"), F.col("home").alias("b")).union(_balls(crowded, distance))
 
 

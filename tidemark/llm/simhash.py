@@ -136,7 +136,8 @@ def _balls(prints: DataFrame, distance: int) -> DataFrame:
 
     points = prints.mapInArrow(run, "point long, print long, inner long")
     heads = saved(points.groupBy("point").agg(F.min("inner").alias("head"), F.count("*").alias("n")).where("n > 1 and head is not null"), "simhash-points")
-    return points.join(heads, "point").where("print != head").select(F.col("print").alias("a"), F.col("head").alias("b"))
+    # Merged, as Spark takes the points for as few as the fingerprints and would broadcast them.
+    return points.join(heads.hint("merge"), "point").where("print != head").select(F.col("print").alias("a"), F.col("head").alias("b"))
 
 
 def links(prints: DataFrame, distance: int) -> DataFrame:

@@ -79,7 +79,8 @@ def test_a_report_takes_out_what_changes_replace(spark):
 
     def follow(*log):
         _land(spark, log, changes, f"{ws}/log")
-        corrections.stream_report(spark, f"{ws}/start", start, f"{ws}/log", changes, f"{ws}/report", f"{ws}/ckpt")
+        query = corrections.stream_report(spark, f"{ws}/start", start, f"{ws}/log", changes, f"{ws}/report", f"{ws}/ckpt")
+        assert not query.lastProgress["stateOperators"]  # no step of its own for each transaction
         found = corrections.read_report(spark, f"{ws}/report").collect()
         return {(r["txn_date"], r["status"]): (r["txns"], float(r["gross_usd"])) for r in found}
 

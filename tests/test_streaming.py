@@ -58,6 +58,15 @@ def test_stream_validation_quarantines_rows_with_nulls(spark):
     assert [r["reason"] for r in spark.read.parquet(f"{ws}/bad").collect()] == ["null_merchant"]
 
 
+def test_a_quarantine_without_rows_can_be_read(spark):
+    ws = new_workspace(spark, "test_validate")
+    schema = nullable(SOURCE_SCHEMA)
+    _land(spark, [txn(1, at(0)), txn(1, at(0))], schema, f"{ws}/in")
+    st.stream_validated(spark, f"{ws}/in", schema, f"{ws}/ok", f"{ws}/bad", f"{ws}/ckpt")
+    assert ids(spark.read.parquet(f"{ws}/ok")) == [1, 1]
+    assert spark.read.parquet(f"{ws}/bad").count() == 0
+
+
 def test_stream_change_apply_ignores_older_change_arriving_late(spark):
     ws = new_workspace(spark, "test_cdc_stream")
     copy = f"{ws}/copy"

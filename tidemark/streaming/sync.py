@@ -223,28 +223,19 @@ def stream_validated(
 ):
     """Split arriving rows into passing rows and quarantined rows with a reason.
 
-    Each micro-batch is written under its batch id with dynamic partition
-    overwrite, so a batch replayed after a failure replaces its own output
-    instead of adding to it; no row lands in both tables.
+    Each micro-batch is written to the folder of its batch id, so a batch
+    replayed after a failure replaces its own output instead of adding to it;
+    no row lands in both tables. Rows are neither kept nor sorted for that.
     """
     columns = schema.fieldNames()
 
     def split(batch: DataFrame, batch_id: int) -> None:
-        tagged = batch.withColumn("reason", null_reason(columns)).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        tagged.persist()
+        tagged = batch.withColumn("reason", null_reason(columns))
         for path, cond, cols in (
             (passed_path, F.col("reason").isNull(), columns),
             (quarantine_path, F.col("reason").isNotNull(), columns + ["reason"]),
         ):
-            (
-                tagged.where(cond)
-                .select(*cols, "batch_id")
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("batch_id")
-                .parquet(path)
-            )
-        tagged.unpersist()
+            tagged.where(cond).select(*cols).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
     writer = read_stream(spark, landing, schema).writeStream.option("checkpointLocation", checkpoint).foreachBatch(split)
     return _run(writer, once)

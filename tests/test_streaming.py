@@ -35,6 +35,17 @@ def test_a_backlog_is_copied_in_batches_of_limited_size(spark):
     assert ids(spark.read.parquet(f"{ws}/out")) == [0, 1, 2]
 
 
+def test_a_large_backlog_is_copied_in_several_batches(spark, monkeypatch):
+    monkeypatch.setattr(st, "COPY_BYTES_PER_CORE", 1)
+    ws = new_workspace(spark, "test_backlog")
+    schema = nullable(SOURCE_SCHEMA)
+    for i in range(3):
+        _land(spark, [txn(i, at(i)), txn(i, at(i))], schema, f"{ws}/in")
+    query = st.stream_copy(spark, f"{ws}/in", schema, f"{ws}/out", f"{ws}/ckpt")
+    assert [p.numInputRows for p in query.recentProgress if p.numInputRows] == [2, 2, 2]
+    assert ids(spark.read.parquet(f"{ws}/out")) == [0, 0, 1, 1, 2, 2]
+
+
 def test_stream_totals_count_late_rows(spark):
     ws = new_workspace(spark, "test_totals")
     schema = nullable(SOURCE_SCHEMA)

@@ -21,11 +21,23 @@ from tidemark.plans import maintain
 from tidemark.sources.snapshots import BATCH_COLUMN, CopyTable, with_events
 from tidemark.sources.tables import COPY_SCHEMA, DATE_COLUMN, MUTABLE_SCHEMA, TXN_COLUMNS
 
+# Bytes of arriving files for each core in one micro-batch of a copy.
+COPY_BYTES_PER_CORE = 32 << 20
 
-def read_stream(spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
+
+def read_stream(
+    spark: SparkSession,
+    folder: str,
+    schema: T.StructType,
+    files_per_batch: int | None = None,
+    bytes_per_batch: int | None = None,
+) -> DataFrame:
+    """Read arriving files; a micro-batch takes all that wait, or at most so many files or bytes (one file at least)."""
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    elif bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     return reader.parquet(folder)
 
 
@@ -52,12 +64,16 @@ def stream_copy(
     """Append every arriving row to a table partitioned by UTC date.
 
     ``every`` is the pace of a continuous copy; ``files_per_batch`` bounds the
-    micro-batches in which a backlog is worked off.
+    micro-batches in which a backlog is worked off. Without it their bytes are
+    bounded by the cluster's cores: each task sorts what it reads by date, and
+    its share would otherwise grow with the backlog.
 
     The file sink commits each micro-batch through its metadata log, so a
     replayed batch is never added twice; late rows are copied like any other.
     """
-    rows = read_stream(spark, landing, schema, files_per_batch).select(*TXN_COLUMNS).withColumn(DATE_COLUMN, utc_date(F.col("txn_ts")))
+    batch_bytes = COPY_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    arriving = read_stream(spark, landing, schema, files_per_batch, batch_bytes)
+    rows = arriving.select(*TXN_COLUMNS).withColumn(DATE_COLUMN, utc_date(F.col("txn_ts")))
     writer = (
         rows.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
